@@ -72,3 +72,19 @@ def ntz_literal(text: str) -> Column:
 def instant_literal(text: str) -> Column:
     """A UTC instant literal from ``yyyy-MM-dd HH:mm:ss`` text."""
     return utc_wall_to_instant(ntz_literal(text))
+
+
+_WALL_CLOCK = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+
+
+def parse_wall_clock(text) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text to ``TIMESTAMP_NTZ``; NULL when unreadable.
+
+    The fields are taken apart with a regular expression and rebuilt with
+    ``try_make_timestamp_ntz``, so no time zone is involved and impossible
+    dates give NULL instead of an error.
+    """
+    t = _col(text)
+    part = [F.regexp_extract(t, _WALL_CLOCK, i).try_cast("int") for i in range(1, 7)]
+    made = F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5])
+    return F.when(t.rlike(_WALL_CLOCK), made)

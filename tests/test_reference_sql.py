@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sigaudit.plans import audit_reports as A
+from sigaudit.plans import behaviour_jobs as B
 from sigaudit.plans.sql import reference_sql, reference_sql_names
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -33,6 +34,10 @@ JOBS = {
     "audit_summary": A.audit_summary_report,
     "top_issuers": A.top_issuers_report,
     "issuer_preview": A.issuer_preview_report,
+    "behaviour_risk": B.behaviour_risk_report,
+    "saw_scores": B.saw_scores_report,
+    "wp_scores": B.wp_scores_report,
+    "compare_risk_methods": B.compare_risk_methods_report,
 }
 
 
@@ -48,7 +53,8 @@ def test_job_matches_reference_sql(spark, sf001, name):
     assert_same_rows(JOBS[name](spark, sf001), expected)
 
 
-@pytest.mark.parametrize("name", ["forensic_log", "trust_kpis", "status_breakdown", "loyalty_segments"])
+@pytest.mark.parametrize("name", ["forensic_log", "trust_kpis", "status_breakdown", "loyalty_segments",
+                                  "behaviour_risk", "compare_risk_methods"])
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     expected = duckdb_frame(odd, reference_sql(name))
