@@ -6,6 +6,7 @@ import pytest
 
 from sigaudit.plans import audit_reports as A
 from sigaudit.plans import behaviour_jobs as B
+from sigaudit.plans import crawl_jobs as C
 from sigaudit.plans.sql import reference_sql, reference_sql_names
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -38,6 +39,19 @@ JOBS = {
     "saw_scores": B.saw_scores_report,
     "wp_scores": B.wp_scores_report,
     "compare_risk_methods": B.compare_risk_methods_report,
+    "read_crawl_log": C.read_crawl_log_report,
+    "clean_crawl_log": C.clean_crawl_log_report,
+    "refresh_crawl_table": C.refresh_crawl_table_report,
+    "daily_harvest_trend": C.daily_harvest_trend_report,
+    "distinct_files_per_provider": C.distinct_files_per_provider_report,
+    "recent_crawl_activity": C.recent_crawl_activity_report,
+    "reconcile_files": C.reconcile_files_report,
+    "reconciliation_verdict": C.reconciliation_verdict_report,
+    "name_assets": C.name_assets_report,
+    "classify_fetches": C.classify_fetches_report,
+    "append_crawl_log": C.append_crawl_log_report,
+    "read_crawl_targets": C.read_crawl_targets_report,
+    "retention_plan": C.retention_plan_report,
 }
 
 
@@ -54,7 +68,9 @@ def test_job_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["forensic_log", "trust_kpis", "status_breakdown", "loyalty_segments",
-                                  "behaviour_risk", "compare_risk_methods"])
+                                  "behaviour_risk", "compare_risk_methods", "clean_crawl_log",
+                                  "recent_crawl_activity", "reconcile_files", "classify_fetches",
+                                  "distinct_files_per_provider", "daily_harvest_trend", "retention_plan"])
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     expected = duckdb_frame(odd, reference_sql(name))
