@@ -25,3 +25,7 @@ PAGE = 2
 PAGE_SIZE = 25
 EXPIRING_DAYS = 999
 RETENTION_SECONDS = 3600
+
+# The company that runs the file-path loader (every signature it loads is
+# booked to this tenant).
+TENANT_NAME = "Primary Tenant"
