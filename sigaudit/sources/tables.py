@@ -39,3 +39,28 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base_dir, name) for name in names]
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one table as a file stream (new files are picked up as they land).
+
+    A table stored as a folder streams that folder; a table stored as one
+    file streams its parent folder filtered to that file name.  Instant
+    columns are typed as in :func:`read_table`.
+    """
+    from sigaudit.sources.warehouse import path_exists  # local: warehouse imports this module's peers
+
+    path = table_path(base_dir, name)
+    schema = spark.read.parquet(path).schema
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if path_exists(spark, path) and fs.getFileStatus(hadoop_path).isDirectory():
+        df = reader.parquet(path)
+    else:
+        df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    for column in INSTANT_COLUMNS.get(name, ()):
+        if isinstance(schema[column].dataType, T.TimestampNTZType):
+            df = df.withColumn(column, utc_wall_to_instant(column))
+    return df
