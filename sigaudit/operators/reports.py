@@ -72,14 +72,13 @@ def status_breakdown(fact: DataFrame, integrity: DataFrame, start, end) -> DataF
         integrity.select("integrity_key", "status_type"), "integrity_key", "inner")
     per_type = rows.groupBy("status_type").agg(F.count(F.lit(1)).alias("n"))
     norm = F.lower(F.trim(F.col("status_type")))
-    totals = per_type.agg(
+    totals = per_type.agg(F.struct(
         F.sum("n").alias("all_total"),
         F.sum(F.when(norm.isin(*VALID_TYPES), F.col("n")).otherwise(0)).alias("valid_total"),
         F.sum(F.when(norm.isin(*UNTRUSTED_TYPES), F.col("n")).otherwise(0)).alias("untrusted_total"),
-    )
-    all_total = totals.select("all_total").scalar()
-    valid_total = totals.select("valid_total").scalar()
-    untrusted_total = totals.select("untrusted_total").scalar()
+    ).alias("t")).scalar()
+    all_total, valid_total, untrusted_total = (totals.getField(f) for f in
+                                               ("all_total", "valid_total", "untrusted_total"))
     pct = F.coalesce(F.floor(F.try_divide(valid_total * 100.0, all_total)), F.lit(0))
     return per_type.select(
         "status_type", "n",

@@ -58,7 +58,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.get().rstrip("/")
     local = tempfile.mkdtemp(prefix="sigaudit-ckpt-")
     sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 

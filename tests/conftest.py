@@ -39,10 +39,9 @@ def spark():
     session = build_session("sigaudit-tests", master="local[4]", shuffle_partitions=8,
                             extra={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if session.sparkContext.getCheckpointDir() is None:
         folder = tempfile.mkdtemp(prefix="sigaudit-test-ckpt-")
         session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
     session.stop()
 
