@@ -124,8 +124,8 @@ def wp_scores(criteria_df: DataFrame, weights=DEFAULT_WEIGHTS, criteria=CRITERIA
         term = F.pow(base, F.lit(float(w)))
         raw = term if raw is None else raw * term
     with_raw = criteria_df.withColumn("_raw_wp", raw)
-    top = with_raw.select(F.max("_raw_wp")).scalar()
-    total = with_raw.select(F.sum("_raw_wp")).scalar()
+    batch = with_raw.select(F.struct(F.max("_raw_wp").alias("top"), F.sum("_raw_wp").alias("total"))).scalar()
+    top, total = batch.getField("top"), batch.getField("total")
     scaled = F.when(total > 0, F.col("_raw_wp") / top).otherwise(F.col("_raw_wp"))
     return with_raw.withColumn("wp", round2(scaled)).drop("_raw_wp")
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from sigaudit.functions.ranking import with_global_rank
 from sigaudit.functions.text import regex_trim
 from sigaudit.functions.timecols import parse_wall_clock
+from sigaudit.sources.tables import spread
 
 LOG_COLUMNS = ("timestamp", "psre_name", "file_name", "source_url", "status")
 # Text the crawler writes for "no value"; read as NULL like a missing cell.
@@ -285,7 +286,7 @@ def harvest_asset_links(pages: DataFrame) -> DataFrame:
                    F.regexp_extract(a, _ANCHOR_HREF, 3)), "&amp;", "&"))
     wanted = F.filter(hrefs, lambda h: h.contains(ASSET_MARKERS[0]) | h.contains(ASSET_MARKERS[1])
                       | h.contains(ASSET_MARKERS[2]) | h.contains(ASSET_MARKERS[3]))
-    links = pages.select("page_id", "psre_name", "base_url", "html",
+    links = spread(pages).select("page_id", "psre_name", "base_url", "html",
                          F.array_distinct(F.transform(F.transform(wanted, F.trim),
                                                       lambda h: resolve_url(F.col("base_url"), h))).alias("_links"))
     found = (links.filter(F.col("html").isNotNull() & (F.size("_links") > 0))

@@ -193,8 +193,18 @@ def filtered_log(detail: DataFrame, issuer: str | None = None, expiring: bool =
 
 def forensic_log(detail: DataFrame, issuer: str | None = None, expiring: bool = False,
                  status: str | None = None, search: str | None = None) -> DataFrame:
-    """The scored audit log, ranked newest load first (``rank`` from 1)."""
-    rows = filtered_log(detail, issuer, expiring, status, search)
+    """The scored audit log, ranked newest load first (``rank`` from 1).
+
+    The joined detail is materialized once: without filters the ranking's
+    checkpoint holds it and the weighted-product maximum scans that
+    checkpoint; with filters the detail is checkpointed before scoring, so
+    the maximum still covers every row of the range and the joins run once.
+    """
+    if issuer is None and not expiring and status is None and search is None:
+        ranked = with_global_rank(detail, newest_load_first())
+        return score_detail(ranked).select(*FORENSIC_COLUMNS, "rank")
+    base = detail.checkpoint(eager=True)
+    rows = filtered_log(base, issuer, expiring, status, search)
     ranked = with_global_rank(rows.select(*FORENSIC_COLUMNS, "arrival"), newest_load_first())
     return ranked.select(*FORENSIC_COLUMNS, "rank")
 

@@ -8,7 +8,7 @@ total order (ties broken by name) so the numbers repeat run after run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigaudit.functions.ranking import with_global_rank, with_small_rank
@@ -65,20 +65,18 @@ def data_coverage(fact: DataFrame) -> DataFrame:
 def status_breakdown(fact: DataFrame, integrity: DataFrame, start, end) -> DataFrame:
     """Count per stored status type, with totals in both vocabularies.
 
-    The per-type counts are few rows, so the totals are taken over that small
-    result with a scalar subquery rather than a window over the facts.
+    The per-type counts are a handful of rows, so the totals are a window
+    over that small result, never over the facts.
     """
     rows = slice_by_date(fact, start, end).select("integrity_key").join(
         integrity.select("integrity_key", "status_type"), "integrity_key", "inner")
     per_type = rows.groupBy("status_type").agg(F.count(F.lit(1)).alias("n"))
     norm = F.lower(F.trim(F.col("status_type")))
-    totals = per_type.agg(F.struct(
-        F.sum("n").alias("all_total"),
-        F.sum(F.when(norm.isin(*VALID_TYPES), F.col("n")).otherwise(0)).alias("valid_total"),
-        F.sum(F.when(norm.isin(*UNTRUSTED_TYPES), F.col("n")).otherwise(0)).alias("untrusted_total"),
-    ).alias("t")).scalar()
-    all_total, valid_total, untrusted_total = (totals.getField(f) for f in
-                                               ("all_total", "valid_total", "untrusted_total"))
+    # One row per status type: a window over that small result is cheap.
+    everything = Window.partitionBy()
+    all_total = F.sum("n").over(everything)
+    valid_total = F.sum(F.when(norm.isin(*VALID_TYPES), F.col("n")).otherwise(0)).over(everything)
+    untrusted_total = F.sum(F.when(norm.isin(*UNTRUSTED_TYPES), F.col("n")).otherwise(0)).over(everything)
     pct = F.coalesce(F.floor(F.try_divide(valid_total * 100.0, all_total)), F.lit(0))
     return per_type.select(
         "status_type", "n",

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigaudit.functions import variant as V
+from sigaudit.sources.tables import spread
 from sigaudit.functions.timecols import instant_epoch_ms
 
 
 def _parsed(requests: DataFrame) -> DataFrame:
     body = V.parse_object(F.col("body"))
-    return requests.select("request_id", "received_at", "body", body.alias("req"))
+    return spread(requests).select("request_id", "received_at", "body", body.alias("req"))
 
 
 def parse_gateway_requests(requests: DataFrame) -> DataFrame:

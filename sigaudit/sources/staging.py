@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigaudit.functions import variant as V
+from sigaudit.sources.tables import spread
 
 # Failure-row constants written for an envelope without usable signatures.
 FAILURE_ISSUER = "-"
@@ -61,12 +62,8 @@ def read_staging_folder(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
-def scan_staging(files: DataFrame, staging_root: str = STAGING_ROOT) -> DataFrame:
-    """Admit top-level files and tag their kind (``json``, ``pdf`` or ``reject``).
-
-    Skipped (no row): files in a sub-folder of the staging root, names
-    starting with ``~$`` or ``.``, and ``*.tmp`` in any case.
-    """
+def _scan_columns(staging_root: str) -> tuple:
+    """(file name, skipped flag, kind) for a listing row."""
     name = F.substring_index(F.col("path"), "/", -1)
     relative = F.substring_index(F.col("path"), staging_root, -1)
     nested = F.col("path").contains(staging_root) & relative.contains("/")
@@ -76,10 +73,26 @@ def scan_staging(files: DataFrame, staging_root: str = STAGING_ROOT) -> DataFram
     kind = (F.when(name.contains(".") & (ext == "json"), F.lit("json"))
             .when(name.contains(".") & (ext == "pdf"), F.lit("pdf"))
             .otherwise(F.lit("reject")))
+    return name, skipped, kind
+
+
+def scan_staging(files: DataFrame, staging_root: str = STAGING_ROOT) -> DataFrame:
+    """Admit top-level files and tag their kind (``json``, ``pdf`` or ``reject``).
+
+    Skipped (no row): files in a sub-folder of the staging root, names
+    starting with ``~$`` or ``.``, and ``*.tmp`` in any case.
+    """
+    name, skipped, kind = _scan_columns(staging_root)
     return files.filter(~skipped).select("path", name.alias("file_name"), kind.alias("kind"),
                                         "modification_time", "length")
 
 
+def admitted_files(files: DataFrame, wanted_kind: str, staging_root: str = STAGING_ROOT) -> DataFrame:
+    """Listing rows (content included) admitted with the given kind, in one pass."""
+    _, skipped, kind = _scan_columns(staging_root)
+    return files.filter(~skipped & (kind == wanted_kind))
+
+
 def _utf8_text(content: Column) -> Column:
     """File bytes as text; NULL when they are not valid UTF-8."""
     text = content.cast("string")
@@ -88,12 +101,9 @@ def _utf8_text(content: Column) -> Column:
 
 def _envelopes(files: DataFrame) -> DataFrame:
     """Admitted JSON files with their parsed envelope (NULL when unreadable)."""
-    admitted = scan_staging(files).filter(F.col("kind") == "json").select("path")
-    content = files.select("path", "modification_time", "content")
-    joined = admitted.join(content, "path", "inner")
-    return joined.select("path", "modification_time",
-                         F.sha2(F.col("content"), 256).alias("content_hash"),
-                         V.parse_object(_utf8_text(F.col("content"))).alias("env"))
+    return spread(admitted_files(files, "json")).select(
+        "path", "modification_time", F.sha2(F.col("content"), 256).alias("content_hash"),
+        V.parse_object(_utf8_text(F.col("content"))).alias("env"))
 
 
 def envelope_rejects(files: DataFrame) -> DataFrame:
@@ -106,8 +116,17 @@ def _code(value_present: Column, value: Column) -> Column:
     return F.when(value_present, value)
 
 
+def _map_text(m: Column, *keys: str) -> Column:
+    """First present, non-empty value among ``keys`` of a text map."""
+    return F.coalesce(*[F.nullif(m.getItem(k), F.lit("")) for k in keys])
+
+
 def parse_envelopes(files: DataFrame) -> DataFrame:
-    """One row per signature entry (or failure row) of every readable envelope."""
+    """One row per signature entry (or failure row) of every readable envelope.
+
+    Each entry object is converted once into a text map, so the dozens of
+    alias lookups are map accesses instead of repeated JSON path walks.
+    """
     env = _envelopes(files).filter(F.col("env").isNotNull())
     e = F.col("env")
     success = F.lower(V.field(e, "success", "string")) == "true"
@@ -115,25 +134,29 @@ def parse_envelopes(files: DataFrame) -> DataFrame:
     usable = F.coalesce(success & (F.size(data) > 0), F.lit(False))
     env_code = F.when(V.has_key(e, "code"), V.field(e, "code", "int")).otherwise(F.lit(DEFAULT_ENVELOPE_CODE))
     base = env.select(
-        "path", "modification_time", "content_hash", "env",
+        "path", "modification_time", "content_hash",
         env_code.alias("env_code"),
         V.field(e, "timestamp", "bigint").alias("event_ms"),
+        V.first_text(e, "reason", "message").alias("env_error"),
+        V.text(e, "reason").alias("env_reason"), V.text(e, "location").alias("env_location"),
+        V.text(e, "local_timestamp").alias("env_local_timestamp"),
         F.when(usable, data).otherwise(F.array(F.lit(None).cast("variant"))).alias("_items"),
         (~usable).alias("failed"))
     rows = base.select("*", F.posexplode("_items").alias("pos", "entry")).drop("_items")
-    x = F.col("entry")
+    rows = rows.withColumn("_m", F.try_variant_get(F.col("entry"), "$", "map<string,string>")).drop("entry")
+    m = F.col("_m")
     failed = F.col("failed")
-    cols = {name: V.first_text(x, *keys) for name, keys in ENTRY_ALIASES.items()}
-    entry_code = F.when(V.has_key(x, "code"), V.field(x, "code", "int")).otherwise(F.col("env_code"))
+    cols = {name: _map_text(m, *keys) for name, keys in ENTRY_ALIASES.items()}
+    entry_code = F.when(F.map_contains_key(m, "code"), m.getItem("code").try_cast("int")) \
+        .otherwise(F.col("env_code"))
     fixed = {
         "issuer_dn": F.lit(FAILURE_ISSUER), "issuer_full_dn": F.lit(FAILURE_ISSUER),
         "serial_number": F.lit(FAILURE_SERIAL), "ltv": F.lit(FAILURE_LTV),
         "hash_text": F.lit(FAILURE_HASH), "signature": F.lit(FAILURE_SIGNATURE),
         "ts_signature": F.lit(FAILURE_TIMESTAMP_SIGNATURE), "chain": F.lit(FAILURE_CHAIN),
         "cert_status": F.lit(FAILURE_CERT_STATUS),
-        "error_message": V.first_text(e, "reason", "message"),
-        "reason": V.text(e, "reason"), "location": V.text(e, "location"),
-        "local_timestamp": V.text(e, "local_timestamp"),
+        "error_message": F.col("env_error"), "reason": F.col("env_reason"),
+        "location": F.col("env_location"), "local_timestamp": F.col("env_local_timestamp"),
     }
     selected = [F.when(failed, fixed.get(name, F.lit(None).cast("string"))).otherwise(col).alias(name)
                 for name, col in cols.items()]

@@ -64,3 +64,18 @@ def stream_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
         if isinstance(schema[column].dataType, T.TimestampNTZType):
             df = df.withColumn(column, utc_wall_to_instant(column))
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that came in fewer partitions than the cluster has cores.
+
+    A small table of large rows (file contents, request bodies, web pages)
+    can be a single Parquet row group, which Spark reads as one task; the
+    per-row parsing that follows would then run on one core.  A round-robin
+    repartition fixes that; inputs that already have enough partitions are
+    left alone, so large tables pay nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
