@@ -20,8 +20,16 @@ def _col(c) -> Column:
 
 
 def ntz_epoch_micros(c) -> Column:
-    """Microseconds between the epoch and a wall-clock timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(c))
+    """Microseconds between the epoch and a wall-clock timestamp.
+
+    Built from the calendar day and the time of day, both of which Spark
+    reads from ``TIMESTAMP_NTZ`` without any time zone.
+    """
+    t = _col(c)
+    day = F.unix_date(F.to_date(t)).cast("bigint") * F.lit(86_400_000_000)
+    clock = (F.hour(t).cast("bigint") * F.lit(3_600_000_000) + F.minute(t).cast("bigint") * F.lit(60_000_000)
+             + (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("bigint"))
+    return day + clock
 
 
 def utc_wall_to_instant(c) -> Column:

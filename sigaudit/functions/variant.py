@@ -45,8 +45,16 @@ def json_type(v: Column, key: str) -> Column:
     return F.schema_of_variant(raw_field(v, key))
 
 
-def parse_object(text_col: Column) -> Column:
-    """Parse text as one JSON object; NULL for invalid JSON, duplicate keys
-    or any other top-level value.  A leading byte-order mark is ignored."""
-    parsed = F.try_parse_json(F.regexp_replace(text_col, "^﻿", ""))
+def parse_json_text(text_col: Column) -> Column:
+    """Parse text as JSON (NULL for invalid JSON or duplicate keys); a
+    leading byte-order mark is ignored."""
+    return F.try_parse_json(F.regexp_replace(text_col, "^\ufeff", ""))
+
+
+def only_objects(parsed: Column) -> Column:
+    """Keep a parsed value only when it is one JSON object.
+
+    Apply it to a column that already holds the parsed value (a separate
+    projection), so the text is parsed once.
+    """
     return F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from sigaudit.functions.timecols import ntz_literal
-from sigaudit.operators import enrich
+from sigaudit.operators import enrich, verifier
 from sigaudit.plans import defaults as D
 from sigaudit.sources import gateway, staging
 from sigaudit.sources.tables import read_table
@@ -90,3 +90,8 @@ def sanitize_reasons_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_ltv_rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.document_ltv_rollup(_requests(spark, data_dir))
+
+
+def verification_report_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verifier's response for every admitted staged file."""
+    return verifier.verification_report(read_table(spark, data_dir, "staged_files"), as_of_epoch_ms())

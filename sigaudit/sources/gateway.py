@@ -17,8 +17,9 @@ from sigaudit.functions.timecols import instant_epoch_ms
 
 
 def _parsed(requests: DataFrame) -> DataFrame:
-    body = V.parse_object(F.col("body"))
-    return spread(requests).select("request_id", "received_at", "body", body.alias("req"))
+    parsed = spread(requests).select("request_id", "received_at", "body",
+                                     V.parse_json_text(F.col("body")).alias("req"))
+    return parsed.withColumn("req", V.only_objects(F.col("req")))
 
 
 def parse_gateway_requests(requests: DataFrame) -> DataFrame:

@@ -101,9 +101,10 @@ def _utf8_text(content: Column) -> Column:
 
 def _envelopes(files: DataFrame) -> DataFrame:
     """Admitted JSON files with their parsed envelope (NULL when unreadable)."""
-    return spread(admitted_files(files, "json")).select(
+    parsed = spread(admitted_files(files, "json")).select(
         "path", "modification_time", F.sha2(F.col("content"), 256).alias("content_hash"),
-        V.parse_object(_utf8_text(F.col("content"))).alias("env"))
+        V.parse_json_text(_utf8_text(F.col("content"))).alias("env"))
+    return parsed.withColumn("env", V.only_objects(F.col("env")))
 
 
 def envelope_rejects(files: DataFrame) -> DataFrame:
