@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from sigaudit.functions.timecols import ntz_literal
-from sigaudit.operators import enrich, verifier
+from sigaudit.operators import enrich, pdf_corpus, verifier
 from sigaudit.plans import defaults as D
 from sigaudit.sources import gateway, staging
 from sigaudit.sources.tables import read_table
@@ -95,3 +95,25 @@ def document_ltv_rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def verification_report_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verifier's response for every admitted staged file."""
     return verifier.verification_report(read_table(spark, data_dir, "staged_files"), as_of_epoch_ms())
+
+
+def _signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pdf_corpus.harvest_pdf_signatures(read_table(spark, data_dir, "staged_files"))
+
+
+def harvest_pdf_signatures_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct signature blobs of the staged PDFs."""
+    return _signatures(spark, data_dir)
+
+
+def certificate_inventory_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pdf_corpus.certificate_inventory(_signatures(spark, data_dir), ntz_literal(D.AS_OF_WIB))
+
+
+def classify_signature_trust_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    inventory = pdf_corpus.certificate_inventory(_signatures(spark, data_dir), ntz_literal(D.AS_OF_WIB))
+    return pdf_corpus.classify_signature_trust(inventory, read_table(spark, data_dir, "provider_whitelist"))
+
+
+def flag_annotated_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pdf_corpus.flag_annotated_documents(_signatures(spark, data_dir))
