@@ -7,6 +7,8 @@ import pytest
 from sigaudit.plans import audit_reports as A
 from sigaudit.plans import behaviour_jobs as B
 from sigaudit.plans import crawl_jobs as C
+from sigaudit.plans import ingest_jobs as I
+from sigaudit.plans import warehouse_jobs as W
 from sigaudit.plans.sql import reference_sql, reference_sql_names
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -52,6 +54,13 @@ JOBS = {
     "append_crawl_log": C.append_crawl_log_report,
     "read_crawl_targets": C.read_crawl_targets_report,
     "retention_plan": C.retention_plan_report,
+    "scan_staging": I.scan_staging_report,
+    "split_distinguished_names": I.split_distinguished_names_report,
+    "match_accredited_issuers": I.match_accredited_issuers_report,
+    "read_gateway_requests": I.read_gateway_requests_report,
+    "localize_event_time": I.localize_event_time_report,
+    "document_ltv_rollup": I.document_ltv_rollup_report,
+    "load_dim_date": W.load_dim_date_report,
 }
 
 
@@ -70,7 +79,9 @@ def test_job_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", ["forensic_log", "trust_kpis", "status_breakdown", "loyalty_segments",
                                   "behaviour_risk", "compare_risk_methods", "clean_crawl_log",
                                   "recent_crawl_activity", "reconcile_files", "classify_fetches",
-                                  "distinct_files_per_provider", "daily_harvest_trend", "retention_plan"])
+                                  "distinct_files_per_provider", "daily_harvest_trend", "retention_plan",
+                                  "scan_staging", "read_gateway_requests", "document_ltv_rollup",
+                                  "split_distinguished_names", "match_accredited_issuers", "load_dim_date"])
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     expected = duckdb_frame(odd, reference_sql(name))
