@@ -15,7 +15,7 @@ from sigaudit.functions.identity import (file_document_id, file_fingerprint, nor
                                          sha1_upper)
 from sigaudit.functions.text import regex_trim
 from sigaudit.functions.timecols import epoch_ms_to_wib
-from sigaudit.functions.validity import validity_columns
+from sigaudit.functions.validity import clean_validity_text, validity_columns
 
 # File-path defaults for absent signer fields.
 NO_SIGNER = "No Signer Found"
@@ -79,8 +79,9 @@ def split_distinguished_names(issuers: DataFrame) -> DataFrame:
 # ---- envelope entries (file path) ---------------------------------------------------------------
 
 def certificate_validity(entries: DataFrame, as_of: Column) -> DataFrame:
-    days, expired, parsed = validity_columns(F.col("validity"), as_of)
-    return entries.filter(~F.col("failed")).select(
+    cleaned = entries.filter(~F.col("failed")).withColumn("_end_text", clean_validity_text(F.col("validity")))
+    days, expired, parsed = validity_columns(F.col("_end_text"), as_of, cleaned=True)
+    return cleaned.select(
         "path", "pos", days.alias("validity_days"), expired.alias("is_expired"), parsed.alias("parsed"))
 
 

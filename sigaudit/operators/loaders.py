@@ -27,7 +27,7 @@ from sigaudit.functions import dn
 from sigaudit.functions import variant as V
 from sigaudit.functions.identity import file_document_id, file_fingerprint, sha1_upper, stable_key
 from sigaudit.functions.timecols import epoch_ms_to_wib, instant_epoch_micros
-from sigaudit.functions.validity import validity_columns
+from sigaudit.functions.validity import clean_validity_text, validity_columns
 from sigaudit.operators import enrich
 from sigaudit.sources import gateway as gateway_src
 from sigaudit.sources import staging
@@ -83,11 +83,11 @@ def signature_batch(files: DataFrame, whitelist: DataFrame, as_of_wib: Column, a
                     tenant_name: str) -> DataFrame:
     """One row per signature of every loadable staged envelope."""
     entries = staging.parse_envelopes(files).join(file_rejects(files).select("path"), "path", "left_anti")
-    e = enrich.with_entry_defaults(entries)
+    e = enrich.with_entry_defaults(entries).withColumn("_end_text", clean_validity_text(F.col("validity")))
     source_id = F.regexp_replace(F.col("path"), "^file:", "")
     ms = F.coalesce(F.col("event_ms"), F.lit(as_of_ms).cast("bigint"))
     wib = epoch_ms_to_wib(ms)
-    days, expired, _ = validity_columns(F.col("validity"), as_of_wib)
+    days, expired, _ = validity_columns(F.col("_end_text"), as_of_wib, cleaned=True)
     status = enrich.verification_status_columns()
     issuer_dn = F.coalesce(F.col("issuer_dn"), F.lit("None"))
     subject = F.col("subject_or_default")
