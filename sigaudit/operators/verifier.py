@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from sigaudit.operators import loaders
 from sigaudit.sources import staging
@@ -31,9 +32,11 @@ def verification_report(files: DataFrame, now_ms: int) -> DataFrame:
     reason = (F.when(F.col("kind") == "reject", F.concat(F.lit("unsupported file extension ."), ext))
               .when(F.col("kind") == "json", F.col("_reason")))
     ok = reason.isNull()
-    data = F.when(ok & (F.col("kind") == "json"),
-                  F.transform(F.col("_entries"), lambda e: e.dropFields("pos"))) \
-        .otherwise(F.array().cast(per_file.schema["_entries"].dataType))
+    entry_type = per_file.schema["_entries"].dataType.elementType
+    no_entries = F.array().cast(ArrayType(StructType([f for f in entry_type.fields if f.name != "pos"])))
+    data = F.coalesce(
+        F.when(ok & (F.col("kind") == "json"), F.transform(F.col("_entries"), lambda e: e.dropFields("pos"))),
+        no_entries)
     return joined.select(
         "path",
         F.when(ok, F.lit(200)).otherwise(F.lit(500)).alias("code"),
