@@ -34,8 +34,9 @@ def accredited_matches(names: DataFrame, whitelist: DataFrame, dn_col: str = "dn
     cut into its substrings no longer than the longest active provider name,
     and those are joined to the names.  The work grows with the number of
     distinct DNs (not with the facts), and no pairs of DN and name are
-    enumerated.  Returns ``dn_col`` and ``matched`` (sorted, distinct, empty
-    when none).
+    enumerated.  Returns ``dn_col`` and ``matched`` (sorted, distinct) for
+    the DNs with at least one match; callers left-join and treat a missing
+    row as no match, so the input is read once.
     """
     active = (whitelist.filter(F.col("is_active") == 1)
               .select(F.upper(F.col("psre_name")).alias("_name"))
@@ -50,9 +51,7 @@ def accredited_matches(names: DataFrame, whitelist: DataFrame, dn_col: str = "dn
         .alias("_len"), "_pos")
     pieces = pieces.select(dn_col, F.substring(F.upper(F.col(dn_col)), F.col("_pos"), F.col("_len")).alias("_piece"))
     hits = pieces.join(active, F.col("_piece") == F.col("_name"), "inner").select(dn_col, "_name").distinct()
-    grouped = hits.groupBy(dn_col).agg(F.array_sort(F.collect_set("_name")).alias("matched"))
-    return distinct_dns.join(grouped, dn_col, "left").select(
-        dn_col, F.coalesce(F.col("matched"), F.array().cast("array<string>")).alias("matched"))
+    return hits.groupBy(dn_col).agg(F.array_sort(F.collect_set("_name")).alias("matched"))
 
 
 def match_accredited_issuers(issuers: DataFrame, whitelist: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def _envelopes(files: DataFrame) -> DataFrame:
 
 def envelope_rejects(files: DataFrame) -> DataFrame:
     """Admitted JSON files that are not one valid JSON object."""
-    return _envelopes(files).filter(F.col("env").isNull()).select(
+    return _envelope_items(files).filter(F.col("pos").isNull()).select(
         "path", F.lit("not a single valid JSON object").alias("reason"))
 
 
@@ -122,13 +122,22 @@ def _map_text(m: Column, *keys: str) -> Column:
     return F.coalesce(*[F.nullif(m.getItem(k), F.lit("")) for k in keys])
 
 
-def parse_envelopes(files: DataFrame) -> DataFrame:
-    """One row per signature entry (or failure row) of every readable envelope.
+def _item(failed: bool, entry: Column) -> Column:
+    return F.struct(F.lit(failed).alias("failed"), entry.alias("entry"))
 
-    Each entry object is converted once into a text map, so the dozens of
-    alias lookups are map accesses instead of repeated JSON path walks.
+
+def _envelope_items(files: DataFrame) -> DataFrame:
+    """Every admitted JSON file exploded into its entry items.
+
+    A readable envelope gives one row per usable entry, or one row with a
+    NULL entry when it has none; an unreadable file gives one row with a NULL
+    ``pos``.  Each item carries its own ``failed`` flag.  Readable and
+    unreadable files, and failure and entry rows, are told apart by columns
+    the explode produces, never by a filter on the parsed value: such a
+    filter would be pushed below the repartition of :func:`spread` and
+    inlined, parsing every file several times in the scan task.
     """
-    env = _envelopes(files).filter(F.col("env").isNotNull())
+    env = _envelopes(files)
     e = F.col("env")
     success = F.lower(V.field(e, "success", "string")) == "true"
     data = V.field(e, "data", "array<variant>")
@@ -141,9 +150,21 @@ def parse_envelopes(files: DataFrame) -> DataFrame:
         V.first_text(e, "reason", "message").alias("env_error"),
         V.text(e, "reason").alias("env_reason"), V.text(e, "location").alias("env_location"),
         V.text(e, "local_timestamp").alias("env_local_timestamp"),
-        F.when(usable, data).otherwise(F.array(F.lit(None).cast("variant"))).alias("_items"),
-        (~usable).alias("failed"))
-    rows = base.select("*", F.posexplode("_items").alias("pos", "entry")).drop("_items")
+        F.when(e.isNull(), F.lit(None))
+        .when(usable, F.transform(data, lambda entry: _item(False, entry)))
+        .otherwise(F.array(_item(True, F.lit(None).cast("variant")))).alias("_items"))
+    rows = base.select("*", F.posexplode_outer("_items").alias("pos", "_item")).drop("_items")
+    return rows.select("*", F.col("_item.failed").alias("failed"), F.col("_item.entry").alias("entry")) \
+        .drop("_item")
+
+
+def parse_envelopes(files: DataFrame) -> DataFrame:
+    """One row per signature entry (or failure row) of every readable envelope.
+
+    Each entry object is converted once into a text map, so the dozens of
+    alias lookups are map accesses instead of repeated JSON path walks.
+    """
+    rows = _envelope_items(files).filter(F.col("pos").isNotNull())
     rows = rows.withColumn("_m", F.try_variant_get(F.col("entry"), "$", "map<string,string>")).drop("entry")
     m = F.col("_m")
     failed = F.col("failed")
