@@ -15,8 +15,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast
-# conversion, partition coalescing, skew-join splitting) and a fixed session
-# time zone so that no expression depends on the host clock's zone.
+# conversion, partition coalescing, skew-join splitting), a fixed session
+# time zone so that no expression depends on the host clock's zone, and
+# RocksDB for keyed stream state, which keeps large per-key state off the JVM
+# heap and commits it incrementally.
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -24,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

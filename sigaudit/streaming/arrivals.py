@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,13 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
+def _micros(ts: pd.Series) -> list[int]:
+    """Timestamps as integer microseconds.  Spark hands them over as naive
+    values in the session time zone and reads naive values back the same way,
+    so the round trip is exact."""
+    return ts.to_numpy(dtype="datetime64[us]").astype("int64").tolist()
+
+
 def _cooldown_step(cooldown_us: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         path = key[0]
@@ -43,11 +51,12 @@ def _cooldown_step(cooldown_us: int):
             last, stored = state.get
             pending = list(stored or [])
         for pdf in batches:
-            stamps = pd.to_datetime(pdf["ts"], utc=True)
-            pending.extend(int(v // 1000) for v in stamps.astype("int64").tolist())
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        ready = sorted({t for t in pending if t <= watermark_us})
-        later = sorted({t for t in pending if t > watermark_us})
+            pending.extend(_micros(pdf["ts"]))
+        watermark_ms = state.getCurrentWatermarkMs()
+        watermark_us = watermark_ms * 1000
+        distinct = sorted(set(pending))
+        split = next((i for i, t in enumerate(distinct) if t > watermark_us), len(distinct))
+        ready, later = distinct[:split], distinct[split:]
         accepted = []
         for t in ready:
             if last is None or t - last >= cooldown_us:
@@ -55,7 +64,7 @@ def _cooldown_step(cooldown_us: int):
                 last = t
         if later:
             state.update((last, later))
-            state.setTimeoutTimestamp(max(later[0] // 1000 - 1, state.getCurrentWatermarkMs() + 1))
+            state.setTimeoutTimestamp(max(later[0] // 1000 - 1, watermark_ms + 1))
         elif last is not None and watermark_us < last + cooldown_us:
             state.update((last, []))
             state.setTimeoutTimestamp((last + cooldown_us) // 1000 + 1)
@@ -63,7 +72,7 @@ def _cooldown_step(cooldown_us: int):
             state.remove()
         if accepted:
             yield pd.DataFrame({"path": [path] * len(accepted),
-                                "ts": pd.to_datetime(accepted, unit="us", utc=True)})
+                                "ts": np.array(accepted, dtype="datetime64[us]")})
     return step
 
 
