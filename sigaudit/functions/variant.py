@@ -45,10 +45,15 @@ def json_type(v: Column, key: str) -> Column:
     return F.schema_of_variant(raw_field(v, key))
 
 
+def strip_bom(text_col: Column) -> Column:
+    """Text without a leading byte-order mark."""
+    return F.regexp_replace(text_col, "^\ufeff", "")
+
+
 def parse_json_text(text_col: Column) -> Column:
     """Parse text as JSON (NULL for invalid JSON or duplicate keys); a
     leading byte-order mark is ignored."""
-    return F.try_parse_json(F.regexp_replace(text_col, "^\ufeff", ""))
+    return F.try_parse_json(strip_bom(text_col))
 
 
 def only_objects(parsed: Column) -> Column:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from sigaudit.functions.timecols import ntz_literal
-from sigaudit.operators import enrich, pdf_corpus, verifier
+from sigaudit.operators import enrich, pdf_corpus, records, verifier
 from sigaudit.plans import defaults as D
 from sigaudit.sources import gateway, staging
 from sigaudit.sources.tables import read_table
@@ -39,6 +39,12 @@ def read_envelopes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.read_envelopes(read_table(spark, data_dir, "staged_files"))
 
 
+def read_record_dump_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signature entries of all staged envelopes as one record table."""
+    entries = staging.envelope_records(read_table(spark, data_dir, "staged_files"))
+    return records.read_record_dump(entries, "record", ("path", "pos"))
+
+
 def envelope_rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.envelope_rejects(read_table(spark, data_dir, "staged_files"))
 

@@ -188,6 +188,17 @@ def parse_envelopes(files: DataFrame) -> DataFrame:
         "event_ms", *selected, "modification_time", "content_hash")
 
 
+def envelope_records(files: DataFrame) -> DataFrame:
+    """Every item of the ``data`` array of each admitted JSON envelope, as
+    its own JSON text with the keys in written order (``path``, ``pos``,
+    ``record``).  Envelopes without a ``data`` array give no rows; they are
+    dropped after the explode so the parse stays after the spread."""
+    text = V.strip_bom(_utf8_text(F.col("content")))
+    data = F.from_json(text, "struct<data: array<string>>").getField("data")
+    items = spread(admitted_files(files, "json")).select("path", F.posexplode_outer(data).alias("pos", "record"))
+    return items.filter(F.col("pos").isNotNull())
+
+
 ENVELOPE_COLUMNS = ("path", "pos", "failed", "code", "event_ms", "signer", "serial_number",
                     "issuer_dn", "validity", "ltv")
 
