@@ -1,4 +1,5 @@
-"""Every job that has reference SQL returns the same rows as DuckDB at sf0.01."""
+"""Every job that has reference SQL returns the same rows as DuckDB, at sf0.01 and on
+the small tables with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
@@ -76,13 +77,10 @@ def test_job_matches_reference_sql(spark, sf001, name):
     assert_same_rows(JOBS[name](spark, sf001), expected)
 
 
-@pytest.mark.parametrize("name", ["forensic_log", "trust_kpis", "status_breakdown", "loyalty_segments",
-                                  "behaviour_risk", "compare_risk_methods", "clean_crawl_log",
-                                  "recent_crawl_activity", "reconcile_files", "classify_fetches",
-                                  "distinct_files_per_provider", "daily_harvest_trend", "retention_plan",
-                                  "scan_staging", "read_gateway_requests", "document_ltv_rollup",
-                                  "split_distinguished_names", "match_accredited_issuers", "load_dim_date"])
+@pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    if name not in reference_sql_names():
+        pytest.skip("no reference SQL")
     odd = f"{data_root}/odd"
     expected = duckdb_frame(odd, reference_sql(name))
     assert_same_rows(JOBS[name](spark, odd), expected)
