@@ -76,16 +76,40 @@ def _cooldown_step(cooldown_us: int):
     return step
 
 
+def _sorted_scan(cooldown_us: int):
+    """Walk rows sorted by (path, ts), keeping the last accepted time of the
+    current path; a repeated time is less than a cooldown after itself, so it
+    drops out without a separate deduplication."""
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        path, last = None, None
+        for pdf in batches:
+            kept_paths, kept = [], []
+            for p, t in zip(pdf["path"].tolist(), _micros(pdf["ts"])):
+                if p != path:
+                    path, last = p, None
+                if last is None or t - last >= cooldown_us:
+                    kept_paths.append(p)
+                    kept.append(t)
+                    last = t
+            yield pd.DataFrame({"path": kept_paths, "ts": np.array(kept, dtype="datetime64[us]")})
+    return scan
+
+
 def dedupe_arrivals(events: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS,
                     allowed_lateness: str = "1 hour") -> DataFrame:
     """Accepted creation events (``path``, ``ts``) of a stream or a table.
 
     ``events`` has ``path`` and ``ts`` (``TIMESTAMP``).  On a streaming
-    DataFrame the result is a stream in append mode.
+    DataFrame the result is a stream in append mode, with per-path state.  On
+    a table, all events are final: they are shuffled by path, sorted by path
+    and time within each partition, and scanned in order in Arrow batches, so
+    no path's events are ever gathered in memory at once.
     """
-    step = _cooldown_step(cooldown_seconds * 1_000_000)
+    cooldown_us = cooldown_seconds * 1_000_000
     rows = events.select("path", "ts").filter(F.col("path").isNotNull() & F.col("ts").isNotNull())
-    if events.isStreaming:
-        rows = rows.withWatermark("ts", allowed_lateness)
+    if not events.isStreaming:
+        ordered = rows.repartition("path").sortWithinPartitions("path", "ts")
+        return ordered.mapInPandas(_sorted_scan(cooldown_us), OUTPUT_SCHEMA)
+    rows = rows.withWatermark("ts", allowed_lateness)
     return rows.groupBy("path").applyInPandasWithState(
-        step, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        _cooldown_step(cooldown_us), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)

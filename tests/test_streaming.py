@@ -35,6 +35,15 @@ def test_dedupe_arrivals_matches_brute_force(spark, sf001):
     assert got == brute_force_cooldown(frame)
 
 
+def test_dedupe_arrivals_on_a_table_matches_brute_force(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        tables = os.path.join(data_root, folder)
+        got = arrivals.dedupe_arrivals(read_table(spark, tables, "file_arrivals"))
+        frame = pd.read_parquet(os.path.join(tables, "file_arrivals.parquet"))
+        assert _as_set(got) == brute_force_cooldown(frame)
+        assert got.count() == len(_as_set(got))
+
+
 def test_dedupe_arrivals_hand_case_and_restart(spark, scratch):
     folder = os.path.join(scratch, "in")
     base = dt.datetime(2024, 1, 1, 0, 0, 0)
@@ -57,6 +66,8 @@ def test_dedupe_arrivals_hand_case_and_restart(spark, scratch):
     assert _as_set(rows) == {("/staging/a.json", base), ("/staging/a.json", base + dt.timedelta(seconds=3)),
                              ("/staging/b.json", base + dt.timedelta(seconds=1))}
     assert rows.count() == len(_as_set(rows))
+    table = spark.createDataFrame(pd.concat([first, second]), "path string, ts timestamp")
+    assert _as_set(arrivals.dedupe_arrivals(table)) == _as_set(rows)
 
 
 def test_stream_harvest_trend_equals_batch_and_survives_restart(spark, sf001, scratch):
