@@ -22,12 +22,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 COOLDOWN_SECONDS = 3
+RUN_SLICE_SECONDS = 3600  # time slice used to find where runs of events begin
 
 OUTPUT_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("ts", T.TimestampType())])
 STATE_SCHEMA = T.StructType([
@@ -95,20 +96,56 @@ def _sorted_scan(cooldown_us: int):
     return scan
 
 
+def _run_slices(rows: DataFrame, cooldown_us: int, slice_us: int) -> DataFrame:
+    """Tag each event with the slice in which its run of events began.
+
+    A run is a maximal sequence of one path's events with gaps under the
+    cooldown; the first event of a run is always accepted, so runs can be
+    scanned independently.  The previous event of each event is found inside
+    its time slice (a window over one path and one slice) or, for the first
+    event of a slice, as the last event of the slice before; a gap of a whole
+    slice is longer than the cooldown.  The start of the run comes from the
+    same window, or from the latest start in an earlier slice, taken from a
+    per-slice summary (one row per path and slice).  No window spans a
+    path's whole history, so a path with a large share of the events is
+    spread over many tasks.
+    """
+    timed = rows.withColumn("_t", F.unix_micros("ts")).withColumn("_slice", F.floor(F.col("_t") / F.lit(slice_us)))
+    in_slice = Window.partitionBy("path", "_slice").orderBy("_t")
+    last_of_slice = (timed.groupBy("path", "_slice").agg(F.max("_t").alias("_before"))
+                     .withColumn("_slice", F.col("_slice") + 1))
+    prev = F.coalesce(F.lag("_t").over(in_slice), F.col("_before"))
+    started = timed.join(last_of_slice, ["path", "_slice"], "left").withColumn(
+        "_start", prev.isNull() | (F.col("_t") - prev >= F.lit(cooldown_us))).drop("_before")
+    so_far = in_slice.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    start_time = F.when(F.col("_start"), F.col("_t"))
+    local = started.withColumn("_run", F.max(start_time).over(so_far))
+    summary = started.groupBy("path", "_slice").agg(F.max(start_time).alias("_last_start"))
+    earlier = Window.partitionBy("path").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select("path", "_slice", F.max("_last_start").over(earlier).alias("_carry"))
+    run = F.coalesce(F.col("_run"), F.col("_carry"))
+    return local.join(carry, ["path", "_slice"], "left").select(
+        "path", "ts", F.floor(run / F.lit(slice_us)).alias("_run_slice"))
+
+
 def dedupe_arrivals(events: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS,
                     allowed_lateness: str = "1 hour") -> DataFrame:
     """Accepted creation events (``path``, ``ts``) of a stream or a table.
 
     ``events`` has ``path`` and ``ts`` (``TIMESTAMP``).  On a streaming
     DataFrame the result is a stream in append mode, with per-path state.  On
-    a table, all events are final: they are shuffled by path, sorted by path
-    and time within each partition, and scanned in order in Arrow batches, so
-    no path's events are ever gathered in memory at once.
+    a table, all events are final: each is tagged with the slice where its run
+    began (:func:`_run_slices`), shuffled by path and that slice, sorted by
+    path and time within each partition, and scanned in order in Arrow
+    batches.  Every partition begins each path's events at a run start, so
+    the scan needs no state from other partitions, and no path's events are
+    ever gathered in memory at once.
     """
     cooldown_us = cooldown_seconds * 1_000_000
     rows = events.select("path", "ts").filter(F.col("path").isNotNull() & F.col("ts").isNotNull())
     if not events.isStreaming:
-        ordered = rows.repartition("path").sortWithinPartitions("path", "ts")
+        runs = _run_slices(rows, cooldown_us, RUN_SLICE_SECONDS * 1_000_000)
+        ordered = runs.repartition("path", "_run_slice").sortWithinPartitions("path", "ts").drop("_run_slice")
         return ordered.mapInPandas(_sorted_scan(cooldown_us), OUTPUT_SCHEMA)
     rows = rows.withWatermark("ts", allowed_lateness)
     return rows.groupBy("path").applyInPandasWithState(

@@ -44,6 +44,24 @@ def test_dedupe_arrivals_on_a_table_matches_brute_force(spark, data_root):
         assert got.count() == len(_as_set(got))
 
 
+def test_dedupe_arrivals_on_a_table_with_runs_across_slices(spark):
+    base = dt.datetime(2024, 1, 1, 0, 58, 0)
+    step = dt.timedelta(seconds=1.5)
+    # Made-up events: one hot path firing every 1.5 s for three hours (a run
+    # crossing several slices), repeated times, a gap of exactly the cooldown
+    # at a slice boundary, and quiet paths.
+    hot = [("/staging/hot.json", base + i * step) for i in range(7200)]
+    edge = [("/staging/edge.json", dt.datetime(2024, 1, 1, 0, 59, 58)),
+            ("/staging/edge.json", dt.datetime(2024, 1, 1, 1, 0, 1)),
+            ("/staging/edge.json", dt.datetime(2024, 1, 1, 1, 0, 1)),
+            ("/staging/edge.json", dt.datetime(2024, 1, 1, 1, 0, 2))]
+    quiet = [(f"/staging/q{i % 7}.json", base + dt.timedelta(seconds=97 * i)) for i in range(200)]
+    frame = pd.DataFrame(hot + edge + quiet + hot[:50], columns=["path", "ts"])
+    got = arrivals.dedupe_arrivals(spark.createDataFrame(frame, "path string, ts timestamp"))
+    assert _as_set(got) == brute_force_cooldown(frame)
+    assert got.count() == len(_as_set(got))
+
+
 def test_dedupe_arrivals_hand_case_and_restart(spark, scratch):
     folder = os.path.join(scratch, "in")
     base = dt.datetime(2024, 1, 1, 0, 0, 0)
