@@ -1,4 +1,5 @@
-"""Cooldown of file-creation events, as a stateful stream keyed by path.
+"""Cooldown of file-creation events: a stateful stream keyed by path, or a
+sorted scan of a table of events.
 
 A watcher often sees one file created several times within seconds.  An
 event is accepted when it comes at least ``cooldown`` after the last
@@ -14,6 +15,9 @@ sets an event-time timeout at its earliest pending event; when the watermark
 passes it, the group is woken even without new data.  A path's state is
 dropped once the watermark is a full cooldown past its last accepted event
 and nothing is pending: any later event is accepted anyway.
+
+Over a table every event is final, and the same rule is a scan in time order
+(see :func:`dedupe_arrivals`).
 """
 
 from __future__ import annotations
