@@ -3,15 +3,15 @@
 Each micro-batch of the staging listing (from Spark's ``binaryFile`` source
 on a real folder, or any stream with ``path``, ``modification_time``,
 ``length`` and ``content``) goes through the same batch loader.  Files that
-cannot be loaded are appended to a rejects table and the stream goes on.
-The loader is idempotent, so a micro-batch replayed after a failure adds
-nothing twice.
+cannot be loaded are written to a rejects table and the stream goes on.
+The loader is idempotent, and each micro-batch's rejects replace the folder
+``batch_id=<n>`` of the rejects table, so a micro-batch replayed after a
+failure adds nothing twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from sigaudit.operators import loaders
 from sigaudit.sources.warehouse import Warehouse
@@ -21,8 +21,7 @@ def run_staging_ingest(listing_stream: DataFrame, wh: Warehouse, checkpoint: str
                        as_of_wib: Column, as_of_ms: int, tenant_name: str) -> None:
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint(eager=True)
-        (loaders.file_rejects(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").parquet(rejects_path))
+        loaders.file_rejects(batch).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
         loaders.load_signature_facts(batch, wh, as_of_wib, as_of_ms, tenant_name)
 
     query = (listing_stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
