@@ -3,8 +3,8 @@
 The log is read as a stream; exact duplicate lines are dropped with a
 watermarked streaming deduplication (its state expires with the watermark),
 and successful downloads are counted per day and provider.  Each micro-batch
-writes the groups it changed, tagged with the batch number, to an append-only
-Parquet folder; the current trend is the latest count of every group.
+writes the groups it changed to its own folder ``batch_id=<n>`` (a replayed
+batch replaces it); the current trend is the latest count of every group.
 """
 
 from __future__ import annotations
@@ -33,8 +33,7 @@ def harvest_counts(log_stream: DataFrame, lateness: str) -> DataFrame:
 
 def run_harvest_trend(log_stream: DataFrame, updates_path: str, checkpoint: str, lateness: str) -> None:
     def write_updates(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").parquet(updates_path))
+        batch.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
 
     query = (harvest_counts(log_stream, lateness).writeStream.outputMode("update")
              .foreachBatch(write_updates).option("checkpointLocation", checkpoint)
