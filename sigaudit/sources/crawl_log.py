@@ -38,7 +38,13 @@ def read_crawl_log_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_crawl_log(lines: DataFrame, path: str) -> None:
-    """Append log lines (five text columns) to the CSV log at ``path``."""
+    """Append log lines (five text columns) to the CSV log at ``path``.
+
+    The log is a folder of CSV part files.  Each append adds new files, each
+    with its header line once, and never touches the files already there;
+    the reader skips the header of every file, so the log grows by exactly
+    the appended rows.
+    """
     (lines.select(*[F.col(c).cast("string") for c in LOG_COLUMNS])
      .write.mode("append").option("header", True).option("escape", '"').csv(path))
 
