@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sigaudit.functions.timecols import ntz_literal
 from sigaudit.operators import enrich, pdf_corpus, records, verifier
 from sigaudit.plans import defaults as D
+from sigaudit.session import scratch_path
 from sigaudit.sources import gateway, staging
 from sigaudit.sources.tables import read_table
 
@@ -36,7 +37,10 @@ def scan_staging_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_envelopes_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.read_envelopes(read_table(spark, data_dir, "staged_files"))
+    """Envelope rows; unreadable files are recorded in a rejects table under
+    the checkpoint root."""
+    return staging.read_envelopes(read_table(spark, data_dir, "staged_files"),
+                                  rejects_path=scratch_path(spark, "envelope-rejects"))
 
 
 def read_record_dump_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +75,10 @@ def match_accredited_issuers_report(spark: SparkSession, data_dir: str) -> DataF
 
 
 def read_gateway_requests_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gateway.read_gateway_requests(read_table(spark, data_dir, "gateway_requests"))
+    """Accepted requests; rejected ones are recorded with their reason in a
+    rejects table under the checkpoint root."""
+    return gateway.read_gateway_requests(read_table(spark, data_dir, "gateway_requests"),
+                                         rejects_path=scratch_path(spark, "gateway-rejects"))
 
 
 def gateway_rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:

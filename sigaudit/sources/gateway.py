@@ -51,5 +51,12 @@ def gateway_rejects(requests: DataFrame) -> DataFrame:
         "request_id", reason.alias("reason"))
 
 
-def read_gateway_requests(requests: DataFrame) -> DataFrame:
+def read_gateway_requests(requests: DataFrame, rejects_path: str | None = None) -> DataFrame:
+    """Accepted requests in their reporting columns.
+
+    With ``rejects_path``, the rejected requests and their reasons are first
+    written there, replacing what an earlier run of the same job wrote.
+    """
+    if rejects_path is not None:
+        gateway_rejects(requests).write.mode("overwrite").parquet(rejects_path)
     return parse_gateway_requests(requests).select("request_id", "file_name", "status", "ts_ms", "n_signatures")

@@ -203,6 +203,13 @@ ENVELOPE_COLUMNS = ("path", "pos", "failed", "code", "event_ms", "signer", "seri
                     "issuer_dn", "validity", "ltv")
 
 
-def read_envelopes(files: DataFrame) -> DataFrame:
-    """The envelope rows in their reporting columns."""
+def read_envelopes(files: DataFrame, rejects_path: str | None = None) -> DataFrame:
+    """The envelope rows in their reporting columns.
+
+    With ``rejects_path``, the admitted JSON files that are not one valid
+    JSON object are first written there (``path``, ``reason``), replacing
+    what an earlier run of the same job wrote.
+    """
+    if rejects_path is not None:
+        envelope_rejects(files).write.mode("overwrite").parquet(rejects_path)
     return parse_envelopes(files).select(*ENVELOPE_COLUMNS)

@@ -96,7 +96,7 @@ def test_reasons_and_rollup(spark):
     assert roll[3].reason == "Found 1 signatures. Untrusted Self-Signed Certificate detected."
 
 
-def test_gateway_rejects(spark):
+def test_gateway_rejects(spark, scratch):
     df = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), '{"verification_result": []}'),
                                 (2, dt.datetime(2024, 1, 1), '{"status": "x"'),
                                 (3, dt.datetime(2024, 1, 1), '{"verification_result": [{}]}')],
@@ -105,6 +105,11 @@ def test_gateway_rejects(spark):
     accepted = gateway.read_gateway_requests(df).collect()
     assert [(r.request_id, r.status, r.n_signatures) for r in accepted] == [(3, None, 1)]
     assert accepted[0].ts_ms == 1704067200000
+    rejects = f"{scratch}/gateway-rejects"
+    for _ in range(2):
+        assert gateway.read_gateway_requests(df, rejects_path=rejects).count() == 1
+    stored = spark.read.parquet(rejects).collect()
+    assert sorted(r.request_id for r in stored) == [1, 2] and all(r.reason for r in stored)
 
 
 def test_distinguished_names(spark):

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 from sigaudit.operators import verifier
+from sigaudit.sources import staging
 
 NOW_MS = 1_712_000_000_000
 STAMP = dt.datetime(2024, 3, 1, 8, 0, 0)
@@ -62,3 +63,12 @@ def test_one_response_per_admitted_file(spark):
     txt = got["/staging/notes.txt"]
     assert (txt["code"], txt["success"], txt["reason"], txt["n_entries"]) == \
         (500, False, "unsupported file extension .txt", 0)
+
+
+def test_reading_envelopes_records_unreadable_files(spark, scratch):
+    rejects = f"{scratch}/envelope-rejects"
+    for _ in range(2):
+        rows = staging.read_envelopes(_listing(spark), rejects_path=rejects).collect()
+    assert sorted({r.path for r in rows}) == ["/staging/failed.JSON", "/staging/good.json"]
+    stored = spark.read.parquet(rejects).collect()
+    assert [(r.path, r.reason) for r in stored] == [("/staging/broken.json", "not a single valid JSON object")]
