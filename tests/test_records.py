@@ -1,10 +1,15 @@
-"""Record dumps as tables, compared with a plain-Python reading of the same dump."""
+"""Record dumps as tables, compared with a plain-Python reading of the same dump
+(hand-built records, and the entries of the staged envelopes)."""
 
 from __future__ import annotations
 
 import json
+import os
+
+import pandas as pd
 
 from sigaudit.operators import records
+from sigaudit.plans import ingest_jobs
 
 # Made-up verifier records for the test, in dump order; some keys carry stray
 # spaces, one record is not an object, one is not JSON, one repeats a key.
@@ -72,3 +77,31 @@ def test_empty_dump_has_the_entry_columns(spark):
     got = records.read_record_dump(frame, "record", ("seq",))
     assert tuple(got.columns) == records.EMPTY_DUMP_COLUMNS
     assert got.count() == 0
+
+
+def _admitted_json(path: str) -> bool:
+    name = path.rsplit("/", 1)[-1]
+    nested = "/staging/" in path and "/" in path.split("/staging/", 1)[1]
+    skipped = nested or name.startswith(("~$", ".")) or name.lower().endswith(".tmp")
+    return not skipped and "." in name and name.rsplit(".", 1)[1].lower() == "json"
+
+
+def test_record_dump_of_staged_envelopes_matches_brute_force(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        tables = os.path.join(data_root, folder)
+        files = pd.read_parquet(os.path.join(tables, "staged_files.parquet")).sort_values("path")
+        texts = []
+        for path, content in zip(files["path"], files["content"]):
+            if not _admitted_json(path):
+                continue
+            try:
+                envelope = json.loads(bytes(content).decode("utf-8").lstrip("﻿"))
+            except ValueError:
+                continue
+            data = envelope.get("data") if isinstance(envelope, dict) else None
+            if isinstance(data, list):
+                texts += [json.dumps(item) for item in data]
+        names, rows = brute_force_dump(texts)
+        got = ingest_jobs.read_record_dump_report(spark, tables)
+        assert got.columns == names
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(rows, key=repr)
