@@ -8,7 +8,8 @@ compare instants with instants.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sigaudit.functions.timecols import utc_wall_to_instant
@@ -79,3 +80,16 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def keep_after_spread(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, decided where ``df`` computes it.
+
+    A plain filter on a column derived from an expensive expression (a JSON
+    parse, say) is pushed by the optimizer below :func:`spread` and inlined
+    there, so the expression runs several times in the few scan tasks.  The
+    condition is instead turned into a marker column produced by an outer
+    explode; a filter on a generated column stays above the explode.
+    """
+    marked = df.select("*", F.explode_outer(F.when(condition, F.array(F.lit(True)))).alias("_keep"))
+    return marked.filter(F.col("_keep")).drop("_keep")
