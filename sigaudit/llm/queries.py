@@ -2,12 +2,34 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigaudit.llm import balanced_sharding, exact_dedup, source_mixing
+from sigaudit.llm import (balanced_sharding, exact_dedup, importance_resampling, jaccard_join, language_id,
+                          source_mixing)
 from sigaudit.sources.tables import read_table
 
+#: The vocabulary file, in the folder that TOKENIZER_DIR names, whose pieces language models share.
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def piece_model_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+
+
+def importance_sample_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its weight towards documents labelled good, and whether the sample keeps it.
+
+    The sample is as large a share of the corpus as good documents are of the labelled ones.
+    """
+    labels = read_table(spark, data_dir, "labels")
+    good = F.col("quality") == 1
+    share = labels.agg(F.avg(F.coalesce(good, F.lit(False)).cast("int"))).first()[0]
+    return importance_resampling.resample_by_importance(
+        read_table(spark, data_dir, "documents"), labels.filter(good), 1.0 if share is None else share)
+
 
 def exact_duplicates_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays for its text."""
@@ -24,3 +46,26 @@ def byte_balanced_shards_report(spark: SparkSession, data_dir: str) -> DataFrame
 def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the words that the weighted mix takes from it."""
     return source_mixing.mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def fitted_languages(docs: DataFrame, model_file: str | None = None) -> language_id.SegmentationModel:
+    """Language models learned from the documents that are not held out."""
+    pieces = language_id.vocabulary_pieces(model_file or piece_model_file())
+    return language_id.fit_languages(docs.filter(~held_out()), pieces)
+
+
+def held_out():
+    """Whether a document is kept from the fitting of language models, by a checksum of its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+
+
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, predicted from its text alone."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language_id.identify_languages(docs, fitted_languages(docs))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def similar_texts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies and its number of links."""
+    return jaccard_join.join_similar_texts(read_table(spark, data_dir, "documents"))
