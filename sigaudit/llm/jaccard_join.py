@@ -161,12 +161,17 @@ def join_similar_texts(docs: DataFrame, size: int = NGRAM, threshold: float = TH
 
     under = texts.filter("digest_a <> 0 OR digest_b <> 0").select("text_id", F.explode("nodes").alias("trie_node"))
     meeting = under.groupBy("trie_node").agg(F.min("text_id").alias("first"), F.max("text_id").alias("last")).filter("first < last")
-    families = connected_components(under.join(meeting, "trie_node").select(F.col("first").alias("a"), F.col("text_id").alias("b")))
+    # Under each trie node all texts belong with its first.  A text keeps one link, to the
+    # smallest of its firsts, and the few distinct firsts are linked among themselves.
+    stars = (under.join(meeting, "trie_node").groupBy("text_id")
+             .agg(F.min("first").alias("a"), F.collect_set("first").alias("firsts")))
+    families = connected_components(stars.select("a", F.explode(F.array_union("firsts", F.array("text_id"))).alias("b")))
 
     sizes = families.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("blocks"))
     placed = families.join(sizes, "root").select(
         "node", F.col("root").alias("family"), "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
-    parts = (docs.select("doc_id", "text").join(placed, F.col("doc_id") == F.col("node")).drop("doc_id")
+    # The families grow with the corpus, so they are never broadcast.
+    parts = (docs.select("doc_id", "text").join(placed.hint("merge"), F.col("doc_id") == F.col("node")).drop("doc_id")
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("node", "text", "block", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
     verified = stored(parts.groupBy("family", "low", "high").applyInArrow(
