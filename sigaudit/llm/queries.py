@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigaudit.llm import (balanced_sharding, exact_dedup, importance_resampling, jaccard_join, language_id,
-                          source_mixing)
+                          piece_transducer, source_mixing, vector_search)
 from sigaudit.sources.tables import read_table
 
 #: The vocabulary file, in the folder that TOKENIZER_DIR names, whose pieces language models share.
@@ -69,3 +69,17 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_texts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies and its number of links."""
     return jaccard_join.join_similar_texts(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", vector_search.quantised(F.col("embedding")).alias("vector"))
+    return vector_search.top_inner_products(vectors, F.pmod("vec_id", F.lit(20)) == 0)
+
+
+def encoded_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces, and whether decoding them gives its text again."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = piece_transducer.decode_documents(piece_transducer.encode_documents(docs, piece_model_file()), piece_model_file())
+    return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), piece_transducer.restores_text().alias("restored"))
