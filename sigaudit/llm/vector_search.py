@@ -4,11 +4,12 @@ The vectors are dealt over several M-trees.  A tree is a table of pages: each ha
 pivot, the covering radius around it and the pivot's distance to its parent's, and a
 leaf page also holds its vectors with their distances to the pivot.  For a query
 ``q`` no vector within ``r`` of a pivot ``p`` scores more than ``q.p + |q| r``.  The
-search opens the most promising page first and stops when no page left can beat the
-k-th best score.  Parent distances bound a child's score before its own pivot is
-compared at all.
+search opens the most promising page first and skips a page when it cannot beat the
+k-th best score so far.  Parent distances bound a child's score before its own pivot
+is compared at all.
 
-Queries meet every tree in blocks.  A task returns the k best of its tree for each
+Queries meet every tree in blocks and go down it together, each only into the pages
+that its own bounds leave open.  A task returns the k best of its tree for each
 query of its block, and a ranking over these few rows gives the answer.
 """
 
@@ -70,39 +71,45 @@ def build_page(ids: np.ndarray, vectors: np.ndarray, pivot: np.ndarray) -> Page:
     return Page(pivot, radius, np.sqrt(((below - pivot) ** 2).sum(axis=1)), children, None, below)
 
 
-def search(root: Page, query: np.ndarray, own_id: int, top: int) -> list[tuple[int, int]]:
-    """The ``top`` best (score, -id) pairs of a tree, ``own_id`` left out."""
-    length = float(np.sqrt(query @ query))
-    best: list[tuple[int, int]] = []
-    first = float(query @ root.pivot)
-    heap = [(-(first + length * root.radius), 0, first, root)]
+def search(root: Page, queries: np.ndarray, own_ids: np.ndarray, ids: np.ndarray, top: int) -> np.ndarray:
+    """The ``top`` best keys of a tree for each query, best first.
+
+    A key is a score followed by the place of the vector's id among the sorted ``ids``,
+    counted from the end, so that keys are ordered like scores with ties to smaller ids.
+    ``Page.ids`` hold these places.  Vectors with a query's own id are left out for it.
+    """
+    bits = len(ids).bit_length()
+    lengths = np.sqrt((queries ** 2).sum(axis=1))
+    best = np.full((len(queries), top), np.iinfo(np.int64).min)
+    least = np.full(len(queries), -np.inf)
+    everyone = np.arange(len(queries))
+    heap = [(0.0, 0, root, everyone, queries @ root.pivot)]
     number = 0
     while heap:
-        bound, _, score, page = heapq.heappop(heap)
-        least = best[0][0] if len(best) == top else -np.inf
-        if -bound + SLACK * abs(bound) < least:
-            break
+        _, _, page, asking, scores = heapq.heappop(heap)
+        limits = scores + lengths[asking] * page.radius
+        open_for = limits + SLACK * np.abs(limits) >= least[asking]
+        asking, scores = asking[open_for], scores[open_for]
+        if not len(asking):
+            continue
         reach = page.distances if page.children is None else page.distances + np.array([c.radius for c in page.children])
-        limits = score + length * reach
-        hopeful = np.flatnonzero(limits + SLACK * np.abs(limits) >= least)
-        scores = page.vectors[hopeful] @ query
+        limits = scores[:, None] + lengths[asking, None] * reach
+        hopeful = limits + SLACK * np.abs(limits) >= least[asking, None]
         if page.children is None:
-            if len(hopeful) > 4 * top:
-                # Only the best of a page can enter; those that tie with the last of them all stay.
-                line = np.partition(scores, len(scores) - top - 1)[-top - 1]
-                hopeful, scores = hopeful[scores >= line], scores[scores >= line]
-            for i, value in zip(page.ids[hopeful].tolist(), scores.tolist()):
-                if i != own_id:
-                    if len(best) < top:
-                        heapq.heappush(best, (int(value), -i))
-                    elif (int(value), -i) > best[0]:
-                        heapq.heapreplace(best, (int(value), -i))
+            some = np.flatnonzero(hopeful.any(axis=0))
+            products = (queries[asking] @ page.vectors[some].T).astype(np.int64)
+            keys = (products << bits) + (len(ids) - 1 - page.ids[some])
+            keys[ids[page.ids[some]] == own_ids[asking, None]] = np.iinfo(np.int64).min
+            best[asking] = np.partition(np.concatenate([best[asking], keys], axis=1), -top, axis=1)[:, -top:]
+            last = best[asking].min(axis=1)
+            least[asking] = np.where(last == np.iinfo(np.int64).min, -np.inf, last >> bits)
         else:
-            for i, value in zip(hopeful.tolist(), scores.tolist()):
+            for i in np.flatnonzero(hopeful.any(axis=0)):
+                child, those = page.children[i], asking[hopeful[:, i]]
+                products = queries[those] @ child.pivot
                 number += 1
-                child = page.children[i]
-                heapq.heappush(heap, (-(value + length * child.radius), number, value, child))
-    return best
+                heapq.heappush(heap, (-float((products + lengths[those] * child.radius).max()), number, child, those, products))
+    return -np.sort(-best, axis=1)
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -112,14 +119,15 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 def _search_block(vectors: pa.Table, queries: pa.Table, top: int) -> pa.Table:
     """Every query of a block against one tree."""
-    found = []
-    if len(vectors) and len(queries):
-        points = _matrix(vectors["vector"])
-        tree = build_page(vectors["vec_id"].to_numpy(), points, points.mean(axis=0).round())
-        for own_id, query in zip(queries["vec_id"].to_pylist(), _matrix(queries["vector"])):
-            found += [(own_id, -negative, score) for score, negative in search(tree, query, own_id, top)]
-    columns = list(zip(*found)) or [[], [], []]
-    return pa.table({name: pa.array(values, pa.int64()) for name, values in zip(("query_id", "vec_id", "score"), columns)})
+    if not len(vectors) or not len(queries):
+        return pa.table({name: pa.array([], pa.int64()) for name in ("query_id", "vec_id", "score")})
+    vectors = vectors.sort_by("vec_id")
+    ids, points, own_ids = vectors["vec_id"].to_numpy(), _matrix(vectors["vector"]), queries["vec_id"].to_numpy()
+    tree = build_page(np.arange(len(ids)), points, points.mean(axis=0))
+    keys = search(tree, _matrix(queries["vector"]), own_ids, ids, top)
+    asked, rank = np.nonzero(keys != np.iinfo(np.int64).min)
+    found, bits = keys[asked, rank], len(ids).bit_length()
+    return pa.table({"query_id": own_ids[asked], "vec_id": ids[len(ids) - 1 - (found & ((1 << bits) - 1))], "score": found >> bits})
 
 
 def quantised(embedding: Column, steps: int = 64) -> Column:

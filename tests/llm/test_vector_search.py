@@ -31,15 +31,17 @@ def test_matches_all_products(spark, monkeypatch, count):
     assert {tuple(row) for row in found.collect()} == brute_force(rows, 20)
 
 
-def test_tree_search_is_exact_and_prunes():
+def test_tree_search_is_exact():
     rng = np.random.default_rng(2)
     centres = rng.integers(-500, 500, size=(40, 8))
     points = (centres[rng.integers(40, size=8_000)] + rng.integers(-5, 5, size=(8_000, 8))).astype(float)
+    ids = np.arange(8_000) * 3
     tree = vector_search.build_page(np.arange(8_000), points, points.mean(axis=0))
-    for query in points[:50]:
-        order = np.lexsort((np.arange(8_000), -(points @ query)))
-        found = sorted(vector_search.search(tree, query, -1, 20), reverse=True)
-        assert [-i for _, i in found] == order[:20].tolist()
+    keys = vector_search.search(tree, points[:50], np.full(50, -1), ids, 20)
+    for query, found in zip(points[:50], keys, strict=True):
+        order = np.lexsort((ids, -(points @ query)))[:20]
+        assert (7_999 - (found & 8_191)).tolist() == order.tolist()
+        assert (found >> 13).tolist() == (points @ query)[order].tolist()
 
 
 def test_quantised_vectors(spark):
