@@ -2,12 +2,13 @@
 
 The model file is compiled once: its normaliser, its pieces, and one byte piece for
 each byte of a character that no piece spells.  Composed with a text, the pieces
-give an arc for every stretch of characters that spells one.  Each arc costs 1, and
+give an arc for every stretch of characters that spells one.  Costs along a path add up, and
 the encoding is the path of least total cost (the tropical semiring).
 
 The vocabulary is one of byte-pair merges, and there a piece may only follow another
-if merging the text of both would give just these two.  All other arcs cost infinity.
-That leaves one finite path, and it is the encoding that merging the whole text gives.
+if merging the text of both would give just these two; all other arcs cost infinity.
+That leaves one path of finite cost to every place in the text, so the search for the
+cheapest way there ends at the first arc that may be taken.
 
 No piece spans certain pairs of neighbouring characters, such as a letter and the
 next word's start.  Texts are cut at those pairs, and each distinct cutting is
@@ -27,9 +28,9 @@ from pyspark.sql import types as T
 from sigaudit.llm.hashed_tokens import text_column, text_slices
 
 SPACE = "▁"
-SLICE_BYTES = 1 << 23
-#: Cuttings and pairs of pieces that a task remembers before it starts afresh.
-REMEMBERED = 2_000_000
+SLICE_BYTES = 1 << 22
+#: Beginnings of cuttings that a task remembers before it starts afresh.
+REMEMBERED = 500_000
 
 
 class PieceTransducer:
@@ -41,7 +42,7 @@ class PieceTransducer:
         self.model = model
         self.processor = processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         count = processor.get_piece_size()
-        self.byte_pieces, self.pieces, self.rank = [0] * 256, {}, {}
+        self.byte_pieces, scores = [0] * 256, {}
         spelled = [b""] * count
         for i in range(count):
             piece = processor.id_to_piece(i)
@@ -49,17 +50,18 @@ class PieceTransducer:
                 value = int(piece[1:-1], 16)
                 self.byte_pieces[value], spelled[i] = i, bytes([value])
             elif not (processor.is_control(i) or processor.is_unknown(i)):
-                self.rank[piece], spelled[i] = processor.get_score(i), piece.replace(SPACE, " ").encode()
-                self.pieces[piece] = i
-        self.pieces = {piece: i for piece, i in self.pieces.items() if self.merged(list(piece)) == [piece]}
-        self.names = {i: piece for piece, i in self.pieces.items()}
-        self.longest = max(map(len, self.pieces))
+                scores[piece], spelled[i] = (-processor.get_score(i), i), piece.replace(SPACE, " ").encode()
+        self.rank = {piece: rank for rank, piece in enumerate(sorted(scores, key=scores.__getitem__))}
+        # The two parts that each piece is merged from last; a piece that merging never forms has none.
+        self.parts = {piece: parts for piece in self.rank if len(parts := self.last_parts(piece)) <= 2}
+        self.pieces = {piece: scores[piece][1] for piece in self.parts}
+        self.endings = {piece[i:] for piece in self.pieces for i in range(len(piece))}
         self.spelling = np.frombuffer(b"".join(spelled), dtype=np.uint8)
         self.spelled_bytes = np.array([len(s) for s in spelled])
         self.spelled_from = np.cumsum(self.spelled_bytes) - self.spelled_bytes
         self._compile_joints()
-        self.known: dict[str, list[int]] = {}
-        self.follows: dict[tuple[int, int], bool] = {}
+        #: The last piece on the way to each place reached so far; cuttings that begin alike share it.
+        self.reached: dict[str, str] = {}
 
     def __reduce__(self):
         return PieceTransducer, (self.model,)
@@ -74,46 +76,66 @@ class PieceTransducer:
         for a, b in joints:
             self.joined[letters[a], letters[b]] = True
 
-    def merged(self, parts: list[str]) -> list[str]:
-        """Merges neighbours that spell a piece, the best-ranked first, until none is left."""
-        while True:
-            found = [(-self.rank[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.rank]
+    def last_parts(self, piece: str) -> list[str]:
+        """What is left of a piece's letters when the best-ranked neighbours are merged until two parts remain."""
+        parts = list(piece)
+        while len(parts) > 2:
+            found = [(self.rank[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.rank]
             if not found:
-                return parts
+                break
             i = min(found)[1]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return parts
+
+    def may_follow(self, left: str, right: str) -> bool:
+        """Whether merging the text of both pieces gives just these two.
 
-    def may_follow(self, before: int, piece: int) -> bool:
-        answer = self.follows.get((before, piece))
-        if answer is None:
-            a, b = self.names[before], self.names[piece]
-            answer = self.follows[before, piece] = self.merged(list(a + b)) == [a, b]
-        return answer
+        The merges next to the boundary are undone one by one, the latest first.  If the
+        parts that then touch could have merged before the merge just undone, they would have.
+        """
+        rank, undone = self.rank, len(self.rank)
+        while True:
+            across = rank.get(left + right)
+            if across is not None and across < undone:
+                return False
+            if len(left) > 1 and (len(right) == 1 or rank[left] > rank[right]):
+                undone, left = rank[left], self.parts[left][1]
+            elif len(right) > 1:
+                # Of equal merges the left one comes first, so here an equal rank counts as earlier.
+                undone, right = rank[right] + 1, self.parts[right][0]
+            else:
+                return True
+
+    def last_piece(self, text: str, end: int) -> str:
+        """The last piece on the one path of finite cost through ``text[:end]``."""
+        for start in range(end - 1, -1, -1):
+            piece = text[start:end]
+            if piece not in self.endings:
+                break
+            if piece in self.pieces and (not start or self.may_follow(self.reached[text[:start]], piece)):
+                return piece
+        raise ValueError(f"no piece of the vocabulary ends {text[:end]!r}")
 
     def shortest_path(self, text: str) -> list[int]:
         """The pieces on the cheapest path through one cutting."""
         if len(text) == 1 and text not in self.pieces:
             return [self.byte_pieces[value] for value in text.encode()]
-        # For each place in the text: the cost to get there, the last piece and where it began.
-        best: list[tuple[float, int, int]] = [(0, -1, 0)]
-        for end in range(1, len(text) + 1):
-            cheapest = (float("inf"), -1, 0)
-            for start in range(max(0, end - self.longest), end):
-                cost, before, _ = best[start]
-                piece = self.pieces.get(text[start:end])
-                if piece is not None and cost + 1 < cheapest[0] and (not start or self.may_follow(before, piece)):
-                    cheapest = (cost + 1, piece, start)
-            best.append(cheapest)
+        reached, known = self.reached, len(text)
+        while known and text[:known] not in reached:
+            known -= 1
+        for end in range(known + 1, len(text) + 1):
+            reached[text[:end]] = self.last_piece(text, end)
         path, end = [], len(text)
         while end:
-            _, piece, end = best[end]
-            path.append(piece)
+            piece = reached[text[:end]]
+            path.append(self.pieces[piece])
+            end -= len(piece)
         return path[::-1]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece numbers of all texts in a row, and where each text's begin, ending with their number."""
-        if len(self.known) > REMEMBERED or len(self.follows) > REMEMBERED:
-            self.known, self.follows = {}, {}
+        if len(self.reached) > REMEMBERED:
+            self.reached = {}
         normal = [self.processor.normalize(text) for text in texts]
         whole = "".join(normal)
         bounds = np.concatenate([[0], np.cumsum([len(text) for text in normal])]).astype(np.int64)
@@ -126,12 +148,7 @@ class PieceTransducer:
         width = np.concatenate([[0], np.cumsum(1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF))])
         offsets = np.append(width[places], width[-1]).astype(np.int32)
         cuttings = pa.StringArray.from_buffers(len(places), pa.py_buffer(offsets), pa.py_buffer(whole.encode())).dictionary_encode()
-        paths = []
-        for cutting in cuttings.dictionary.to_pylist():
-            path = self.known.get(cutting)
-            if path is None:
-                path = self.known[cutting] = self.shortest_path(cutting)
-            paths.append(path)
+        paths = [self.shortest_path(cutting) for cutting in cuttings.dictionary.to_pylist()]
         lengths = np.array([len(path) for path in paths], dtype=np.int64)
         pieces = np.array([piece for path in paths for piece in path], dtype=np.int32)
         used = cuttings.indices.to_numpy()
