@@ -29,6 +29,8 @@ from sigaudit.llm.hashed_tokens import text_column, text_slices
 
 SPACE = "▁"
 SLICE_BYTES = 1 << 22
+#: Pieces that are decoded at once; longer documents are decoded alone.
+SLICE_PIECES = 1 << 19
 #: Beginnings of cuttings that a task remembers before it starts afresh.
 REMEMBERED = 500_000
 
@@ -198,7 +200,11 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             lists = batch.column("pieces")
             bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())]).astype(np.int64)
-            texts = transducer.value.decode(lists.flatten().to_numpy(), bounds)
+            pieces, texts, start = lists.flatten().to_numpy(), [], 0
+            while start < len(lists):
+                end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + SLICE_PIECES, "right")) - 1)
+                texts += transducer.value.decode(pieces[bounds[start]:bounds[end]], bounds[start:end + 1] - bounds[start])
+                start = end
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     plain = encoded.drop("decoded")
