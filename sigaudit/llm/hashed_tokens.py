@@ -39,7 +39,7 @@ BYTE_VALUES = np.array([ord(chr(b).lower()) + 1 if b < 128 else b + 1 for b in r
 
 
 @lru_cache(maxsize=2)
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """BASE and its inverse to the powers 0, 1, ... ``length`` - 1."""
     up, down = np.full(length, BASE), np.full(length, BASE_INVERSE)
     up[0] = down[0] = 1
@@ -95,7 +95,7 @@ def token_hashes(texts: pa.StringArray, kinds: np.ndarray = BLANK_SEPARATED) ->
     starts = np.flatnonzero(begins)
     if not len(starts):
         return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
-    up, down = _powers(max(SLICE_BYTES, 1 << (len(data) - 1).bit_length()))
+    up, down = powers(max(SLICE_BYTES, 1 << (len(data) - 1).bit_length()))
     terms = BYTE_VALUES[data]
     terms *= up[:len(data)]
     terms[kind == BLANK] = 0

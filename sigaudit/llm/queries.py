@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigaudit.llm import (balanced_sharding, exact_dedup, importance_resampling, jaccard_join, language_id,
-                          piece_transducer, source_mixing, vector_search)
+                          pii_sanitiser, piece_transducer, repeated_passages, source_mixing, vector_search)
 from sigaudit.sources.tables import read_table
 
 #: The vocabulary file, in the folder that TOKENIZER_DIR names, whose pieces language models share.
@@ -83,3 +83,17 @@ def encoded_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     decoded = piece_transducer.decode_documents(piece_transducer.encode_documents(docs, piece_model_file()), piece_model_file())
     return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), piece_transducer.restores_text().alias("restored"))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's identifiers by kind, and all spans with the terms that disclose them."""
+    found = pii_sanitiser.find_personal_data(read_table(spark, data_dir, "documents"))
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in pii_sanitiser.KINDS]
+    return found.select("doc_id", *counts, F.sha2(pii_sanitiser.written_spans(F.col("spans")), 256).alias("base_sha256"),
+                        pii_sanitiser.written_spans(F.concat("spans", "terms")).alias("spans"))
+
+
+def repeated_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's bytes without the passages that earlier documents have."""
+    return repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents")).drop("kept_text")
