@@ -28,11 +28,11 @@ from pyspark.sql import types as T
 from sigaudit.llm.hashed_tokens import text_column, text_slices
 
 SPACE = "▁"
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 #: Pieces that are decoded at once; longer documents are decoded alone.
 SLICE_PIECES = 1 << 19
 #: Beginnings of cuttings that a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 
 class PieceTransducer:
@@ -176,8 +176,11 @@ def compile_transducer(model_file: str) -> PieceTransducer:
         return PieceTransducer(file.read())
 
 
-def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """``docs`` with ``pieces``, the piece numbers of ``text``.  Null texts count as empty and have none."""
+def encode_documents(docs: DataFrame, model_file: str, decode: bool = False) -> DataFrame:
+    """``docs`` with ``pieces``, the piece numbers of ``text``.  Null texts count as empty and have none.
+
+    With ``decode`` the pieces are decoded in the same pass, and ``decoded`` holds the result.
+    """
     transducer = docs.sparkSession.sparkContext.broadcast(compile_transducer(model_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,10 +189,14 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
             for start, end in text_slices(texts, SLICE_BYTES):
                 pieces, bounds = transducer.value.encode(texts[start:end].to_pylist())
                 column = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(pieces))
-                yield pa.RecordBatch.from_arrays([*batch.slice(start, end - start).columns, column], [*batch.schema.names, "pieces"])
-
-    plain = docs.drop("pieces")
-    return plain.mapInArrow(encode, T.StructType([*plain.schema, T.StructField("pieces", T.ArrayType(T.IntegerType()))]))
+                added = [column, pa.array(transducer.value.decode(pieces, bounds), pa.string())] if decode else [column]
+                yield pa.RecordBatch.from_arrays([*batch.slice(start, end - start).columns, *added], schema.names)
+
+    plain = docs.drop("pieces", "decoded") if decode else docs.drop("pieces")
+    schema = T.StructType([*plain.schema, T.StructField("pieces", T.ArrayType(T.IntegerType()))])
+    if decode:
+        schema = T.StructType([*schema, T.StructField("decoded", T.StringType())])
+    return plain.mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:

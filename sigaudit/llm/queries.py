@@ -81,15 +81,15 @@ def nearest_vectors_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces, and whether decoding them gives its text again."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = piece_transducer.decode_documents(piece_transducer.encode_documents(docs, piece_model_file()), piece_model_file())
+    decoded = piece_transducer.encode_documents(docs, piece_model_file(), decode=True)
     return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), piece_transducer.restores_text().alias("restored"))
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's identifiers by kind, and all spans with the terms that disclose them."""
     found = pii_sanitiser.find_personal_data(read_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in pii_sanitiser.KINDS]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in pii_sanitiser.KINDS]
     return found.select("doc_id", *counts, F.sha2(pii_sanitiser.written_spans(F.col("spans")), 256).alias("base_sha256"),
                         pii_sanitiser.written_spans(F.concat("spans", "terms")).alias("spans"))
 
