@@ -35,8 +35,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document with its pieces, and whether they decode to its text."""
-    model_file = queries.piece_model_file()
-    decoded = piece_transducer.decode_documents(piece_transducer.encode_documents(docs, model_file), model_file)
+    decoded = piece_transducer.encode_documents(docs, queries.piece_model_file(), decode=True)
     return decoded.withColumn("restored", piece_transducer.restores_text()).drop("decoded")
 
 
