@@ -72,6 +72,20 @@ def instant_epoch_ms(c) -> Column:
     return F.floor(instant_epoch_micros(c) / F.lit(1000)).cast("bigint")
 
 
+def wall_clock_text(c) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text of a wall-clock timestamp.
+
+    ``date_format`` would read the timestamp in the session time zone and shift
+    times that the zone skips; a cast to text does not.
+    """
+    return F.substring(_col(c).cast("string"), 1, 19)
+
+
+def wall_clock_digits(c) -> Column:
+    """``yyyyMMddHHmmss`` text of a wall-clock timestamp."""
+    return F.regexp_replace(wall_clock_text(c), "[^0-9]", "")
+
+
 def ntz_literal(text: str) -> Column:
     """A ``TIMESTAMP_NTZ`` literal from ``yyyy-MM-dd HH:mm:ss`` text."""
     return F.expr(f"TIMESTAMP_NTZ'{text}'")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from sigaudit.functions.ranking import with_global_rank
 from sigaudit.functions.text import regex_trim
-from sigaudit.functions.timecols import parse_wall_clock
+from sigaudit.functions.timecols import parse_wall_clock, wall_clock_text
 from sigaudit.sources.tables import spread
 
 LOG_COLUMNS = ("timestamp", "psre_name", "file_name", "source_url", "status")
@@ -209,7 +209,7 @@ def classify_fetches(responses: DataFrame, manifest: DataFrame, as_of_epoch_seco
 def outcomes_as_log_lines(outcomes: DataFrame) -> DataFrame:
     """Classified fetches in the crawl log's five text columns."""
     return outcomes.select(
-        F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
+        wall_clock_text("fetched_at").alias("timestamp"),
         "psre_name", "file_name", F.col("url").alias("source_url"), "status")
 
 
@@ -234,7 +234,7 @@ def retention_plan(manifest: DataFrame, as_of: Column, seconds: int = 3600,
 # ---- links on stored provider pages -------------------------------------------------------------
 
 ASSET_MARKERS = (".pdf", ".crt", ".cer", ".crl")  # link substrings the crawler harvests (case matters)
-_ANCHOR_HREF = r"""(?is)<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
+_ANCHOR_HREF = r"""(?is)<a\b[^>]*?[\s"'/]href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
 
 
 def _strip_inert_html(html: Column) -> Column:

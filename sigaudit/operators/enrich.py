@@ -14,7 +14,7 @@ from sigaudit.functions import variant as V
 from sigaudit.functions.identity import (file_document_id, file_fingerprint, normalized_fingerprint,
                                          sha1_upper)
 from sigaudit.functions.text import regex_trim
-from sigaudit.functions.timecols import epoch_ms_to_wib
+from sigaudit.functions.timecols import epoch_ms_to_wib, wall_clock_digits
 from sigaudit.functions.validity import clean_validity_text, validity_columns
 
 # File-path defaults for absent signer fields.
@@ -156,8 +156,8 @@ def time_columns(ts_ms: Column) -> dict[str, Column]:
         "wib_time": wib,
         "wib_date": F.to_date(wib),
         "wib_hour": F.hour(wib).cast("int"),
-        "stamp": F.date_format(wib, "yyyyMMddHHmmss"),
-        "date_key": F.date_format(wib, "yyyyMMddHH").cast("bigint"),
+        "stamp": wall_clock_digits(wib),
+        "date_key": F.substring(wall_clock_digits(wib), 1, 10).cast("bigint"),
     }
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sigaudit.functions import dn
 from sigaudit.functions import variant as V
 from sigaudit.functions.identity import file_document_id, file_fingerprint, sha1_upper, stable_key
-from sigaudit.functions.timecols import epoch_ms_to_wib, instant_epoch_micros
+from sigaudit.functions.timecols import epoch_ms_to_wib, instant_epoch_micros, wall_clock_digits, wall_clock_text
 from sigaudit.functions.validity import clean_validity_text, validity_columns
 from sigaudit.operators import enrich
 from sigaudit.sources import gateway as gateway_src
@@ -47,14 +47,14 @@ def _utc_wall(instant: Column) -> Column:
 
 
 def _wib_text(wib: Column) -> Column:
-    return F.date_format(wib, "yyyy-MM-dd HH:mm:ss")
+    return wall_clock_text(wib)
 
 
 def date_columns(wib: Column) -> dict[str, Column]:
     return {
-        "date_key": F.date_format(wib, "yyyyMMddHH").cast("bigint"),
+        "date_key": F.substring(wall_clock_digits(wib), 1, 10).cast("bigint"),
         "full_date": F.to_date(wib),
-        "month_name": F.date_format(wib, "MMMM"),
+        "month_name": F.date_format(F.to_date(wib), "MMMM"),
         "year": F.year(wib).cast("int"),
         "day": F.dayofmonth(wib).cast("int"),
         "hour": F.hour(wib).cast("int"),

@@ -47,9 +47,12 @@ def read_record_dump(records: DataFrame, record_col: str = "record",
     raw_keys = dump_key_order(records, record_col, order_cols)
     if not raw_keys:
         return records.select(*[F.lit(None).cast("string").alias(name) for name in EMPTY_DUMP_COLUMNS])
+    # Spark and Parquet tell columns apart ignoring case, so such keys share one
+    # column under the spelling that comes first.
     columns: dict[str, list[str]] = {}
+    names: dict[str, str] = {}
     for key in raw_keys:
-        columns.setdefault(key.strip(), []).append(key)
+        columns.setdefault(names.setdefault(key.strip().lower(), key.strip()), []).append(key)
     parsed = V.only_objects(V.parse_json_text(F.col(record_col)))
     mapped = records.select(F.try_variant_get(parsed, "$", "map<string,string>").alias("_m"))
     return mapped.select(*[F.coalesce(*[F.col("_m").getItem(k) for k in keys]).alias(name)

@@ -63,9 +63,9 @@ def drill_down_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expiring_soon_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows with under 30 validity days left (all rows when none has)."""
+    """Rows with few validity days left (all rows when none has)."""
     scored = forensics.score_detail(_detail(spark, data_dir))
-    return forensics.expiring_soon(scored, 30).select("verification_id", "validity_days", "final_risk")
+    return forensics.expiring_soon(scored, D.EXPIRING_DAYS).select("verification_id", "validity_days", "final_risk")
 
 
 def paginate_forensic_log_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,8 +42,7 @@ def dedupe_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_harvest_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "harvest")
-    harvest.run_harvest_trend(stream_table(spark, data_dir, "crawl_log"), f"{root}/updates",
-                              f"{root}/checkpoint", REPLAY_LATENESS)
+    harvest.run_harvest_trend(stream_table(spark, data_dir, "crawl_log"), f"{root}/updates", f"{root}/checkpoint")
     return harvest.current_trend(spark, f"{root}/updates")
 
 

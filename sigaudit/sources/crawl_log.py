@@ -46,7 +46,8 @@ def append_crawl_log(lines: DataFrame, path: str) -> None:
     the appended rows.
     """
     (lines.select(*[F.col(c).cast("string") for c in LOG_COLUMNS])
-     .write.mode("append").option("header", True).option("escape", '"').csv(path))
+     .write.mode("append").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_crawl_table(spark: SparkSession, path: str) -> DataFrame:

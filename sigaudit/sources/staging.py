@@ -65,7 +65,8 @@ def read_staging_folder(spark: SparkSession, folder: str) -> DataFrame:
 def _scan_columns(staging_root: str) -> tuple:
     """(file name, skipped flag, kind) for a listing row."""
     name = F.substring_index(F.col("path"), "/", -1)
-    relative = F.substring_index(F.col("path"), staging_root, -1)
+    # What follows the first staging root: a later folder may bear the same name.
+    relative = F.col("path").substr(F.locate(staging_root, F.col("path")) + F.lit(len(staging_root)), F.length("path"))
     nested = F.col("path").contains(staging_root) & relative.contains("/")
     skipped = (nested | name.startswith("~$") | name.startswith(".")
                | F.lower(name).endswith(".tmp"))
@@ -142,7 +143,7 @@ def _envelope_items(files: DataFrame) -> DataFrame:
     success = F.lower(V.field(e, "success", "string")) == "true"
     data = V.field(e, "data", "array<variant>")
     usable = F.coalesce(success & (F.size(data) > 0), F.lit(False))
-    env_code = F.when(V.has_key(e, "code"), V.field(e, "code", "int")).otherwise(F.lit(DEFAULT_ENVELOPE_CODE))
+    env_code = F.when(V.has_key(e, "code"), V.field(e, "code", "string").try_cast("int")).otherwise(F.lit(DEFAULT_ENVELOPE_CODE))
     base = env.select(
         "path", "modification_time", "content_hash",
         env_code.alias("env_code"),

@@ -1,8 +1,9 @@
 """The daily harvest trend, kept current as the crawl log grows.
 
-The log is read as a stream; exact duplicate lines are dropped with a
-watermarked streaming deduplication (its state expires with the watermark),
-and successful downloads are counted per day and provider.  Each micro-batch
+The log is read as a stream; exact duplicate lines are dropped, and successful
+downloads are counted per day and provider.  There is no watermark: a line may be
+appended long after its time and still counts, so the distinct successful lines
+stay in the state store.  Each micro-batch
 writes the groups it changed to its own folder ``batch_id=<n>`` (a replayed
 batch replaces it); the current trend is the latest count of every group.
 """
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sigaudit.functions.timecols import utc_wall_to_instant
 from sigaudit.operators.crawl import LOG_COLUMNS, SUCCESS, read_crawl_log
 
 UPDATE_SCHEMA = T.StructType([
@@ -22,20 +22,18 @@ UPDATE_SCHEMA = T.StructType([
 ])
 
 
-def harvest_counts(log_stream: DataFrame, lateness: str) -> DataFrame:
+def harvest_counts(log_stream: DataFrame) -> DataFrame:
     lines = read_crawl_log(log_stream, distinct=False)
     wanted = lines.filter((F.col("status") == SUCCESS) & F.col("timestamp").isNotNull()
                           & F.col("psre_name").isNotNull())
-    timed = wanted.withColumn("_event", utc_wall_to_instant(F.col("timestamp")))
-    unique = timed.withWatermark("_event", lateness).dropDuplicates([*LOG_COLUMNS, "_event"])
-    return unique.groupBy(F.to_date("timestamp").alias("day"), "psre_name").agg(F.count(F.lit(1)).alias("n"))
+    return wanted.dropDuplicates(list(LOG_COLUMNS)).groupBy(F.to_date("timestamp").alias("day"), "psre_name").agg(F.count(F.lit(1)).alias("n"))
 
 
-def run_harvest_trend(log_stream: DataFrame, updates_path: str, checkpoint: str, lateness: str) -> None:
+def run_harvest_trend(log_stream: DataFrame, updates_path: str, checkpoint: str) -> None:
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
 
-    query = (harvest_counts(log_stream, lateness).writeStream.outputMode("update")
+    query = (harvest_counts(log_stream).writeStream.outputMode("update")
              .foreachBatch(write_updates).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

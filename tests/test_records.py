@@ -50,7 +50,8 @@ def brute_force_dump(texts: list[str]) -> tuple[list[str], list[tuple]]:
                 raw_keys.append(key)
     columns: dict[str, list[str]] = {}
     for key in raw_keys:
-        columns.setdefault(key.strip(), []).append(key)
+        known = next((name for name in columns if name.lower() == key.strip().lower()), key.strip())
+        columns.setdefault(known, []).append(key)
     rows = []
     for pairs in parsed:
         keys = [k for k, _ in pairs or []]
@@ -105,3 +106,12 @@ def test_record_dump_of_staged_envelopes_matches_brute_force(spark, data_root):
         got = ingest_jobs.read_record_dump_report(spark, tables)
         assert got.columns == names
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_keys_that_differ_in_case_share_a_column(spark, tmp_path):
+    rows = [(0, '{"location": "a", "code": 1}'), (1, '{"Location ": "b"}')]
+    got = records.read_record_dump(spark.createDataFrame(rows, "seq int, record string"), "record", ("seq",))
+    got.write.parquet(str(tmp_path / "dump"))
+    stored = spark.read.parquet(str(tmp_path / "dump"))
+    assert stored.columns == ["location", "code"]
+    assert sorted(map(tuple, stored.collect()), key=repr) == [("a", "1"), ("b", None)]

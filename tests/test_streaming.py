@@ -91,7 +91,7 @@ def test_dedupe_arrivals_hand_case_and_restart(spark, scratch):
 def test_stream_harvest_trend_equals_batch_and_survives_restart(spark, sf001, scratch):
     updates, ckpt = os.path.join(scratch, "updates"), os.path.join(scratch, "ckpt")
     for _ in range(2):
-        harvest.run_harvest_trend(stream_table(spark, sf001, "crawl_log"), updates, ckpt, REPLAY_LATENESS)
+        harvest.run_harvest_trend(stream_table(spark, sf001, "crawl_log"), updates, ckpt)
     streamed = {tuple(r) for r in harvest.current_trend(spark, updates).collect()}
     batch = crawl.daily_harvest_trend(crawl.read_crawl_log(read_table(spark, sf001, "crawl_log")))
     assert streamed == {tuple(r) for r in batch.collect()}
