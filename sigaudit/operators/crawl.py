@@ -315,5 +315,5 @@ def log_line_numbers(raw: DataFrame) -> DataFrame:
     offsets = per_file.select("_file", F.coalesce(
         F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_offset"))
-    numbered = meta.join(F.broadcast(offsets), "_file", "left")
+    numbered = meta.join(offsets, "_file", "left")
     return numbered.withColumn("line", F.col("_offset") + F.col("_row") + 1).drop("_file", "_row", "_offset")

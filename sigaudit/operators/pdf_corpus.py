@@ -45,6 +45,23 @@ _SUBTYPE = r"/Subtype\s*/([A-Za-z0-9]+)"
 INERT_ANNOTATIONS = ("Widget", "Link", "Popup")
 
 
+def _without_padding(contents: Column) -> Column:
+    """Signature contents (hex) without the zeros that fill the reserved space.
+
+    The header of a DER sequence tells its length, so zeros that end the signature
+    itself stay.  Contents without such a header lose all zero bytes at their end.
+    """
+    def number(start: int, digits: Column) -> Column:
+        return F.conv(F.substr(contents, F.lit(start), digits), 16, 10).cast("long")
+
+    first = number(3, F.lit(2))
+    size_bytes = first - 128
+    length = (F.when(first < 128, first + 2)
+              .when(size_bytes.between(1, 4), number(5, 2 * size_bytes) + size_bytes + 2))
+    return F.when(contents.startswith("30") & length.isNotNull(), F.substr(contents, F.lit(1), 2 * length)).otherwise(
+        F.regexp_replace(contents, "(00)+$", ""))
+
+
 def harvest_pdf_signatures(files: DataFrame) -> DataFrame:
     """One row per distinct signature blob of every admitted PDF.
 
@@ -66,9 +83,7 @@ def harvest_pdf_signatures(files: DataFrame) -> DataFrame:
     real = F.array_distinct(F.filter(subtypes, lambda s: ~s.isin(*INERT_ANNOTATIONS)))
     rows = with_objects.select("path", "modification_time", "object_streams", real.alias("annotations"),
                                F.posexplode(sig_hex).alias("sig_index", "_hex"))
-    # Signature contents are zero-padded to a reserved size; the padding is not part of the blob.
-    blob = F.unhex(F.regexp_replace(F.col("_hex"), "(00)+$", ""))
-    rows = rows.withColumn("blob", blob).filter(F.length("blob") > 0)
+    rows = rows.withColumn("blob", F.unhex(_without_padding(F.col("_hex")))).filter(F.length("blob") > 0)
     rows = rows.withColumn("blob_sha256", F.sha2(F.col("blob"), 256))
     first = rows.groupBy("path", "blob_sha256").agg(F.min("sig_index").alias("sig_index"))
     return rows.join(first, ["path", "blob_sha256", "sig_index"], "inner").select(

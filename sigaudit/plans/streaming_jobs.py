@@ -20,24 +20,23 @@ from sigaudit.sources.tables import stream_table
 from sigaudit.sources.warehouse import open_warehouse
 from sigaudit.streaming import arrivals, harvest, ingest
 
-# The replayed tables are complete and arrive in one micro-batch, so the
-# watermark may follow the newest event exactly.  A live deployment sets the
-# lateness it expects from its producers instead.
-REPLAY_LATENESS = "0 seconds"
-
 
 def run_available_now(query_writer, sink: str, checkpoint: str) -> None:
     query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink)
     query.awaitTermination()
 
 
-def dedupe_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "arrivals")
-    accepted = arrivals.dedupe_arrivals(stream_table(spark, data_dir, "file_arrivals"),
-                                        allowed_lateness=REPLAY_LATENESS)
-    run_available_now(accepted.writeStream.format("parquet").outputMode("append"),
-                      f"{root}/accepted", f"{root}/checkpoint")
-    return spark.read.schema(arrivals.OUTPUT_SCHEMA).parquet(f"{root}/accepted")
+def dedupe_arrivals_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Accepted events of the arrivals streamed so far.
+
+    The stream only adds new events to a table under ``root``; acceptance is decided
+    over that table, so an event counts by its time however late it comes.  A later
+    run with the same ``root`` reads only the files that are new.
+    """
+    root = root or scratch_path(spark, "arrivals")
+    events = stream_table(spark, data_dir, "file_arrivals").select("path", "ts")
+    run_available_now(events.writeStream.format("parquet").outputMode("append"), f"{root}/events", f"{root}/checkpoint")
+    return arrivals.dedupe_arrivals(spark.read.schema(arrivals.OUTPUT_SCHEMA).parquet(f"{root}/events"))
 
 
 def stream_harvest_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:

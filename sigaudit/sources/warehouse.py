@@ -55,9 +55,6 @@ PARTITIONS = {"fact_verifications": ("signing_date",), "dim_integrity": ("signin
 
 STAR_TABLES = ("dim_signer", "dim_issuer", "dim_date", "dim_corporate", "dim_integrity", "fact_verifications")
 
-# Accredited certificate providers seeded into a new warehouse, all active.
-WHITELIST_SEED = ("BSRE", "BSSN", "PERURI", "PRIVY", "VIDA", "TILAKA", "DIGISIGN", "EZSIGN")
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -95,7 +92,8 @@ class Warehouse:
             rows = self.spark.createDataFrame([], SCHEMAS[name])
         parts = PARTITIONS.get(name)
         if parts:
-            rows = rows.repartition(*parts)
+            # Few files a day, while a day with very many rows is still split over tasks.
+            rows = rows.hint("rebalance", *parts)
         schema = SCHEMAS[name]
         writer = rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).write
         if parts:
@@ -113,20 +111,19 @@ class Warehouse:
 
 
 def open_warehouse(spark: SparkSession, root: str, seed_from: str | None = None) -> Warehouse:
-    """Create missing tables, seed the whitelist once, register SQL views.
+    """Create missing tables and register SQL views.
 
     With ``seed_from`` (a folder of ``<name>.parquet`` tables), missing
-    tables are first filled from the tables found there.
+    tables are first filled from the tables found there; the list of
+    accredited providers comes from there too.
     """
     wh = Warehouse(spark, root)
-    for name, schema in SCHEMAS.items():
+    for name in SCHEMAS:
         if wh.exists(name):
             continue
         source = f"{seed_from.rstrip('/')}/{name}.parquet" if seed_from else None
         if source and path_exists(spark, source):
             wh.create(name, spark.read.parquet(source))
-        elif name == "provider_whitelist":
-            wh.create(name, spark.createDataFrame([(n, 1) for n in WHITELIST_SEED], schema))
         else:
             wh.create(name)
     wh.register_views()

@@ -35,19 +35,14 @@ COOLDOWN_SECONDS = 3
 RUN_SLICE_SECONDS = 3600  # time slice used to find where runs of events begin
 
 OUTPUT_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("ts", T.TimestampType())])
+# Times travel through Python as UTC microseconds, so no step depends on the session time zone.
+SCAN_SCHEMA = "path string, us long"
 STATE_SCHEMA = T.StructType([
     T.StructField("last_accepted_us", T.LongType()),
     T.StructField("pending_us", T.ArrayType(T.LongType())),
 ])
 
 
-def _micros(ts: pd.Series) -> list[int]:
-    """Timestamps as integer microseconds.  Spark hands them over as naive
-    values in the session time zone and reads naive values back the same way,
-    so the round trip is exact."""
-    return ts.to_numpy(dtype="datetime64[us]").astype("int64").tolist()
-
-
 def _cooldown_step(cooldown_us: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         path = key[0]
@@ -56,7 +51,7 @@ def _cooldown_step(cooldown_us: int):
             last, stored = state.get
             pending = list(stored or [])
         for pdf in batches:
-            pending.extend(_micros(pdf["ts"]))
+            pending.extend(pdf["us"].tolist())
         watermark_ms = state.getCurrentWatermarkMs()
         watermark_us = watermark_ms * 1000
         distinct = sorted(set(pending))
@@ -76,8 +71,7 @@ def _cooldown_step(cooldown_us: int):
         else:
             state.remove()
         if accepted:
-            yield pd.DataFrame({"path": [path] * len(accepted),
-                                "ts": np.array(accepted, dtype="datetime64[us]")})
+            yield pd.DataFrame({"path": [path] * len(accepted), "us": accepted})
     return step
 
 
@@ -89,14 +83,14 @@ def _sorted_scan(cooldown_us: int):
         path, last = None, None
         for pdf in batches:
             kept_paths, kept = [], []
-            for p, t in zip(pdf["path"].tolist(), _micros(pdf["ts"])):
+            for p, t in zip(pdf["path"].tolist(), pdf["us"].tolist()):
                 if p != path:
                     path, last = p, None
                 if last is None or t - last >= cooldown_us:
                     kept_paths.append(p)
                     kept.append(t)
                     last = t
-            yield pd.DataFrame({"path": kept_paths, "ts": np.array(kept, dtype="datetime64[us]")})
+            yield pd.DataFrame({"path": kept_paths, "us": np.array(kept, dtype="int64")})
     return scan
 
 
@@ -129,7 +123,7 @@ def _run_slices(rows: DataFrame, cooldown_us: int, slice_us: int) -> DataFrame:
     carry = summary.select("path", "_slice", F.max("_last_start").over(earlier).alias("_carry"))
     run = F.coalesce(F.col("_run"), F.col("_carry"))
     return local.join(carry, ["path", "_slice"], "left").select(
-        "path", "ts", F.floor(run / F.lit(slice_us)).alias("_run_slice"))
+        "path", F.col("_t").alias("us"), F.floor(run / F.lit(slice_us)).alias("_run_slice"))
 
 
 def dedupe_arrivals(events: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS,
@@ -149,8 +143,10 @@ def dedupe_arrivals(events: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS,
     rows = events.select("path", "ts").filter(F.col("path").isNotNull() & F.col("ts").isNotNull())
     if not events.isStreaming:
         runs = _run_slices(rows, cooldown_us, RUN_SLICE_SECONDS * 1_000_000)
-        ordered = runs.repartition("path", "_run_slice").sortWithinPartitions("path", "ts").drop("_run_slice")
-        return ordered.mapInPandas(_sorted_scan(cooldown_us), OUTPUT_SCHEMA)
-    rows = rows.withWatermark("ts", allowed_lateness)
-    return rows.groupBy("path").applyInPandasWithState(
-        _cooldown_step(cooldown_us), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        ordered = runs.repartition("path", "_run_slice").sortWithinPartitions("path", "us").drop("_run_slice")
+        accepted = ordered.mapInPandas(_sorted_scan(cooldown_us), SCAN_SCHEMA)
+    else:
+        late = rows.withWatermark("ts", allowed_lateness).withColumn("us", F.unix_micros("ts"))
+        accepted = late.groupBy("path").applyInPandasWithState(
+            _cooldown_step(cooldown_us), SCAN_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    return accepted.select("path", F.timestamp_micros("us").alias("ts"))

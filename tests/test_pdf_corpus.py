@@ -95,3 +95,11 @@ def test_pdf_corpus_end_to_end(spark):
     flags = {(r.path.rsplit("/", 1)[1], r.sig_index): r.hash_status
              for r in pdf_corpus.flag_annotated_documents(sigs).collect()}
     assert flags == {("a.pdf", 0): "Valid", ("a.pdf", 2): "Valid", ("b.PDF", 0): "Invalid", ("b.PDF", 1): "Invalid"}
+
+
+def test_signature_contents_end_where_their_header_says(spark):
+    long = _der(0x30, bytes(range(1, 200)) + b"\x00\x00")
+    cases = [(_der(0x30, b"\x05\x00"), 6), (long, 40), (b"\x04\x01\x07", 3), (b"", 8)]
+    rows = spark.createDataFrame([(i, blob.hex() + "00" * padding) for i, (blob, padding) in enumerate(cases)], "i int, contents string")
+    found = rows.select("i", F.unhex(pdf_corpus._without_padding(F.col("contents"))).alias("blob")).orderBy("i").collect()
+    assert [bytes(row.blob) for row in found] == [blob for blob, _ in cases]

@@ -9,7 +9,7 @@ import pandas as pd
 
 from sigaudit.operators import crawl
 from sigaudit.plans import streaming_jobs
-from sigaudit.plans.streaming_jobs import REPLAY_LATENESS, run_available_now
+from sigaudit.plans.streaming_jobs import run_available_now
 from sigaudit.sources.tables import read_table, stream_table
 from sigaudit.streaming import arrivals, harvest
 
@@ -78,7 +78,7 @@ def test_dedupe_arrivals_hand_case_and_restart(spark, scratch):
     sink, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     for _ in range(2):
         stream = stream_table(spark, folder, "file_arrivals")
-        accepted = arrivals.dedupe_arrivals(stream, allowed_lateness=REPLAY_LATENESS)
+        accepted = arrivals.dedupe_arrivals(stream, allowed_lateness="0 seconds")
         run_available_now(accepted.writeStream.format("parquet").outputMode("append"), sink, ckpt)
     rows = spark.read.schema(arrivals.OUTPUT_SCHEMA).parquet(sink)
     assert _as_set(rows) == {("/staging/a.json", base), ("/staging/a.json", base + dt.timedelta(seconds=3)),
@@ -88,6 +88,38 @@ def test_dedupe_arrivals_hand_case_and_restart(spark, scratch):
     assert _as_set(arrivals.dedupe_arrivals(table)) == _as_set(rows)
 
 
+def test_dedupe_arrivals_job_keeps_events_that_come_in_a_later_run(spark, scratch):
+    table, root = os.path.join(scratch, "file_arrivals.parquet"), os.path.join(scratch, "arrivals")
+    base = dt.datetime(2024, 3, 10, 2, 30)
+    # Made-up events: the second run brings one older than all of the first.
+    runs = [[("/staging/a.json", base + dt.timedelta(seconds=s)) for s in times] for times in ((10, 12, 13), (0, 11))]
+    os.makedirs(table)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for i, events in enumerate(runs):
+            pd.DataFrame(events, columns=["path", "ts"]).to_parquet(os.path.join(table, f"part-{i}.parquet"), coerce_timestamps="us")
+            for session_zone in ("Asia/Jakarta", "America/New_York"):
+                spark.conf.set("spark.sql.session.timeZone", session_zone)
+                got = _as_set(streaming_jobs.dedupe_arrivals_report(spark, scratch, root))
+                assert got == brute_force_cooldown(pd.DataFrame(sum(runs[:i + 1], []), columns=["path", "ts"]))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_dedupe_arrivals_stream_does_not_depend_on_the_session_zone(spark, sf001, scratch):
+    zone, found = spark.conf.get("spark.sql.session.timeZone"), []
+    try:
+        for session_zone in ("UTC", "Asia/Jakarta"):
+            spark.conf.set("spark.sql.session.timeZone", session_zone)
+            sink = os.path.join(scratch, session_zone.replace("/", "-"))
+            accepted = arrivals.dedupe_arrivals(stream_table(spark, sf001, "file_arrivals"), allowed_lateness="0 seconds")
+            run_available_now(accepted.writeStream.format("parquet").outputMode("append"), sink, sink + "-checkpoint")
+            found.append(_as_set(spark.read.schema(arrivals.OUTPUT_SCHEMA).parquet(sink)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found[0] and found[0] == found[1]
+
+
 def test_stream_harvest_trend_equals_batch_and_survives_restart(spark, sf001, scratch):
     updates, ckpt = os.path.join(scratch, "updates"), os.path.join(scratch, "ckpt")
     for _ in range(2):
