@@ -28,7 +28,8 @@ from pyspark.sql import types as T
 from sigaudit.llm.hashed_tokens import text_column, text_slices
 
 SPACE = "▁"
-SLICE_BYTES = 1 << 21
+#: Text bytes that are encoded at once, which bounds the working arrays of a task.
+SLICE_BYTES = 1 << 19
 #: Pieces that are decoded at once; longer documents are decoded alone.
 SLICE_PIECES = 1 << 19
 #: Beginnings of cuttings that a task remembers before it starts afresh.
