@@ -4,14 +4,16 @@ A byte goes when it lies in a string of 50 bytes that also starts in a document
 smaller id.  Comparing all such strings would shuffle many times the corpus, so they
 are narrowed down first:
 
-1. Every string is named by its anchor, the smallest hash of the 16-byte pieces inside
-   it.  Neighbouring strings mostly share their anchor, and equal strings always do.
-2. Only anchors that two documents share are looked at again.  Their strings are
-   compared by hash, and each one's first document is found.
-3. Each document takes out what its later strings cover.
-
-All groupings are on hashes and are merged inside each task first, so a passage that
-many documents share is spread like any other.
+1. Every string is named by its anchor, the smallest hash of the 24-byte pieces inside
+   it.  Equal strings have equal anchors, and neighbouring strings mostly share theirs:
+   a document falls into stretches of strings with one anchor.
+2. Only stretches whose anchor two documents share are looked at again.  Of equal
+   stretches, all but the first document's go whole.
+3. Where the stretches of one anchor differ, as they do at the ends of a passage, one
+   copy of each is compared string by string.
+
+All groupings are merged inside each task first, so a passage that many documents share
+is spread like any other.
 """
 
 from __future__ import annotations
@@ -24,12 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigaudit.llm.hashed_tokens import SLICE_BYTES, powers, mixed, text_bytes, text_column, text_slices
+from sigaudit.llm.hashed_tokens import SLICE_BYTES, mixed, powers, text_bytes, text_column, text_slices
 from sigaudit.llm.storage import stored
 
 #: Length in bytes of the strings that are compared, and of the pieces that anchor them.
 LENGTH = 50
-PIECE = 16
+PIECE = 24
+#: Text bytes that are worked on at once, which bounds the arrays of a task.
+WORKING_BYTES = 1 << 20
 
 
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -51,53 +55,75 @@ def smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - span)], values[width - span:]) if width > span else values
 
 
-def string_starts(texts: pa.StringArray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every string inside a text: its hash, its anchor, its text's number and its place there."""
+def stretches(texts: pa.StringArray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring strings of a text with one anchor: the anchor, the text's number, their first place and their number."""
     data, offsets = text_bytes(texts)
-    hashes = string_hashes(data, length)
-    if not len(hashes):
-        return hashes, hashes, np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    count = len(data) - length + 1
+    if count <= 0:
+        return np.zeros(0, dtype=np.uint64), *(np.zeros(0, dtype=np.int64),) * 3
     anchors = smallest_in_window(string_hashes(data, PIECE), length - PIECE + 1)
-    owner = np.repeat(np.arange(len(texts)), np.diff(offsets))[:len(hashes)]
-    place = np.arange(len(hashes)) - offsets[owner]
-    inside = np.arange(len(hashes)) + length <= offsets[owner + 1]
-    return hashes[inside], anchors[inside], owner[inside], place[inside]
+    owner = np.repeat(np.arange(len(texts)), np.diff(offsets))[:count]
+    inside = np.arange(count) + length <= offsets[owner + 1]
+    new = np.ones(count, dtype=bool)
+    new[1:] = (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1]) | (inside[1:] != inside[:-1])
+    begins = np.flatnonzero(new)
+    sizes = np.diff(begins, append=count)[inside[begins]]
+    begins = begins[inside[begins]]
+    return anchors[begins], owner[begins], begins - offsets[owner[begins]], sizes
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The anchors of every document, each about once."""
     for batch in batches:
         texts = text_column(batch)
-        for start, end in text_slices(texts):
-            _, anchors, owner, _ = string_starts(texts[start:end], length)
-            new = np.ones(len(anchors), dtype=bool)
-            new[1:] = (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1])
-            rows = pa.array(start + owner[new])
-            yield pa.RecordBatch.from_arrays([pa.array(anchors[new].view(np.int64)), batch.column("doc_id").take(rows),
-                                              batch.column("text_key").take(rows)], ["anchor", "doc_id", "text_key"])
+        for start, end in text_slices(texts, WORKING_BYTES):
+            anchors, owner, _, _ = stretches(texts[start:end], length)
+            yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), batch.column("doc_id").take(pa.array(start + owner))],
+                                             ["anchor", "doc_id"])
 
 
-def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The strings of every document whose anchor is among its ``anchors``."""
+def _shared_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The stretches of every document whose anchor is among its ``anchors``, with their bytes."""
     for batch in batches:
         texts, shared = text_column(batch), batch.column("anchors")
-        for start, end in text_slices(texts):
-            hashes, anchors, owner, place = string_starts(texts[start:end], length)
-            # An anchor that another document of the slice shares adds a few strings too many, never one too few.
+        for start, end in text_slices(texts, WORKING_BYTES):
+            anchors, owner, place, sizes = stretches(texts[start:end], length)
+            # An anchor that another document of the slice shares adds a few stretches too many, never one too few.
             wanted = np.isin(anchors, np.unique(shared[start:end].flatten().to_numpy(zero_copy_only=False).view(np.uint64)))
-            rows = pa.array(start + owner[wanted])
+            anchors, owner, place, sizes = anchors[wanted], owner[wanted], place[wanted], sizes[wanted]
+            data, offsets = text_bytes(texts[start:end])
+            begins = (offsets[owner] + place).tolist()
+            whole = data.tobytes()
+            parts = [whole[begin:begin + size] for begin, size in zip(begins, (sizes + length - 1).tolist())]
+            rows = pa.array(start + owner)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchors.view(np.int64)), pa.array(parts, pa.binary()), batch.column("doc_id").take(rows),
+                 batch.column("text_key").take(rows), pa.array(place), pa.array(sizes)],
+                ["anchor", "part", "doc_id", "text_key", "place", "strings"])
+
+
+def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The hash of every string of every ``part``, and its place there."""
+    for batch in batches:
+        parts = batch.column("part").cast(pa.binary())
+        for start, end in text_slices(parts, WORKING_BYTES):
+            data, offsets = text_bytes(parts[start:end])
+            hashes = string_hashes(data, length)
+            owner = np.repeat(np.arange(end - start), np.diff(offsets))[:len(hashes)]
+            inside = np.arange(len(hashes)) + length <= offsets[owner + 1]
+            place, rows = (np.arange(len(hashes)) - offsets[owner])[inside], pa.array(start + owner[inside])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[wanted].view(np.int64)), batch.column("doc_id").take(rows), batch.column("text_key").take(rows),
-                 pa.array(place[wanted].astype(np.int32))], ["string", "doc_id", "text_key", "place"])
+                [pa.array(hashes[inside].view(np.int64)), batch.column("part_key").take(rows), batch.column("first").take(rows),
+                 pa.array(place)], ["string", "part_key", "first", "offset"])
 
 
-def without_spans(data: bytes, places: np.ndarray, length: int) -> tuple[bytes, int]:
-    """``data`` without the strings that start at ``places``, and the number of runs taken out."""
+def without_spans(data: bytes, places: np.ndarray, strings: np.ndarray, length: int) -> tuple[bytes, int]:
+    """``data`` without the neighbouring ``strings`` from each of ``places``, and the number of runs taken out."""
     if not len(places):
         return data, 0
     edges = np.zeros(len(data) + 1, dtype=np.int32)
     np.add.at(edges, places, 1)
-    np.add.at(edges, places + length, -1)
+    np.add.at(edges, places + strings + length - 1, -1)
     gone = np.cumsum(edges[:-1]) > 0
     return np.frombuffer(data, dtype=np.uint8)[~gone].tobytes(), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
 
@@ -105,9 +131,9 @@ def without_spans(data: bytes, places: np.ndarray, length: int) -> tuple[bytes,
 def _remove(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for text, places in zip(text_column(batch), batch.column("places")):
+        for text, places, strings in zip(text_column(batch), batch.column("places"), batch.column("strings")):
             data = text.as_buffer().to_pybytes()
-            kept, runs = without_spans(data, np.array(places.as_py() or [], dtype=np.int64), length)
+            kept, runs = without_spans(data, *(np.array(column.values or [], dtype=np.int64) for column in (places, strings)), length)
             rows.append((len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
         columns = list(zip(*rows)) or [[]] * 5
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
@@ -123,17 +149,40 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     cut in two is left out).  Null texts count as empty; shorter texts than ``length`` stay
     whole.  A repetition inside one document stays, and so do rows that repeat a ``doc_id``.
     """
+    # Null texts have the hash seed as their key, so they join like any other.
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    anchors = texts.mapInArrow(lambda batches: _anchors(batches, length), "anchor long, doc_id long, text_key long")
+    spans = repeated_spans(texts, length).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("place", "strings")).alias("spans"))
+    return (texts.join(spans.hint("merge"), ["doc_id", "text_key"], "left")
+            .select("doc_id", "text", F.col("spans.place").alias("places"), F.col("spans.strings").alias("strings"))
+            .mapInArrow(lambda batches: _remove(batches, length),
+                        "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"))
+
+
+def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+    """Neighbouring strings that an earlier document has: their text, first ``place`` and number (``strings``)."""
+    anchors = texts.select("doc_id", "text").mapInArrow(lambda batches: _anchors(batches, length), "anchor long, doc_id long")
     shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .filter("first < last").select("anchor"))
-    wanted = anchors.join(shared, "anchor").groupBy("doc_id", "text_key").agg(F.collect_set("anchor").alias("anchors"))
-    strings = stored(texts.join(wanted.hint("merge"), ["doc_id", "text_key"]).mapInArrow(
-        lambda batches: _strings(batches, length), "string long, doc_id long, text_key long, place int"), "passage-strings")
-    first = strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    places = (strings.join(first.select("string", "first"), "string").filter("doc_id > first")
-              .groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("places")))
-    # Null texts have the hash seed as their key, so they join like any other.
-    return texts.join(places.hint("merge"), ["doc_id", "text_key"], "left").select("doc_id", "text", "places").mapInArrow(
-        lambda batches: _remove(batches, length),
-        "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    wanted = stored(anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "shared-anchors")
+    found = stored(texts.join(wanted, "doc_id").mapInArrow(
+        lambda batches: _shared_stretches(batches, length),
+        "anchor long, part binary, doc_id long, text_key long, place long, strings long")
+        .withColumn("part_key", F.xxhash64("part")), "shared-stretches")
+
+    parts = stored(found.groupBy("anchor", "part_key", "part").agg(F.min("doc_id").alias("first")), "different-stretches")
+    rivals = (parts.groupBy("anchor").agg(F.min("first").alias("anchor_first"), F.min("part_key").alias("a"), F.max("part_key").alias("b"))
+              .filter("a < b").select("anchor", "anchor_first"))
+    compared = stored(parts.join(rivals, "anchor"), "rival-stretches")
+    kinds = "string long, part_key long, first long, offset long"
+    earliest = (compared.mapInArrow(lambda batches: _strings(batches, length), kinds)
+                .groupBy("string").agg(F.min("first").alias("string_first"), F.max("first").alias("last")).filter("string_first < last"))
+    # Nothing is earlier than the first document with an anchor.
+    later = compared.filter("first > anchor_first").mapInArrow(lambda batches: _strings(batches, length), kinds)
+    offsets = (later.join(earliest, "string").filter("first > string_first")
+               .groupBy("part_key").agg(F.collect_set("offset").alias("offsets")))
+    known = parts.select("part_key", "first").join(offsets, "part_key", "left")
+
+    placed = found.drop("part", "anchor").join(known, "part_key").filter("doc_id > first OR offsets IS NOT NULL")
+    whole = F.array(F.struct("place", "strings"))
+    single = F.transform("offsets", lambda offset: F.struct((F.col("place") + offset).alias("place"), F.lit(1).cast("long").alias("strings")))
+    return placed.select("doc_id", "text_key", F.inline(F.when(F.col("doc_id") > F.col("first"), whole).otherwise(single)))

@@ -11,9 +11,20 @@ from pyspark.sql import DataFrame
 
 from sigaudit.session import scratch_path
 
+#: Spark removes a query's shuffle files as soon as it ends, instead of when the driver next collects garbage.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once under the shared folder and return the stored table."""
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` once under the shared folder and return the stored table.
+
+    Its shuffle files go when it is written: nothing reads them again.
+    """
+    spark = df.sparkSession
+    path, before = scratch_path(spark, purpose), spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
