@@ -151,7 +151,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     """
     # Null texts have the hash seed as their key, so they join like any other.
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    spans = repeated_spans(texts, length).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("place", "strings")).alias("spans"))
+    spans = stored(repeated_spans(texts, length).groupBy("doc_id", "text_key")
+                   .agg(F.collect_set(F.struct("place", "strings")).alias("spans")), "repeated-spans")
     return (texts.join(spans.hint("merge"), ["doc_id", "text_key"], "left")
             .select("doc_id", "text", F.col("spans.place").alias("places"), F.col("spans.strings").alias("strings"))
             .mapInArrow(lambda batches: _remove(batches, length),
@@ -178,8 +179,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                 .groupBy("string").agg(F.min("first").alias("string_first"), F.max("first").alias("last")).filter("string_first < last"))
     # Nothing is earlier than the first document with an anchor.
     later = compared.filter("first > anchor_first").mapInArrow(lambda batches: _strings(batches, length), kinds)
-    offsets = (later.join(earliest, "string").filter("first > string_first")
-               .groupBy("part_key").agg(F.collect_set("offset").alias("offsets")))
+    offsets = stored(later.join(earliest, "string").filter("first > string_first")
+                     .groupBy("part_key").agg(F.collect_set("offset").alias("offsets")), "repeated-offsets")
     known = parts.select("part_key", "first").join(offsets, "part_key", "left")
 
     placed = found.drop("part", "anchor").join(known, "part_key").filter("doc_id > first OR offsets IS NOT NULL")
