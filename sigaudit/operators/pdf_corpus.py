@@ -33,7 +33,6 @@ from sigaudit.functions.identity import file_document_id, file_fingerprint
 from sigaudit.functions.timecols import epoch_seconds_to_wall, ntz_epoch_micros
 from sigaudit.operators import enrich
 from sigaudit.sources.staging import admitted_files
-from sigaudit.sources.tables import spread
 
 _OBJECT = r"(?s)\d+\s+\d+\s+obj\b(.*?)\bendobj"
 _SIG_DICT = r"/Type\s*/Sig\b|/ByteRange"
@@ -70,7 +69,7 @@ def harvest_pdf_signatures(files: DataFrame) -> DataFrame:
     ``object_streams`` (annotations may be hidden), ``modification_time``.
     Unsigned PDFs give no rows; encrypted PDFs are left to :func:`pdf_rejects`.
     """
-    pdfs = spread(admitted_files(files, "pdf")).select(
+    pdfs = admitted_files(files, "pdf").select(
         "path", "modification_time", F.decode(F.col("content"), "ISO-8859-1").alias("_text"))
     pdfs = pdfs.filter(~F.col("_text").contains("/Encrypt"))
     objects = F.regexp_extract_all(F.col("_text"), F.lit(_OBJECT), 1)

@@ -1,7 +1,7 @@
 """Verifier responses: one envelope per admitted staged file.
 
 A readable file answers ``200``/``Success`` with its entries (canonical field
-names, in entry order) as a JSON array; an unreadable file, an envelope whose
+names, in entry order) as a JSON array; an unreadable file, an encrypted PDF, an envelope whose
 entry codes are not integers, or an unsupported extension answers
 ``500``/``Failed`` with the reason and no entries.  An unsigned PDF is a
 success with no entries.  The clock is a parameter so reruns repeat.
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from sigaudit.operators import loaders
+from sigaudit.operators import loaders, pdf_corpus
 from sigaudit.sources import staging
 
 ENTRY_FIELDS = ("code", "signer", "subject_dn", "issuer_dn", "issuer_full_dn", "serial_number", "sig_algo",
@@ -26,11 +26,11 @@ def verification_report(files: DataFrame, now_ms: int) -> DataFrame:
     entries = staging.parse_envelopes(files)
     per_file = entries.groupBy("path").agg(
         F.array_sort(F.collect_list(F.struct("pos", *ENTRY_FIELDS))).alias("_entries"))
-    failures = loaders.file_rejects(files).groupBy("path").agg(F.min("reason").alias("_reason"))
+    failures = loaders.file_rejects(files).unionByName(pdf_corpus.pdf_rejects(files)).groupBy("path").agg(F.min("reason").alias("_reason"))
     joined = admitted.join(per_file, "path", "left").join(failures, "path", "left")
     ext = F.substring_index(F.col("file_name"), ".", -1)
     reason = (F.when(F.col("kind") == "reject", F.concat(F.lit("unsupported file extension ."), ext))
-              .when(F.col("kind") == "json", F.col("_reason")))
+              .otherwise(F.col("_reason")))
     ok = reason.isNull()
     entry_type = per_file.schema["_entries"].dataType.elementType
     no_entries = F.array().cast(ArrayType(StructType([f for f in entry_type.fields if f.name != "pos"])))

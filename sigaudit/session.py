@@ -2,8 +2,8 @@
 
 Jobs never pick a machine-local folder on a cluster: anything they write for
 lineage cuts, stream checkpoints or scratch tables goes under the folder the
-cluster names in ``spark.checkpoint.dir``.  Only when that setting is absent
-(a laptop or a test) do we create a private folder and register it.
+cluster names in ``spark.checkpoint.dir``.  Only a local session (a laptop or a
+test) may leave it unset; it then gets a private folder.
 """
 
 from __future__ import annotations
@@ -50,8 +50,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and scratch tables.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    When neither is set, creates a private folder once and registers it, so
-    later calls in the same session reuse it.
+    When neither is set, a local session gets a private folder, registered so
+    that later calls reuse it; on a cluster, whose machines could not share
+    such a folder, this is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -60,6 +61,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="sigaudit-ckpt-")
     sc.setCheckpointDir(local)
     return local

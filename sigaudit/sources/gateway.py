@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigaudit.functions import variant as V
-from sigaudit.sources.tables import keep_after_spread, spread
 from sigaudit.functions.timecols import instant_epoch_ms
 
 
 def _parsed(requests: DataFrame) -> DataFrame:
-    parsed = spread(requests).select("request_id", "received_at", "body",
-                                     V.parse_json_text(F.col("body")).alias("req"))
+    parsed = requests.select("request_id", "received_at", "body",
+                             V.parse_json_text(F.col("body")).alias("req"))
     return parsed.withColumn("req", V.only_objects(F.col("req")))
 
 
@@ -27,7 +26,7 @@ def parse_gateway_requests(requests: DataFrame) -> DataFrame:
     r = F.col("req")
     sigs = V.field(r, "verification_result", "array<variant>")
     parsed = _parsed(requests).withColumn("sigs", sigs)
-    accepted = keep_after_spread(parsed, F.col("req").isNotNull() & F.coalesce(F.size("sigs") > 0, F.lit(False)))
+    accepted = parsed.filter(F.col("req").isNotNull() & F.coalesce(F.size("sigs") > 0, F.lit(False)))
     return accepted.select(
         "request_id", "received_at", "req", "sigs",
         V.field(r, "fileName", "string").alias("file_name"),
@@ -47,7 +46,7 @@ def gateway_rejects(requests: DataFrame) -> DataFrame:
               .when(sigs.isNull(), F.lit("verification_result missing or not an array"))
               .otherwise(F.lit("verification_result is empty")))
     parsed = _parsed(requests)
-    return keep_after_spread(parsed, r.isNull() | F.coalesce(F.size(sigs) <= 0, F.lit(True))).select(
+    return parsed.filter(r.isNull() | F.coalesce(F.size(sigs) <= 0, F.lit(True))).select(
         "request_id", reason.alias("reason"))
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigaudit.functions import variant as V
-from sigaudit.sources.tables import spread
 
 # Failure-row constants written for an envelope without usable signatures.
 FAILURE_ISSUER = "-"
@@ -102,7 +101,7 @@ def _utf8_text(content: Column) -> Column:
 
 def _envelopes(files: DataFrame) -> DataFrame:
     """Admitted JSON files with their parsed envelope (NULL when unreadable)."""
-    parsed = spread(admitted_files(files, "json")).select(
+    parsed = admitted_files(files, "json").select(
         "path", "modification_time", F.sha2(F.col("content"), 256).alias("content_hash"),
         V.parse_json_text(_utf8_text(F.col("content"))).alias("env"))
     return parsed.withColumn("env", V.only_objects(F.col("env")))
@@ -135,8 +134,7 @@ def _envelope_items(files: DataFrame) -> DataFrame:
     ``pos``.  Each item carries its own ``failed`` flag.  Readable and
     unreadable files, and failure and entry rows, are told apart by columns
     the explode produces, never by a filter on the parsed value: such a
-    filter would be pushed below the repartition of :func:`spread` and
-    inlined, parsing every file several times in the scan task.
+    filter would be inlined, parsing every file several times.
     """
     env = _envelopes(files)
     e = F.col("env")
@@ -193,10 +191,10 @@ def envelope_records(files: DataFrame) -> DataFrame:
     """Every item of the ``data`` array of each admitted JSON envelope, as
     its own JSON text with the keys in written order (``path``, ``pos``,
     ``record``).  Envelopes without a ``data`` array give no rows; they are
-    dropped after the explode so the parse stays after the spread."""
+    dropped after the explode, so each file is parsed once."""
     text = V.strip_bom(_utf8_text(F.col("content")))
     data = F.from_json(text, "struct<data: array<string>>").getField("data")
-    items = spread(admitted_files(files, "json")).select("path", F.posexplode_outer(data).alias("pos", "record"))
+    items = admitted_files(files, "json").select("path", F.posexplode_outer(data).alias("pos", "record"))
     return items.filter(F.col("pos").isNotNull())
 
 

@@ -13,7 +13,7 @@ STAMP = dt.datetime(2024, 3, 1, 8, 0, 0)
 
 # Made-up staged files for the test: a good envelope (one key with a stray
 # space), an envelope without usable data, broken JSON, an unsigned PDF, an
-# unsupported extension, a temporary file and a file in a sub-folder.
+# encrypted one, an unsupported extension, a temporary file and a file in a sub-folder.
 GOOD = {"code": 200, "success": True, "timestamp": 1709280000000,
         "data": [{"code": 200, "Signer": "Ana", "Issuer": "CN=A CA"},
                  {"code": 1002, "Signer ": "Budi", "Serial Number": "01AB"}]}
@@ -23,6 +23,7 @@ FILES = [
     ("/staging/failed.JSON", json.dumps(FAILED).encode()),
     ("/staging/broken.json", b'{"code": 200, "data": ['),
     ("/staging/unsigned.pdf", b"%PDF-1.4\n1 0 obj << /Type /Catalog >> endobj\n%%EOF\n"),
+    ("/staging/locked.pdf", b"%PDF-1.4\n1 0 obj << /Type /Catalog >> endobj\ntrailer << /Encrypt 9 0 R >>\n%%EOF\n"),
     ("/staging/notes.txt", b"hello"),
     ("/staging/scratch.tmp", b"{}"),
     ("/staging/archive/old.json", json.dumps(GOOD).encode()),
@@ -37,7 +38,7 @@ def _listing(spark):
 def test_one_response_per_admitted_file(spark):
     got = {r["path"]: r for r in verifier.verification_report(_listing(spark), NOW_MS).collect()}
     assert set(got) == {"/staging/good.json", "/staging/failed.JSON", "/staging/broken.json",
-                        "/staging/unsigned.pdf", "/staging/notes.txt"}
+                        "/staging/unsigned.pdf", "/staging/locked.pdf", "/staging/notes.txt"}
     assert all(r["timestamp"] == NOW_MS for r in got.values())
 
     good = got["/staging/good.json"]
@@ -60,6 +61,9 @@ def test_one_response_per_admitted_file(spark):
     pdf = got["/staging/unsigned.pdf"]
     assert (pdf["code"], pdf["success"], pdf["n_entries"], pdf["data"]) == (200, True, 0, "[]")
 
+    locked = got["/staging/locked.pdf"]
+    assert (locked["code"], locked["success"], locked["reason"], locked["n_entries"]) == (500, False, "encrypted PDF", 0)
+
     txt = got["/staging/notes.txt"]
     assert (txt["code"], txt["success"], txt["reason"], txt["n_entries"]) == \
         (500, False, "unsupported file extension .txt", 0)
