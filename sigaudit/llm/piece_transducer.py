@@ -33,7 +33,7 @@ SLICE_BYTES = 1 << 19
 #: Pieces that are decoded at once; longer documents are decoded alone.
 SLICE_PIECES = 1 << 19
 #: Beginnings of cuttings that a task remembers before it starts afresh.
-REMEMBERED = 250_000
+REMEMBERED = 1_000_000
 
 
 class PieceTransducer:
