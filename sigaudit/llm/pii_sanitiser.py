@@ -3,13 +3,16 @@
 Four kinds of identifiers are found by their form.  A term near an identifier can
 disclose it as well: if "Maple Street 5" stands next to one e-mail address again and
 again and nowhere else, it names the same person.  How much a term tells is measured
-over the corpus.  With ``p`` the share of documents that something occurs in,
+over the corpus.  With ``p`` the share of different texts that something occurs in,
 
-    disclosure = log(p(term near identifier) / (p(term) p(identifier))) / -log p(identifier)
+    disclosure = log(p(identifier | term) / p(identifier)) / -log p(identifier)
 
 is the part of the identifier's information that the term carries: 1 when the term
-occurs with this identifier only, 0 when the two are independent.  Terms at or over
-the threshold are removed with the identifiers; a number among them is generalised.
+occurs with this identifier only, 0 when the two are independent.  Most identifiers
+stand in a single text, so ``p(identifier | term)`` is smoothed instead of waiting for
+more texts: it is mixed with ``PRIOR`` texts that hold the identifier as often as any.
+Terms at or over the threshold are removed with the identifiers; a number among them is
+generalised.
 """
 
 from __future__ import annotations
@@ -30,8 +33,9 @@ KINDS = ("email", "ip", "card", "phone")
 WINDOW = 6
 #: Part of an identifier's information that a term may carry.
 THRESHOLD = 0.9
-#: Different texts in which a term must stand near an identifier before it is judged.
-SUPPORT = 3
+#: Average texts mixed into a term's own.  With 0.6, a term found in one text only
+#: discloses that text's identifiers once the corpus has about 110 texts.
+PRIOR = 0.6
 
 EMAIL_NAME, EMAIL_HOST = re.compile(r"[A-Za-z0-9._%+-]*\Z"), re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 # A run of digits is entered at its start only: later starts in it fail like the first.
@@ -99,7 +103,7 @@ def nearby_terms(text: str, start: int, end: int, window: int) -> Iterator[tuple
 
 def _scan(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-    near = pa.struct([("identifier", pa.string()), ("term", pa.int64()), ("new", pa.bool_()), ("start", pa.int64()), ("end", pa.int64())])
+    near = pa.struct([("identifier", pa.string()), ("term", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
     for batch in batches:
         spans, terms, words = [], [], []
         for text in text_column(batch).to_pylist():
@@ -117,17 +121,14 @@ def _scan(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
             terms.append(around)
         keys = iter(token_hashes(pa.array(words, pa.string()), MARKS_APART)[0].view(np.int64).tolist())
         for around in terms:
-            seen = set()
             for term in around:
-                pair = term["identifier"], next(keys)
-                term |= {"term": pair[1], "new": pair not in seen}
-                seen.add(pair)
+                term["term"] = next(keys)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(spans, pa.list_(span)),
                                           pa.array(terms, pa.list_(near))], ["doc_id", "text_key", "spans", "near"])
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents of each batch a term occurs."""
+    """In how many texts of each batch a term occurs."""
     for batch in batches:
         texts, found = text_column(batch), []
         for start, end in text_slices(texts):
@@ -139,32 +140,29 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             new[1:] = (terms[1:] != terms[:-1]) | (owner[1:] != owner[:-1])
             found.append(terms[new])
         terms, counts = np.unique(np.concatenate(found) if found else np.zeros(0, dtype=np.uint64), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts)], ["term", "documents"])
+        yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts)], ["term", "texts"])
 
 
-def find_personal_data(docs: DataFrame, window: int = WINDOW, threshold: float = THRESHOLD, support: int = SUPPORT) -> DataFrame:
+def find_personal_data(docs: DataFrame, window: int = WINDOW, threshold: float = THRESHOLD, prior: float = PRIOR) -> DataFrame:
     """One row per document: ``doc_id``, ``spans`` (its identifiers) and ``terms`` (disclosing terms near them).
 
     Both are arrays of (kind, start, end) in characters, end exclusive; terms have the kind
-    ``term``.  Null texts count as empty.  Copies of a text are one text for the support that
-    a term needs, so a copied page does not tie its words to its identifiers.  A row repeated with
+    ``term``.  Null texts count as empty.  Copies of a text count as one text,
+    so a copied page does not tie its words to its identifiers.  A row repeated with
     the same ``doc_id`` and text gets the same answer each time.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     found = stored(keyed.mapInArrow(
         lambda batches: _scan(batches, window),
         "doc_id long, text_key long, spans array<struct<kind:string,start:long,end:long>>, "
-        "near array<struct<identifier:string,term:long,new:boolean,start:long,end:long>>"), "personal-data")
+        "near array<struct<identifier:string,term:long,start:long,end:long>>"), "personal-data")
     near = found.filter(F.size("near") > 0).select("doc_id", "text_key", F.explode("near").alias("n")).select("doc_id", "text_key", "n.*")
-    pairs = (near.groupBy("identifier", "term", "text_key").agg(F.count_if("new").alias("together"))
-             .groupBy("identifier", "term").agg(F.sum("together").alias("together"), F.count(F.lit(1)).alias("texts"))
-             .filter(F.col("texts") >= support))
-    identifiers = (near.groupBy("identifier", "doc_id", "text_key").count()
-                   .groupBy("identifier").agg(F.count(F.lit(1)).alias("identifier_documents")))
-    usage = docs.select("text").mapInArrow(_count_terms, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("term_documents"))
-    total = float(found.count())
-    tells = (F.log(F.col("together") * F.lit(total) / (F.col("term_documents") * F.col("identifier_documents")))
-             / F.log(F.lit(total + 1) / F.col("identifier_documents")))
+    pairs = near.select("identifier", "term", "text_key").distinct().groupBy("identifier", "term").agg(F.count(F.lit(1)).alias("together"))
+    identifiers = near.select("identifier", "text_key").distinct().groupBy("identifier").agg(F.count(F.lit(1)).alias("identifier_texts"))
+    usage = (keyed.select("text_key", "text").dropDuplicates(["text_key"]).select("text").mapInArrow(_count_terms, "term long, texts long")
+             .groupBy("term").agg(F.sum("texts").alias("term_texts")))
+    share = F.col("identifier_texts") / F.lit(found.select("text_key").distinct().count() + 1.0)
+    tells = F.log((F.col("together") + prior * share) / (F.col("term_texts") + prior) / share) / -F.log(share)
     telling = pairs.join(identifiers, "identifier").join(usage, "term").filter(tells >= threshold).select("identifier", "term")
     term = F.struct(F.lit("term").alias("kind"), F.col("start"), F.col("end"))
     terms = (near.join(telling, ["identifier", "term"]).groupBy("doc_id", "text_key")

@@ -53,5 +53,14 @@ def test_terms_that_disclose_an_identifier(make_docs):
     assert clean.endswith("[removed] [number] [removed] the [removed] 2")
 
 
+def test_terms_that_disclose_an_identifier_of_a_single_text(make_docs):
+    random.seed(11)
+    common = [f"w{i}" for i in range(40)]
+    rows = [(i, " ".join(random.choices(common, k=30))) for i in range(300)]
+    rows += [(300, "w1 w2 Quillfeather ann@example.org w3 w4"), (301, "w1 w5 Marrowby bob@example.org w3"), (302, "w2 Marrowby w5")]
+    found = {row["doc_id"]: row["terms"] for row in pii.find_personal_data(make_docs(rows)).collect() if row["terms"]}
+    assert {i: [rows[i][1][s["start"]:s["end"]] for s in terms] for i, terms in found.items()} == {300: ["Quillfeather"]}
+
+
 def test_empty_table(make_docs):
     assert pii.find_personal_data(make_docs([])).collect() == []
