@@ -4,15 +4,15 @@ This is metadata triage, never cryptographic verification: a signature is
 judged by its first certificate's expiry and by whether its issuer names an
 accredited provider.
 
-* :func:`harvest_pdf_signatures` reads PDF bytes as Latin-1 text (one
-  character per byte, lossless) and finds signature dictionaries (``/Type
-  /Sig`` or a ``/ByteRange``) and their ``/Contents`` hex strings with
-  JVM-side regular expressions.  Signatures found through form fields and
-  through the object scan are the same dictionaries, so one blob counts once
-  (deduplicated by content hash).  Annotation subtypes are collected too;
-  widgets, links and popups are not real annotations.  Encrypted files are
-  rejects, and files with compressed object streams are marked because
-  annotations there cannot be seen.
+* :func:`harvest_pdf_signatures` walks the tokens of each PDF on the executors and
+  finds signature dictionaries (``/Type /Sig`` or a ``/ByteRange``) and their
+  ``/Contents``, written in hex or as a literal string.  Page streams and the text
+  inside strings are stepped over, so keywords in them count for nothing.
+  Signatures found through form fields and through the object scan are the same
+  dictionaries, so one blob counts once (deduplicated by content hash).
+  Annotation subtypes are collected too; widgets, links and popups are not real
+  annotations.  Encrypted files are rejects, and files with compressed object
+  streams are marked because annotations there cannot be seen.
 * :func:`certificate_inventory` decodes the first certificate of each CMS
   blob with a small DER reader running on executors (Arrow-batched pandas
   UDF), then derives the signer, expiry and fingerprint with native columns.
@@ -23,6 +23,7 @@ accredited provider.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -34,16 +35,96 @@ from sigaudit.functions.timecols import epoch_seconds_to_wall, ntz_epoch_micros
 from sigaudit.operators import enrich
 from sigaudit.sources.staging import admitted_files
 
-_OBJECT = r"(?s)\d+\s+\d+\s+obj\b(.*?)\bendobj"
-_SIG_DICT = r"/Type\s*/Sig\b|/ByteRange"
-_CONTENTS = r"/Contents\s*<([0-9A-Fa-f\s]*)>"
-_ANNOT = r"/Type\s*/Annot\b"
-_SUBTYPE = r"/Subtype\s*/([A-Za-z0-9]+)"
+_TOKEN = re.compile(rb"%[^\r\n]*|<<|>>|<[0-9A-Fa-f\s\x00]*>|\(|/?[^\x00\s()<>\[\]{}/%]+|[\[\]]")
+_STRING_PART = re.compile(rb"[()]|\\(?:[0-7]{1,3}|\r\n|.)|\r\n?", re.DOTALL)
+_ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
 # Annotation subtypes that do not change what a page shows (form widgets,
 # links and pop-up notes); any other annotation marks the document.
 INERT_ANNOTATIONS = ("Widget", "Link", "Popup")
 
 
+def _literal_string(data: bytes, start: int) -> tuple[bytes, int]:
+    """The string whose opening parenthesis ends at ``start``, and where it ends."""
+    parts, done, depth = [], start, 1
+    for match in _STRING_PART.finditer(data, start):
+        part = match[0]
+        if part in b"()":
+            depth += 1 if part == b"(" else -1
+            if not depth:
+                return b"".join([*parts, data[done:match.start()]]), match.end()
+            continue
+        if part[:1] == b"\r":
+            plain = b"\n"
+        elif part[1:].isdigit() and part[1:2] < b"8":
+            plain = bytes([int(part[1:], 8) & 0xFF])
+        else:
+            plain = _ESCAPES.get(part[1:], part[1:])
+        parts += [data[done:match.start()], plain]
+        done = match.end()
+    return b"", len(data)
+
+
+def _hex_string(token: bytes) -> bytes:
+    digits = re.sub(rb"[^0-9A-Fa-f]", b"", token).decode()
+    return bytes.fromhex(digits + "0" * (len(digits) % 2))
+
+
+PDF_SCHEMA = T.StructType([
+    T.StructField("encrypted", T.BooleanType()), T.StructField("object_streams", T.BooleanType()),
+    T.StructField("annotations", T.ArrayType(T.StringType())),
+    T.StructField("signatures", T.ArrayType(T.StructType([
+        T.StructField("sig_index", T.IntegerType()), T.StructField("contents", T.BinaryType())]))),
+])
+
+
+def read_pdf(content: bytes) -> tuple[bool, bool, list[str], list[tuple[int, bytes]]]:
+    """Whether a PDF is encrypted and has object streams, its annotation subtypes and
+    its signature contents (none if it is encrypted)."""
+    data, at, previous = bytes(content), 0, b""
+    encrypted, object_streams, subtypes, signatures = False, False, {}, []
+    open_dicts: list[dict] = [{}]
+    while match := _TOKEN.search(data, at):
+        token, at = match[0], match.end()
+        if token[:1] == b"%":
+            continue
+        found = open_dicts[-1]
+        if token == b"stream":
+            end = data.find(b"endstream", at)
+            at = len(data) if end < 0 else end
+        elif token == b"endobj":
+            open_dicts = [{}]
+        elif token == b"<<":
+            open_dicts.append({})
+        elif token == b">>":
+            if len(open_dicts) > 1:
+                open_dicts.pop()
+            kind = found.get(b"/Type")
+            if b"/Contents" in found and (kind == b"/Sig" or b"/ByteRange" in found):
+                signatures.append((len(signatures), found[b"/Contents"]))
+            # Annotations may leave out their type, but never their rectangle.
+            if b"/Subtype" in found and (kind == b"/Annot" or kind is None and b"/Rect" in found):
+                subtypes[found[b"/Subtype"][1:].decode("latin-1")] = None
+            object_streams |= kind == b"/ObjStm"
+        elif token == b"(" or token[:1] == b"<":
+            if token == b"(":
+                text, at = _literal_string(data, at)
+            else:
+                text = _hex_string(token)
+            if previous == b"/Contents":
+                found[previous] = text
+        elif previous in (b"/Type", b"/Subtype"):
+            found[previous] = token
+        elif token in (b"/ByteRange", b"/Rect"):
+            found[token] = b""
+        elif token == b"/Encrypt":
+            encrypted = True
+        previous = token
+    return encrypted, object_streams, list(subtypes), [] if encrypted else signatures
+
+
+parse_pdf = F.udf(read_pdf, PDF_SCHEMA, useArrow=False)
+
+
 def _without_padding(contents: Column) -> Column:
     """Signature contents (hex) without the zeros that fill the reserved space.
 
@@ -69,30 +150,22 @@ def harvest_pdf_signatures(files: DataFrame) -> DataFrame:
     ``object_streams`` (annotations may be hidden), ``modification_time``.
     Unsigned PDFs give no rows; encrypted PDFs are left to :func:`pdf_rejects`.
     """
-    pdfs = admitted_files(files, "pdf").select(
-        "path", "modification_time", F.decode(F.col("content"), "ISO-8859-1").alias("_text"))
-    pdfs = pdfs.filter(~F.col("_text").contains("/Encrypt"))
-    objects = F.regexp_extract_all(F.col("_text"), F.lit(_OBJECT), 1)
-    with_objects = pdfs.select("path", "modification_time", objects.alias("_objs"),
-                               F.col("_text").contains("/ObjStm").alias("object_streams"))
-    sig_hex = F.transform(F.filter(F.col("_objs"), lambda o: o.rlike(_SIG_DICT) & o.rlike(_CONTENTS)),
-                          lambda o: F.regexp_replace(F.regexp_extract(o, _CONTENTS, 1), r"\s", ""))
-    subtypes = F.transform(F.filter(F.col("_objs"), lambda o: o.rlike(_ANNOT)),
-                           lambda o: F.regexp_extract(o, _SUBTYPE, 1))
-    real = F.array_distinct(F.filter(subtypes, lambda s: ~s.isin(*INERT_ANNOTATIONS)))
-    rows = with_objects.select("path", "modification_time", "object_streams", real.alias("annotations"),
-                               F.posexplode(sig_hex).alias("sig_index", "_hex"))
-    rows = rows.withColumn("blob", F.unhex(_without_padding(F.col("_hex")))).filter(F.length("blob") > 0)
+    pdfs = admitted_files(files, "pdf").select("path", "modification_time", parse_pdf("content").alias("_pdf"))
+    real = F.filter("_pdf.annotations", lambda s: ~s.isin(*INERT_ANNOTATIONS))
+    rows = pdfs.select("path", "modification_time", F.col("_pdf.object_streams"), real.alias("annotations"),
+                       F.explode("_pdf.signatures").alias("_sig"))
+    rows = rows.withColumn("blob", F.unhex(_without_padding(F.hex("_sig.contents")))).filter(F.length("blob") > 0)
     rows = rows.withColumn("blob_sha256", F.sha2(F.col("blob"), 256))
-    first = rows.groupBy("path", "blob_sha256").agg(F.min("sig_index").alias("sig_index"))
-    return rows.join(first, ["path", "blob_sha256", "sig_index"], "inner").select(
-        "path", "sig_index", "blob", "blob_sha256", "annotations", "object_streams", "modification_time")
+    columns = F.struct("_sig.sig_index", "blob", "annotations", "object_streams", "modification_time")
+    first = rows.groupBy("path", "blob_sha256").agg(F.min_by(columns, "_sig.sig_index").alias("first"))
+    return first.select("path", "first.sig_index", "first.blob", "blob_sha256", "first.annotations",
+                        "first.object_streams", "first.modification_time")
 
 
 def pdf_rejects(files: DataFrame) -> DataFrame:
     """Admitted PDFs that cannot be read (encrypted)."""
-    pdfs = admitted_files(files, "pdf").select("path", F.decode(F.col("content"), "ISO-8859-1").alias("_t"))
-    return pdfs.filter(F.col("_t").contains("/Encrypt")).select("path", F.lit("encrypted PDF").alias("reason"))
+    pdfs = admitted_files(files, "pdf").select("path", parse_pdf("content").alias("_pdf"))
+    return pdfs.filter("_pdf.encrypted").select("path", F.lit("encrypted PDF").alias("reason"))
 
 
 # ---- certificate fields ---------------------------------------------------------------------------

@@ -97,6 +97,17 @@ def test_pdf_corpus_end_to_end(spark):
     assert flags == {("a.pdf", 0): "Valid", ("a.pdf", 2): "Valid", ("b.PDF", 0): "Invalid", ("b.PDF", 1): "Invalid"}
 
 
+def test_signatures_written_as_literal_strings():
+    """The files are made up for the test."""
+    blob = _der(0x30, b"(a)) \\ \r\n\x00\xff(")
+    escaped = blob.replace(b"\\", b"\\\\").replace(b"(", b"\\(").replace(b")", b"\\051").replace(b"\r", b"\\r").replace(b"\xff", b"\\\n\\377")
+    page = b"4 0 obj\n<< /Length 60 >>\nstream\n(/Encrypt << /Type /Sig /Contents <3000> >>) Tj\nendstream\nendobj\n"
+    note = b"5 0 obj\n<< /Subtype /Text /Rect [0 0 1 1] /Contents (/Encrypt (<< /Type /Sig)) >>\nendobj\n"
+    signature = b"6 0 obj\n<< /ByteRange[0 1 2 3]/Contents(" + escaped + b"(in (side)))/M (D:2024) >>\nendobj\n"
+    assert pdf_corpus.read_pdf(page + note + signature) == (False, False, ["Text"], [(0, blob + b"(in (side))")])
+    assert pdf_corpus.read_pdf(signature + b"trailer << /Encrypt 9 0 R >>") == (True, False, [], [])
+
+
 def test_signature_contents_end_where_their_header_says(spark):
     long = _der(0x30, bytes(range(1, 200)) + b"\x00\x00")
     cases = [(_der(0x30, b"\x05\x00"), 6), (long, 40), (b"\x04\x01\x07", 3), (b"", 8)]
