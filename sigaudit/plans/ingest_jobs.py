@@ -1,7 +1,8 @@
 """Runnable ingestion and enrichment jobs over the tables in ``data_dir``.
 
 ``staged_files`` is a listing of the staging folder (as Spark's ``binaryFile``
-source gives it) and ``gateway_requests`` holds request bodies; these jobs
+source gives it), ``staged_pdfs`` lists further PDF files of that folder and
+``gateway_requests`` holds request bodies; these jobs
 show, column by column, what the loaders derive from them.
 """
 
@@ -16,7 +17,7 @@ from sigaudit.operators import enrich, pdf_corpus, records, verifier
 from sigaudit.plans import defaults as D
 from sigaudit.session import scratch_path
 from sigaudit.sources import gateway, staging
-from sigaudit.sources.tables import read_table
+from sigaudit.sources.tables import read_table, read_tables
 
 
 def as_of_epoch_ms() -> int:
@@ -111,7 +112,9 @@ def verification_report_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _signatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pdf_corpus.harvest_pdf_signatures(read_table(spark, data_dir, "staged_files"))
+    """Signatures of the PDFs in both listings of the staging folder."""
+    files, pdfs = read_tables(spark, data_dir, "staged_files", "staged_pdfs")
+    return pdf_corpus.harvest_pdf_signatures(files.unionByName(pdfs))
 
 
 def harvest_pdf_signatures_report(spark: SparkSession, data_dir: str) -> DataFrame:

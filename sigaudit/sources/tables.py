@@ -18,6 +18,7 @@ from sigaudit.functions.timecols import utc_wall_to_instant
 # timestamp is WIB wall-clock time and stays TIMESTAMP_NTZ.
 INSTANT_COLUMNS = {
     "staged_files": ("modification_time",),
+    "staged_pdfs": ("modification_time",),
     "gateway_requests": ("received_at",),
     "file_arrivals": ("ts",),
     "stored_pages": ("captured_at",),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sigaudit.functions.timecols import ntz_literal
 from sigaudit.operators import pdf_corpus
+from sigaudit.plans import ingest_jobs
 
 
 def _der(tag: int, body: bytes) -> bytes:
@@ -114,3 +115,12 @@ def test_signature_contents_end_where_their_header_says(spark):
     rows = spark.createDataFrame([(i, blob.hex() + "00" * padding) for i, (blob, padding) in enumerate(cases)], "i int, contents string")
     found = rows.select("i", F.unhex(pdf_corpus._without_padding(F.col("contents"))).alias("blob")).orderBy("i").collect()
     assert [bytes(row.blob) for row in found] == [blob for blob, _ in cases]
+
+
+def test_jobs_read_the_signed_pdfs_of_the_staging_folder(spark, sf0001):
+    signatures = ingest_jobs.harvest_pdf_signatures_report(spark, sf0001).count()
+    assert signatures > 0
+    assert ingest_jobs.certificate_inventory_report(spark, sf0001).filter("decoded").count() > 0
+    assert ingest_jobs.classify_signature_trust_report(spark, sf0001).count() == signatures
+    flags = ingest_jobs.flag_annotated_documents_report(spark, sf0001)
+    assert {row.hash_status for row in flags.collect()} == {"Valid", "Invalid"}
