@@ -1,8 +1,8 @@
 """Personal data and the terms that give it away.
 
-Four kinds of identifiers are found by their form.  A term near an identifier can
-disclose it as well: if "Maple Street 5" stands next to one e-mail address again and
-again and nowhere else, it names the same person.  How much a term tells is measured
+Four kinds of identifiers are found by their form.  A term in the same text can
+disclose an identifier as well: if "Maple Street 5" comes with one e-mail address again
+and again and hardly ever without it, it names the same person.  How much a term tells is measured
 over the corpus.  With ``p`` the share of different texts that something occurs in,
 
     disclosure = log(p(identifier | term) / p(identifier)) / -log p(identifier)
@@ -11,8 +11,8 @@ is the part of the identifier's information that the term carries: 1 when the te
 occurs with this identifier only, 0 when the two are independent.  Most identifiers
 stand in a single text, so ``p(identifier | term)`` is smoothed instead of waiting for
 more texts: it is mixed with ``PRIOR`` texts that hold the identifier as often as any.
-Terms at or over the threshold are removed with the identifiers; a number among them is
-generalised.
+Terms at or over the threshold are removed from every text, also where the identifier
+is missing; a number among them is generalised.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,6 @@ from sigaudit.llm.hashed_tokens import MARKS_APART, text_column, text_slices, to
 from sigaudit.llm.storage import stored
 
 KINDS = ("email", "ip", "card", "phone")
-#: Terms on either side of an identifier that may disclose it.
-WINDOW = 6
 #: Part of an identifier's information that a term may carry.
 THRESHOLD = 0.9
 #: Average texts mixed into a term's own.  With 0.6, a term found in one text only
@@ -45,6 +44,9 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_NAME = re.compile(r"[^A-Za-z0-9._%+-]")
 # Whatever stands between blanks and ASCII marks, as in hashed_tokens.MARKS_APART.
 TERM = re.compile(r"[^\x09-\x0D\x20-/:-@\[-`{-~]+")
+#: Bits of the filter that finds texts with disclosing terms: 32 for each term, within these limits.
+FILTER_BITS = 1 << 16, 1 << 28
+SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 REMOVED, GENERALISED = "[removed]", "[number]"
 
 
@@ -87,44 +89,16 @@ def find_identifiers(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def nearby_terms(text: str, start: int, end: int, window: int) -> Iterator[tuple[int, int]]:
-    """The ``window`` words before and after a span."""
-    ahead = TERM.finditer(text, end)
-    for _, match in zip(range(window), ahead):
-        yield match.span()
-    found, reach = [], 32 * window
-    while True:
-        found = [m.span() for m in TERM.finditer(text, max(0, start - reach), start)]
-        if len(found) > window or reach >= start:
-            break
-        reach *= 4
-    yield from found[-window:]
-
-
-def _scan(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-    near = pa.struct([("identifier", pa.string()), ("term", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every text's identifiers and, if it has any, the hashes of its terms."""
     for batch in batches:
-        spans, terms, words = [], [], []
+        identifiers, terms = [], []
         for text in text_column(batch).to_pylist():
-            found = find_identifiers(text)
-            covered = sorted((a, b) for _, a, b in found)
-            starts = np.array([a for a, _ in covered])
-            around = []
-            for kind, a, b in found:
-                for c, d in nearby_terms(text, a, b, window):
-                    i = int(np.searchsorted(starts, d)) - 1
-                    if max((end for _, end in covered[max(0, i - 3):i + 1]), default=0) <= c:
-                        around.append({"identifier": f"{kind}:{text[a:b].lower()}", "start": c, "end": d})
-                        words.append(text[c:d])
-            spans.append([{"kind": kind, "start": a, "end": b} for kind, a, b in found])
-            terms.append(around)
-        keys = iter(token_hashes(pa.array(words, pa.string()), MARKS_APART)[0].view(np.int64).tolist())
-        for around in terms:
-            for term in around:
-                term["term"] = next(keys)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(spans, pa.list_(span)),
-                                          pa.array(terms, pa.list_(near))], ["doc_id", "text_key", "spans", "near"])
+            found = sorted({f"{kind}:{text[a:b].lower()}" for kind, a, b in find_identifiers(text)})
+            identifiers.append(found)
+            terms.append(np.unique(token_hashes(pa.array([text]), MARKS_APART)[0]).view(np.int64) if found else [])
+        yield pa.RecordBatch.from_arrays([batch.column("text_key"), pa.array(identifiers, pa.list_(pa.string())),
+                                          pa.array(terms, pa.list_(pa.int64()))], ["text_key", "identifiers", "terms"])
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,33 +117,88 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts)], ["term", "texts"])
 
 
-def find_personal_data(docs: DataFrame, window: int = WINDOW, threshold: float = THRESHOLD, prior: float = PRIOR) -> DataFrame:
-    """One row per document: ``doc_id``, ``spans`` (its identifiers) and ``terms`` (disclosing terms near them).
-
-    Both are arrays of (kind, start, end) in characters, end exclusive; terms have the kind
-    ``term``.  Null texts count as empty.  Copies of a text count as one text,
-    so a copied page does not tie its words to its identifiers.  A row repeated with
-    the same ``doc_id`` and text gets the same answer each time.
-    """
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    found = stored(keyed.mapInArrow(
-        lambda batches: _scan(batches, window),
-        "doc_id long, text_key long, spans array<struct<kind:string,start:long,end:long>>, "
-        "near array<struct<identifier:string,term:long,start:long,end:long>>"), "personal-data")
-    near = found.filter(F.size("near") > 0).select("doc_id", "text_key", F.explode("near").alias("n")).select("doc_id", "text_key", "n.*")
-    pairs = near.select("identifier", "term", "text_key").distinct().groupBy("identifier", "term").agg(F.count(F.lit(1)).alias("together"))
-    identifiers = near.select("identifier", "text_key").distinct().groupBy("identifier").agg(F.count(F.lit(1)).alias("identifier_texts"))
+def _disclosing_terms(keyed: DataFrame, threshold: float, prior: float) -> DataFrame:
+    """Hashes of the terms that disclose an identifier."""
+    found = stored(keyed.select("text_key", "text").mapInArrow(_scan, "text_key long, identifiers array<string>, terms array<long>"), "personal-data")
+    holders = found.filter(F.size("identifiers") > 0).dropDuplicates(["text_key"])
+    # Identifiers that stand in the same texts are disclosed by the same terms, so they are judged as one.
+    places = holders.select("text_key", F.explode("identifiers").alias("identifier"))
+    groups = places.groupBy("identifier").agg(F.count(F.lit(1)).alias("identifier_texts"), F.bit_xor(F.xxhash64("text_key")).alias("group"))
+    members = places.join(groups, "identifier").select("text_key", "group", "identifier_texts").distinct()
+    pairs = (holders.select("text_key", "terms").join(members, "text_key").select("group", "identifier_texts", F.explode("terms").alias("term"))
+             .groupBy("group", "identifier_texts", "term").agg(F.count(F.lit(1)).alias("together"))
+             .groupBy("identifier_texts", "term").agg(F.max("together").alias("together")))
     usage = (keyed.select("text_key", "text").dropDuplicates(["text_key"]).select("text").mapInArrow(_count_terms, "term long, texts long")
              .groupBy("term").agg(F.sum("texts").alias("term_texts")))
     share = F.col("identifier_texts") / F.lit(found.select("text_key").distinct().count() + 1.0)
     tells = F.log((F.col("together") + prior * share) / (F.col("term_texts") + prior) / share) / -F.log(share)
-    telling = pairs.join(identifiers, "identifier").join(usage, "term").filter(tells >= threshold).select("identifier", "term")
-    term = F.struct(F.lit("term").alias("kind"), F.col("start"), F.col("end"))
-    terms = (near.join(telling, ["identifier", "term"]).groupBy("doc_id", "text_key")
-             .agg(F.array_sort(F.collect_set(term)).alias("terms")).withColumnRenamed("doc_id", "term_doc_id")
-             .withColumnRenamed("text_key", "term_text_key"))
-    return (found.join(terms, (F.col("doc_id") == F.col("term_doc_id")) & F.col("text_key").eqNullSafe(F.col("term_text_key")), "left")
-            .select("doc_id", "spans", F.coalesce("terms", F.expr("cast(array() AS array<struct<kind:string,start:long,end:long>>)")).alias("terms")))
+    return stored(pairs.join(usage, "term").filter(tells >= threshold).select("term").distinct(), "disclosing-terms")
+
+
+def _term_filter(terms: DataFrame) -> np.ndarray:
+    """A bit for the last digits of every term's hash."""
+    least, most = FILTER_BITS
+    bits = min(most, max(least, 1 << (32 * terms.count()).bit_length()))
+    place = F.col("term").bitwiseAND(F.lit(bits - 1))
+    words = (terms.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(term & 63 AS int))").alias("bit"))
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+    table = np.zeros(bits // 64, dtype=np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table.view(np.uint64)
+
+
+def _likely_terms(batches: Iterator[pa.RecordBatch], table: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The terms of every text that pass the filter: all disclosing ones and a few others."""
+    bits = table.value
+    for batch in batches:
+        texts, keys = text_column(batch), batch.column("text_key").to_numpy()
+        for start, end in text_slices(texts):
+            terms, bounds = token_hashes(texts[start:end], MARKS_APART)
+            place = terms & np.uint64(64 * len(bits) - 1)
+            likely = (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+            owner = np.repeat(keys[start:end], np.diff(bounds))
+            yield pa.RecordBatch.from_arrays([pa.array(owner[likely]), pa.array(terms[likely].view(np.int64))], ["text_key", "term"])
+
+
+def term_spans(text: str, identifiers: list[tuple[str, int, int]], terms: list[int]) -> list[tuple[str, int, int]]:
+    """All places of the terms (given by their hashes) outside the identifiers."""
+    words = [match.span() for match in TERM.finditer(text)]
+    hashes = token_hashes(pa.array([text[a:b] for a, b in words], pa.string()), MARKS_APART)[0].view(np.int64)
+    covered = sorted((a, b) for _, a, b in identifiers)
+    starts = np.array([a for a, _ in covered], dtype=np.int64)
+    reach = np.maximum.accumulate(np.array([0, *(b for _, b in covered)]))
+    chosen = [words[i] for i in np.flatnonzero(np.isin(hashes, terms))]
+    return [("term", a, b) for a, b in chosen if reach[np.searchsorted(starts, b)] <= a]
+
+
+def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        spans, terms, clean = [], [], []
+        for text, disclosing in zip(text_column(batch).to_pylist(), batch.column("disclosing").to_pylist()):
+            spans.append(find_identifiers(text))
+            terms.append(term_spans(text, spans[-1], disclosing) if disclosing else [])
+            clean.append(sanitise(text, spans[-1] + terms[-1]))
+        rows = [pa.array([[dict(zip(("kind", "start", "end"), span)) for span in row] for row in column], SPANS) for column in (spans, terms)]
+        missing = batch.column("text").is_null().to_numpy(zero_copy_only=False)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *rows, pa.array(clean, pa.string(), mask=missing)],
+                                         ["doc_id", "spans", "terms", "clean_text"])
+
+
+def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD, prior: float = PRIOR) -> DataFrame:
+    """One row per document: ``doc_id``, ``spans`` (its identifiers), ``terms`` (disclosing terms) and ``clean_text``.
+
+    Spans and terms are arrays of (kind, start, end) in characters, end exclusive; terms have the
+    kind ``term``.  ``clean_text`` is the text without both.  Null texts count as empty and stay null.
+    Copies of a text count as one text, so a copied page does not tie its words to its identifiers.
+    """
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    telling = _disclosing_terms(keyed, threshold, prior)
+    table = docs.sparkSession.sparkContext.broadcast(_term_filter(telling))
+    likely = keyed.select("text_key", "text").mapInArrow(lambda batches: _likely_terms(batches, table), "text_key long, term long").distinct()
+    disclosing = stored(likely.join(telling, "term").groupBy("text_key").agg(F.collect_list("term").alias("disclosing")), "texts-with-terms")
+    span = "array<struct<kind:string,start:long,end:long>>"
+    return (keyed.join(disclosing, "text_key", "left").select("doc_id", "text", "disclosing")
+            .mapInArrow(_clean, f"doc_id long, spans {span}, terms {span}, clean_text string"))
 
 
 def written_spans(spans: Column) -> Column:

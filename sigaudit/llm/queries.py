@@ -86,12 +86,12 @@ def encoded_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's identifiers by kind, and all spans with the terms that disclose them."""
+    """Every document's identifiers by kind, all spans with the terms that disclose them, and the text without them."""
     found = pii_sanitiser.find_personal_data(read_table(spark, data_dir, "documents"))
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [(F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in pii_sanitiser.KINDS]
     return found.select("doc_id", *counts, F.sha2(pii_sanitiser.written_spans(F.col("spans")), 256).alias("base_sha256"),
-                        pii_sanitiser.written_spans(F.concat("spans", "terms")).alias("spans"))
+                        pii_sanitiser.written_spans(F.concat("spans", "terms")).alias("spans"), "clean_text")
 
 
 def repeated_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:

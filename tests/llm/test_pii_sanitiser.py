@@ -62,5 +62,16 @@ def test_terms_that_disclose_an_identifier_of_a_single_text(make_docs):
     assert {i: [rows[i][1][s["start"]:s["end"]] for s in terms] for i, terms in found.items()} == {300: ["Quillfeather"]}
 
 
+def test_disclosing_terms_go_from_every_text(make_docs):
+    random.seed(12)
+    common = [f"w{i}" for i in range(40)]
+    rows = [(i, " ".join(random.choices(common, k=30))) for i in range(300)]
+    rows += [(300 + i, f"Quillfeather {' '.join(common[i:i + 20])} ann@example.org w3") for i in range(4)]
+    rows += [(304, "w1, Quillfeather; w2"), (305, None)]
+    found = {row["doc_id"]: row["clean_text"] for row in pii.find_personal_data(make_docs(rows)).collect()}
+    expected = {i: text and text.replace("Quillfeather", "[removed]").replace("ann@example.org", "[removed]") for i, text in rows}
+    assert found == expected
+
+
 def test_empty_table(make_docs):
     assert pii.find_personal_data(make_docs([])).collect() == []
