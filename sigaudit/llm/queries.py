@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigaudit.llm import (balanced_sharding, exact_dedup, importance_resampling, jaccard_join, language_id,
-                          pii_sanitiser, piece_transducer, repeated_passages, source_mixing, vector_search)
+                          phrase_mining, pii_sanitiser, piece_transducer, repeated_passages, sequence_packing, source_mixing,
+                          vector_search)
 from sigaudit.sources.tables import read_table
 
 #: The vocabulary file, in the folder that TOKENIZER_DIR names, whose pieces language models share.
 PIECE_MODEL = "piece_bpe_32k.model"
+#: The tokenizer file there whose tokens fill training sequences.
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def piece_model_file() -> str:
@@ -97,3 +100,15 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes without the passages that earlier documents have."""
     return repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents")).drop("kept_text")
+
+
+def packed_sequences_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces with their place in a training sequence and a checksum of their tokens."""
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    pieces = sequence_packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def phrase_collocations_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words come together most above chance."""
+    return phrase_mining.mine_collocations(read_table(spark, data_dir, "documents"))

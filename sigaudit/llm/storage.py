@@ -15,16 +15,26 @@ from sigaudit.session import scratch_path
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, *partition_columns: str) -> DataFrame:
     """Write ``df`` once under the shared folder and return the stored table.
 
-    Its shuffle files go when it is written: nothing reads them again.
+    Its shuffle files go when it is written: nothing reads them again.  The table itself
+    stays until :func:`discard` is called with it.
     """
     spark = df.sparkSession
     path, before = scratch_path(spark, purpose), spark.conf.get(CLEAN_UP)
     spark.conf.set(CLEAN_UP, "true")
     try:
-        df.write.parquet(path)
+        df.write.partitionBy(*partition_columns).parquet(path)
     finally:
         spark.conf.set(CLEAN_UP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.stored_path = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that :func:`stored` returned, once all that is made from it has been written."""
+    spark = table.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(table.stored_path)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
