@@ -1,17 +1,19 @@
 """Loading verifications into the star schema, from both inputs.
 
-* File path: staged verifier envelopes give one fact per signature.
+* File path: staged verifier envelopes and signed PDFs give one fact per signature.
 * Gateway path: request bodies give one fact per document (first signature
   plus a roll-up of all of them).
 
 Both build a *batch*: one row per fact with every dimension attribute on
 it.  :func:`load_batch` then appends, in order, new dimension rows (the first
-arrival of a key wins; stored rows never change), integrity rows and facts,
-each anti-joined on its key against what is stored.  Keys are SHA-1 of
-natural keys and verification IDs hash the source, its content and the
-entry position, so loading the same input again adds nothing and a retried
-load converges.  The batch is checkpointed before writing so that all
-tables are written from the same rows.
+arrival of a key wins; stored rows never change), integrity rows and facts.
+
+A ledger holds every file and request that was loaded, with a hash of its content.  What it
+lists is not even parsed again, so loading the same input twice adds nothing and never
+reads the stored facts.  Only a load that broke off, which the ledger shows as begun but not
+finished, is compared with the facts that it left.  Keys are SHA-1 of natural keys and
+verification IDs hash the source, its content and the entry position.  The batch is
+checkpointed before writing so that all tables are written from the same rows.
 
 Hot keys (one company or issuer holding a large share of rows) only ever
 appear on the probe side of joins against small dimension tables or inside
@@ -20,7 +22,9 @@ grouped aggregates with map-side combine, so no single task receives them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigaudit.functions import dn
@@ -28,7 +32,7 @@ from sigaudit.functions import variant as V
 from sigaudit.functions.identity import file_document_id, file_fingerprint, sha1_upper, stable_key
 from sigaudit.functions.timecols import epoch_ms_to_wib, instant_epoch_micros, wall_clock_digits, wall_clock_text
 from sigaudit.functions.validity import clean_validity_text, validity_columns
-from sigaudit.operators import enrich
+from sigaudit.operators import enrich, pdf_corpus
 from sigaudit.sources import gateway as gateway_src
 from sigaudit.sources import staging
 from sigaudit.sources.warehouse import SCHEMAS, Warehouse
@@ -69,22 +73,38 @@ def with_accreditation(batch: DataFrame, whitelist: DataFrame, dn_col: str = "is
 
 # ---- file path -------------------------------------------------------------------------------------
 
+UNREADABLE, BAD_CODE = "not a single valid JSON object", "status code missing or not an integer"
+
+
+def reject_reason() -> Column:
+    """Why the file of a parsed JSON row is not loaded: a file loads wholly or not at all."""
+    return F.when(F.col("pos").isNull(), F.lit(UNREADABLE)).when(F.col("code").isNull(), F.lit(BAD_CODE))
+
+
 def file_rejects(files: DataFrame) -> DataFrame:
-    """Files that load wholly or not at all: unreadable ones, and envelopes
-    with an entry whose code is missing or not an integer."""
-    unreadable = staging.envelope_rejects(files)
-    bad_code = (staging.parse_envelopes(files).filter(F.col("code").isNull())
-                .select("path").distinct()
-                .withColumn("reason", F.lit("status code missing or not an integer")))
-    return unreadable.unionByName(bad_code)
+    """Files that are not loaded (``path``, ``reason``): unreadable ones, encrypted PDFs, and
+    envelopes with an entry whose code is missing or not an integer."""
+    rejected = staging.parse_json_files(files).groupBy("path").agg(F.max(reject_reason()).alias("reason")).filter("reason IS NOT NULL")
+    return rejected.unionByName(pdf_corpus.pdf_rejects(files))
+
+
+def file_entries(files: DataFrame, whitelist: DataFrame, as_of_wib: Column) -> DataFrame:
+    """The signatures of every loadable staged file, JSON or PDF.  Each file is parsed once."""
+    one_file = Window.partitionBy("path")
+    parsed = staging.parse_json_files(files).withColumn("_reason", F.max(reject_reason()).over(one_file))
+    return parsed.filter(F.col("_reason").isNull()).drop("_reason").unionByName(pdf_corpus.pdf_entries(files, whitelist, as_of_wib))
+
+
+def file_source_id() -> Column:
+    return F.regexp_replace(F.col("path"), "^file:", "")
 
 
 def signature_batch(files: DataFrame, whitelist: DataFrame, as_of_wib: Column, as_of_ms: int,
                     tenant_name: str) -> DataFrame:
-    """One row per signature of every loadable staged envelope."""
-    entries = staging.parse_envelopes(files).join(file_rejects(files).select("path"), "path", "left_anti")
+    """One row per signature of every loadable staged file."""
+    entries = file_entries(files, whitelist, as_of_wib)
     e = enrich.with_entry_defaults(entries).withColumn("_end_text", clean_validity_text(F.col("validity")))
-    source_id = F.regexp_replace(F.col("path"), "^file:", "")
+    source_id = file_source_id()
     ms = F.coalesce(F.col("event_ms"), F.lit(as_of_ms).cast("bigint"))
     wib = epoch_ms_to_wib(ms)
     days, expired, _ = validity_columns(F.col("_end_text"), as_of_wib, cleaned=True)
@@ -140,6 +160,10 @@ def gateway_rejects(requests: DataFrame) -> DataFrame:
     return parsed.unionByName(no_status)
 
 
+def request_source_id() -> Column:
+    return F.concat(F.lit("request:"), F.col("request_id").cast("string"))
+
+
 def document_batch(requests: DataFrame, whitelist: DataFrame) -> DataFrame:
     """One row per accepted gateway request (a per-document fact)."""
     accepted = gateway_src.parse_gateway_requests(requests).filter(F.col("status").isNotNull())
@@ -153,7 +177,7 @@ def document_batch(requests: DataFrame, whitelist: DataFrame) -> DataFrame:
     issuer_dn = F.coalesce(V.field(sig, "Issuer"), F.lit(""))
     self_signed = F.coalesce(V.field(sig, "Certificate") == enrich.SELF_SIGNED_MARK, F.lit(False))
     organization = dn.gateway_rule(subject, "O", "Personal")
-    source_id = F.concat(F.lit("request:"), F.col("request_id").cast("string"))
+    source_id = request_source_id()
     batch = accepted.select(
         stable_key(source_id, F.col("body_hash"), F.lit(0)).alias("verification_id"),
         status["doc_id"].alias("doc_id"),
@@ -262,32 +286,61 @@ def fact_rows(batch: DataFrame, signers: DataFrame, issuers: DataFrame, companie
         "chain_status", "signing_time", "ingested_at", "signing_date", "grain", "arrival")
 
 
-def load_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
-    """Append a batch to the warehouse; returns the facts added by this call."""
-    batch = batch.checkpoint(eager=True)
-    fact = wh.read("fact_verifications")
-    fresh = batch.join(fact.select("verification_id"), "verification_id", "left_anti").checkpoint(eager=True)
+def load_batch(wh: Warehouse, batch: DataFrame, resumed: DataFrame | None = None) -> DataFrame:
+    """Append a batch to the warehouse; returns the facts added by this call.
+
+    ``resumed`` lists the sources (``source_id``) of which an earlier load may have left facts.
+    """
+    # A listing may name a file twice.
+    fresh = batch.dropDuplicates(["verification_id"])
+    evidence = None
+    if resumed is not None:
+        left = wh.added("fact_verifications").join(resumed, F.col("arrival.source_id") == F.col("source_id"), "left_semi")
+        fresh = fresh.join(left.select("verification_id"), "verification_id", "left_anti")
+        evidence = wh.added("dim_integrity").select("integrity_key")
+    fresh = fresh.checkpoint(eager=True)
     wh.append("dim_signer", new_signers(fresh, wh.read("dim_signer")))
     wh.append("dim_issuer", new_issuers(fresh, wh.read("dim_issuer")))
     wh.append("dim_corporate", new_companies(fresh, wh.read("dim_corporate")))
     wh.append("dim_date", new_dates(fresh, wh.read("dim_date")))
     facts = fact_rows(fresh, wh.read("dim_signer"), wh.read("dim_issuer"), wh.read("dim_corporate"))
     facts = facts.checkpoint(eager=True)
-    integrity = integrity_rows(fresh).join(wh.read("dim_integrity").select("integrity_key"), "integrity_key",
-                                           "left_anti")
-    wh.append("dim_integrity", integrity)
+    integrity = integrity_rows(fresh)
+    wh.append("dim_integrity", integrity if evidence is None else integrity.join(evidence, "integrity_key", "left_anti"))
     wh.append("fact_verifications", facts)
     return facts
 
 
+def load_new_sources(wh: Warehouse, sources: DataFrame, to_batch: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Load the sources that the ledger does not list as loaded; returns the facts added.
+
+    ``sources`` has ``source_id`` and ``content_hash`` besides what ``to_batch`` reads.  A changed
+    file is a new source.
+    """
+    keys = ["source_id", "content_hash"]
+    ledger = wh.read("loaded_sources").groupBy(*keys).agg(F.max("finished").alias("finished"))
+    new = sources.join(ledger.filter("finished"), keys, "left_anti")
+    listed = new.select(*keys).distinct().join(ledger, keys, "left").checkpoint(eager=True)
+    resumed = listed.filter(F.col("finished").isNotNull()).select("source_id")
+    begun = listed.select(*keys, F.lit(False).alias("finished"))
+    wh.append("loaded_sources", begun)
+    facts = load_batch(wh, to_batch(new), None if resumed.isEmpty() else resumed)
+    wh.append("loaded_sources", begun.withColumn("finished", F.lit(True)))
+    return facts
+
+
 def load_signature_facts(files: DataFrame, wh: Warehouse, as_of_wib: Column, as_of_ms: int,
                          tenant_name: str) -> DataFrame:
-    batch = signature_batch(files, wh.read("provider_whitelist"), as_of_wib, as_of_ms, tenant_name)
-    return load_batch(wh, batch)
+    """Load every new staged file, verifier envelope or signed PDF: one fact per signature."""
+    sources = files.select("*", file_source_id().alias("source_id"), F.sha2("content", 256).alias("content_hash"))
+    return load_new_sources(wh, sources, lambda new: signature_batch(
+        new.drop("source_id", "content_hash"), wh.read("provider_whitelist"), as_of_wib, as_of_ms, tenant_name))
 
 
 def load_document_facts(requests: DataFrame, wh: Warehouse) -> DataFrame:
-    return load_batch(wh, document_batch(requests, wh.read("provider_whitelist")))
+    """Load every new gateway request: one fact per document."""
+    sources = requests.select("*", request_source_id().alias("source_id"), F.sha2(F.col("body").cast("binary"), 256).alias("content_hash"))
+    return load_new_sources(wh, sources, lambda new: document_batch(new, wh.read("provider_whitelist")))
 
 
 # ---- dimension previews used by the reports ------------------------------------------------------

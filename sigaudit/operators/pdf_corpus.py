@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sigaudit.functions.identity import file_document_id, file_fingerprint
-from sigaudit.functions.timecols import epoch_seconds_to_wall, ntz_epoch_micros
+from sigaudit.functions.timecols import epoch_seconds_to_wall, instant_epoch_ms, ntz_epoch_micros, wall_clock_text
 from sigaudit.operators import enrich
-from sigaudit.sources.staging import admitted_files
+from sigaudit.sources.staging import ENTRY_ALIASES, admitted_files
 
 _TOKEN = re.compile(rb"%[^\r\n]*|<<|>>|<[0-9A-Fa-f\s\x00]*>|\(|/?[^\x00\s()<>\[\]{}/%]+|[\[\]]")
 _STRING_PART = re.compile(rb"[()]|\\(?:[0-7]{1,3}|\r\n|.)|\r\n?", re.DOTALL)
@@ -41,6 +41,7 @@ _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\
 # Annotation subtypes that do not change what a page shows (form widgets,
 # links and pop-up notes); any other annotation marks the document.
 INERT_ANNOTATIONS = ("Widget", "Link", "Popup")
+UNKNOWN_SIGNER = "Unknown Signer"
 
 
 def _literal_string(data: bytes, start: int) -> tuple[bytes, int]:
@@ -300,7 +301,7 @@ def certificate_inventory(signatures: DataFrame, as_of_wib: Column) -> DataFrame
     def wib(epoch: Column) -> Column:
         return epoch_seconds_to_wall(epoch + F.lit(7 * 3600))
 
-    signer = F.coalesce(c.subject_cn, c.subject_o, c.subject_email, F.lit("Unknown Signer"))
+    signer = F.coalesce(c.subject_cn, c.subject_o, c.subject_email, F.lit(UNKNOWN_SIGNER))
     not_after = wib(c.not_after_epoch)
     expired = ntz_epoch_micros(not_after) <= ntz_epoch_micros(as_of_wib)
     return decoded.select(
@@ -314,8 +315,12 @@ def certificate_inventory(signatures: DataFrame, as_of_wib: Column) -> DataFrame
         "annotations", "modification_time")
 
 
-def classify_signature_trust(inventory: DataFrame, whitelist: DataFrame) -> DataFrame:
-    """Code and statuses per PDF signature (first matching rule wins).
+TRUST_COLUMNS = ("code", "certificate_status", "certificate_valid", "chain_status", "sig_status", "ltv_status", "ts_status",
+                 "is_accredited")
+
+
+def with_trust(inventory: DataFrame, whitelist: DataFrame) -> DataFrame:
+    """The inventory with code and statuses per signature (first matching rule wins).
 
     Undecodable 1003; expired 1002 (chain verified only if accredited);
     issuer not accredited 1002; otherwise 200.
@@ -332,7 +337,7 @@ def classify_signature_trust(inventory: DataFrame, whitelist: DataFrame) -> Data
 
     chain_expired = F.when(accredited, F.lit("verified")).otherwise(F.lit("not verified"))
     return joined.select(
-        "path", "sig_index",
+        inventory["*"],
         pick(1003, 1002, 1002, 200).alias("code"),
         pick("Untrusted", "Expired", "Untrusted", "Certificate Not Expire").alias("certificate_status"),
         pick("Invalid", "Invalid", "Invalid", "Valid").alias("certificate_valid"),
@@ -344,17 +349,46 @@ def classify_signature_trust(inventory: DataFrame, whitelist: DataFrame) -> Data
     )
 
 
+def classify_signature_trust(inventory: DataFrame, whitelist: DataFrame) -> DataFrame:
+    """Code and statuses of every PDF signature, by the rules of :func:`with_trust`."""
+    return with_trust(inventory, whitelist).select("path", "sig_index", *TRUST_COLUMNS)
+
+
+def _hash_status() -> Column:
+    return F.when(F.size("annotations") > 0, F.lit("Invalid")).otherwise(F.lit("Valid"))
+
+
+def pdf_entries(files: DataFrame, whitelist: DataFrame, as_of_wib: Column) -> DataFrame:
+    """One row per signature of every admitted PDF, in the columns of parsed verifier envelopes.
+
+    The signing time is the file's modification time, as signatures carry none that can be trusted.
+    """
+    judged = with_trust(certificate_inventory(harvest_pdf_signatures(files), as_of_wib), whitelist)
+    unknown = F.lit("-")
+    issuer = F.coalesce("issuer_dn", unknown)
+    values = {
+        "signer": F.coalesce("signer", F.lit(UNKNOWN_SIGNER)), "subject_dn": F.coalesce("subject_dn", unknown),
+        "issuer_dn": issuer, "issuer_full_dn": issuer, "serial_number": F.coalesce("serial_number", unknown), "sig_algo": F.col("sig_algo"),
+        "validity": F.concat(F.lit("From "), wall_clock_text("valid_from"), F.lit(" To "), wall_clock_text("valid_until")),
+        "ltv": F.col("ltv_status"), "hash_text": _hash_status(), "signature": F.col("sig_status"), "ts_signature": F.col("ts_status"),
+        "chain": F.col("chain_status"), "cert_status": F.col("certificate_status"), "supplied_fingerprint": F.col("fingerprint"),
+    }
+    return judged.select(
+        "path", F.col("sig_index").cast("int").alias("pos"), F.lit(False).alias("failed"), F.col("code").cast("int").alias("code"),
+        instant_epoch_ms("modification_time").alias("event_ms"),
+        *[values.get(name, F.lit(None)).cast("string").alias(name) for name in ENTRY_ALIASES],
+        "modification_time", F.col("blob_sha256").alias("content_hash"))
+
+
 def flag_annotated_documents(signatures: DataFrame) -> DataFrame:
     """Hash status per signature: ``Invalid`` when its PDF has a real annotation.
 
     ``annotation_check`` is ``unknown`` for files whose compressed object
     streams may hide annotations.
     """
-    annotated = F.size("annotations") > 0
     return signatures.select(
-        "path", "sig_index",
-        F.when(annotated, F.lit("Invalid")).otherwise(F.lit("Valid")).alias("hash_status"),
-        F.when(annotated, F.lit("annotated")).when(F.col("object_streams"), F.lit("unknown"))
+        "path", "sig_index", _hash_status().alias("hash_status"),
+        F.when(F.size("annotations") > 0, F.lit("annotated")).when(F.col("object_streams"), F.lit("unknown"))
         .otherwise(F.lit("clean")).alias("annotation_check"))
 
 

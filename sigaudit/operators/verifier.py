@@ -3,13 +3,13 @@
 A readable file answers ``200``/``Success`` with its entries (canonical field
 names, in entry order) as a JSON array; an unreadable file, an encrypted PDF, an envelope whose
 entry codes are not integers, or an unsupported extension answers
-``500``/``Failed`` with the reason and no entries.  An unsigned PDF is a
-success with no entries.  The clock is a parameter so reruns repeat.
+``500``/``Failed`` with the reason and no entries.  A signed PDF answers with one entry per
+signature, an unsigned one with none.  The clock is a parameter so reruns repeat.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -21,22 +21,23 @@ ENTRY_FIELDS = ("code", "signer", "subject_dn", "issuer_dn", "issuer_full_dn", "
                 "error_message", "reason", "location", "local_timestamp", "supplied_fingerprint")
 
 
-def verification_report(files: DataFrame, now_ms: int) -> DataFrame:
-    admitted = staging.scan_staging(files).select("path", "file_name", "kind")
-    entries = staging.parse_envelopes(files)
-    per_file = entries.groupBy("path").agg(
-        F.array_sort(F.collect_list(F.struct("pos", *ENTRY_FIELDS))).alias("_entries"))
-    failures = loaders.file_rejects(files).unionByName(pdf_corpus.pdf_rejects(files)).groupBy("path").agg(F.min("reason").alias("_reason"))
-    joined = admitted.join(per_file, "path", "left").join(failures, "path", "left")
+def verification_report(files: DataFrame, whitelist: DataFrame, as_of_wib: Column, now_ms: int) -> DataFrame:
+    admitted = staging.scan_staging(files).select("path", "file_name", "kind").distinct()
+    entry = F.when(F.col("pos").isNotNull(), F.struct("pos", *ENTRY_FIELDS))
+    # JSON files are parsed once: their entries and the reason against them come from the same rows.
+    parsed = staging.parse_json_files(files).withColumn("_reason", loaders.reject_reason())
+    signed = pdf_corpus.pdf_entries(files, whitelist, as_of_wib).withColumn("_reason", F.lit(None).cast("string"))
+    locked = pdf_corpus.pdf_rejects(files).select("path", F.col("reason").alias("_reason"))
+    per_file = parsed.unionByName(signed).unionByName(locked, allowMissingColumns=True).groupBy("path").agg(
+        F.array_sort(F.collect_set(entry)).alias("_entries"), F.max("_reason").alias("_reason"))
+    joined = admitted.join(per_file, "path", "left")
     ext = F.substring_index(F.col("file_name"), ".", -1)
     reason = (F.when(F.col("kind") == "reject", F.concat(F.lit("unsupported file extension ."), ext))
               .otherwise(F.col("_reason")))
     ok = reason.isNull()
     entry_type = per_file.schema["_entries"].dataType.elementType
     no_entries = F.array().cast(ArrayType(StructType([f for f in entry_type.fields if f.name != "pos"])))
-    data = F.coalesce(
-        F.when(ok & (F.col("kind") == "json"), F.transform(F.col("_entries"), lambda e: e.dropFields("pos"))),
-        no_entries)
+    data = F.coalesce(F.when(ok, F.transform(F.col("_entries"), lambda e: e.dropFields("pos"))), no_entries)
     return joined.select(
         "path",
         F.when(ok, F.lit(200)).otherwise(F.lit(500)).alias("code"),

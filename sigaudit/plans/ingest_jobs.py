@@ -108,13 +108,18 @@ def document_ltv_rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verification_report_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verifier's response for every admitted staged file."""
-    return verifier.verification_report(read_table(spark, data_dir, "staged_files"), as_of_epoch_ms())
+    return verifier.verification_report(staged_listing(spark, data_dir), read_table(spark, data_dir, "provider_whitelist"),
+                                        ntz_literal(D.AS_OF_WIB), as_of_epoch_ms())
 
 
-def _signatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signatures of the PDFs in both listings of the staging folder."""
+def staged_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole staging folder, which two tables list."""
     files, pdfs = read_tables(spark, data_dir, "staged_files", "staged_pdfs")
-    return pdf_corpus.harvest_pdf_signatures(files.unionByName(pdfs))
+    return files.unionByName(pdfs)
+
+
+def _signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pdf_corpus.harvest_pdf_signatures(staged_listing(spark, data_dir))
 
 
 def harvest_pdf_signatures_report(spark: SparkSession, data_dir: str) -> DataFrame:

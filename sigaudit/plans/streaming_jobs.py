@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from sigaudit.functions.timecols import ntz_literal
 from sigaudit.plans import defaults as D
 from sigaudit.plans.ingest_jobs import as_of_epoch_ms
+from sigaudit.plans.warehouse_jobs import warehouse_on
 from sigaudit.session import scratch_path
 from sigaudit.sources.tables import stream_table
-from sigaudit.sources.warehouse import open_warehouse
 from sigaudit.streaming import arrivals, harvest, ingest
 
 
@@ -45,12 +45,15 @@ def stream_harvest_trend_report(spark: SparkSession, data_dir: str) -> DataFrame
     return harvest.current_trend(spark, f"{root}/updates")
 
 
-def stream_ingest_staging_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the staging listing into a warehouse seeded from ``data_dir``;
-    returns the facts the stream added."""
-    wh = open_warehouse(spark, scratch_path(spark, "warehouse"), seed_from=data_dir)
-    before = wh.read("fact_verifications").select("verification_id")
-    root = scratch_path(spark, "ingest")
-    ingest.run_staging_ingest(stream_table(spark, data_dir, "staged_files"), wh, f"{root}/checkpoint",
-                              f"{root}/rejects", ntz_literal(D.AS_OF_WIB), as_of_epoch_ms(), D.TENANT_NAME)
-    return wh.read("fact_verifications").join(before, "verification_id", "left_anti")
+def stream_ingest_staging_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the staging listing into a warehouse on the tables of ``data_dir``; returns the facts streamed so far.
+
+    The warehouse, the rejects and the stream's checkpoint live under ``root``.  A later run with the
+    same ``root`` reads only the files that are new.
+    """
+    root = root or scratch_path(spark, "ingest")
+    wh = warehouse_on(spark, data_dir, f"{root}/warehouse")
+    listing = stream_table(spark, data_dir, "staged_files").unionByName(stream_table(spark, data_dir, "staged_pdfs"))
+    ingest.run_staging_ingest(listing, wh, f"{root}/checkpoint", f"{root}/rejects", ntz_literal(D.AS_OF_WIB),
+                              as_of_epoch_ms(), D.TENANT_NAME)
+    return wh.added("fact_verifications")

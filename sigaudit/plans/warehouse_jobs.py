@@ -1,8 +1,9 @@
 """Runnable warehouse jobs: open, load from both inputs, audit.
 
-Loads never write into ``data_dir``: each run opens a new warehouse under the
-session's checkpoint root, seeded with the star tables found in ``data_dir``,
-loads into it and returns what it added.
+Loads never write into ``data_dir`` and never copy it: a warehouse stands on the star tables
+found there and keeps what it adds in a folder of its own.  A job opens a new one under the
+session's checkpoint root unless it is given a ``root``; with the same root, a later run
+loads only what is new.
 """
 
 from __future__ import annotations
@@ -15,27 +16,27 @@ from pyspark.sql import functions as F
 from sigaudit.functions.timecols import ntz_literal
 from sigaudit.operators import loaders
 from sigaudit.plans import defaults as D
-from sigaudit.plans.ingest_jobs import as_of_epoch_ms
+from sigaudit.plans.ingest_jobs import as_of_epoch_ms, staged_listing
 from sigaudit.session import scratch_path
 from sigaudit.sources import gateway, staging
 from sigaudit.sources.tables import read_table, table_path
 from sigaudit.sources.warehouse import SCHEMAS, STAR_TABLES, Warehouse, open_warehouse, path_exists
 
 
-def _seeded(spark: SparkSession, data_dir: str) -> Warehouse:
-    return open_warehouse(spark, scratch_path(spark, "warehouse"), seed_from=data_dir)
+def warehouse_on(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
+    return open_warehouse(spark, root or scratch_path(spark, "warehouse"), base=data_dir)
 
 
 def open_warehouse_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open a warehouse seeded from ``data_dir``; one row per table with its size."""
-    wh = _seeded(spark, data_dir)
+    """Open a warehouse on the tables of ``data_dir``; one row per table with its size."""
+    wh = warehouse_on(spark, data_dir)
     counts = [wh.read(name).agg(F.count(F.lit(1)).alias("n_rows")).select(
         F.lit(name).alias("table_name"), "n_rows") for name in SCHEMAS]
     return reduce(DataFrame.unionByName, counts)
 
 
 def _signature_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loaders.signature_batch(read_table(spark, data_dir, "staged_files"),
+    return loaders.signature_batch(staged_listing(spark, data_dir),
                                    read_table(spark, data_dir, "provider_whitelist"),
                                    ntz_literal(D.AS_OF_WIB), as_of_epoch_ms(), D.TENANT_NAME)
 
@@ -45,17 +46,15 @@ def _document_batch(spark: SparkSession, data_dir: str) -> DataFrame:
                                   read_table(spark, data_dir, "provider_whitelist"))
 
 
-def load_signature_facts_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every staged envelope; returns the facts added."""
-    wh = _seeded(spark, data_dir)
-    return loaders.load_signature_facts(read_table(spark, data_dir, "staged_files"), wh,
+def load_signature_facts_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load every staged envelope and signed PDF; returns the facts added."""
+    return loaders.load_signature_facts(staged_listing(spark, data_dir), warehouse_on(spark, data_dir, root),
                                         ntz_literal(D.AS_OF_WIB), as_of_epoch_ms(), D.TENANT_NAME)
 
 
-def load_document_facts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_document_facts_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load every gateway request; returns the facts added."""
-    wh = _seeded(spark, data_dir)
-    return loaders.load_document_facts(read_table(spark, data_dir, "gateway_requests"), wh)
+    return loaders.load_document_facts(read_table(spark, data_dir, "gateway_requests"), warehouse_on(spark, data_dir, root))
 
 
 def load_dim_signer_report(spark: SparkSession, data_dir: str) -> DataFrame:

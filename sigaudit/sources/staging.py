@@ -158,13 +158,17 @@ def _envelope_items(files: DataFrame) -> DataFrame:
 
 
 def parse_envelopes(files: DataFrame) -> DataFrame:
-    """One row per signature entry (or failure row) of every readable envelope.
+    """One row per signature entry (or failure row) of every readable envelope."""
+    return parse_json_files(files).filter(F.col("pos").isNotNull())
+
+
+def parse_json_files(files: DataFrame) -> DataFrame:
+    """The rows of :func:`parse_envelopes`, and one with a NULL ``pos`` for each unreadable file.
 
     Each entry object is converted once into a text map, so the dozens of
     alias lookups are map accesses instead of repeated JSON path walks.
     """
-    rows = _envelope_items(files).filter(F.col("pos").isNotNull())
-    rows = rows.withColumn("_m", F.try_variant_get(F.col("entry"), "$", "map<string,string>")).drop("entry")
+    rows = _envelope_items(files).withColumn("_m", F.try_variant_get(F.col("entry"), "$", "map<string,string>")).drop("entry")
     m = F.col("_m")
     failed = F.col("failed")
     cols = {name: _map_text(m, *keys) for name, keys in ENTRY_ALIASES.items()}

@@ -5,7 +5,10 @@ and the cleaned crawl table.  The fact and the integrity dimension (one row
 per fact) are partitioned by ``signing_date`` so that date-range reports read
 only the days they need; dimension tables are small and unpartitioned.
 
-Writes only ever append rows whose key is not stored yet (see
+A warehouse may stand on a base: a folder of tables that are read in place and never
+written or copied.  New rows go to the warehouse's own folder, and every table is both together.
+
+Writes only ever append.  A ledger of loaded sources tells which files and requests are new (see
 :mod:`sigaudit.operators.loaders`), so a repeated or retried load converges.
 """
 
@@ -16,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sigaudit.sources.tables import table_path
+
 S, I, L = T.StringType(), T.IntegerType(), T.LongType()
 NTZ, TS, D = T.TimestampNTZType(), T.TimestampType(), T.DateType()
 
@@ -48,6 +53,8 @@ SCHEMAS = {
     "crawl_clean": _schema(
         ("timestamp", NTZ), ("psre_name", S), ("file_name", S), ("source_url", S), ("status", S),
         ("fetch_date", D), ("file_type", S)),
+    # One row when a load of a source begins, and one when it is done.
+    "loaded_sources": _schema(("source_id", S), ("content_hash", S), ("finished", T.BooleanType())),
 }
 
 PARTITIONS = {"fact_verifications": ("signing_date",), "dim_integrity": ("signing_date",),
@@ -67,6 +74,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class Warehouse:
     spark: SparkSession
     root: str
+    base: str | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -75,30 +83,32 @@ class Warehouse:
         return path_exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
+        """The whole table: what the base holds, and what was added."""
+        source = self.base and table_path(self.base, name)
+        if not source or not path_exists(self.spark, source):
+            return self.added(name)
+        stored = self.spark.read.parquet(source)
+        return stored.select(*[stored[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields]).unionByName(self.added(name))
+
+    def added(self, name: str) -> DataFrame:
+        """The rows written to this warehouse, without its base."""
         schema = SCHEMAS[name]
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
 
     def append(self, name: str, rows: DataFrame) -> None:
-        schema = SCHEMAS[name]
-        writer = rows.select(*schema.fieldNames()).write.mode("append")
-        parts = PARTITIONS.get(name)
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(self.path(name))
-
-    def create(self, name: str, rows: DataFrame | None = None) -> None:
-        """Write a table that does not exist yet (empty unless ``rows``)."""
-        if rows is None:
-            rows = self.spark.createDataFrame([], SCHEMAS[name])
-        parts = PARTITIONS.get(name)
+        schema, parts = SCHEMAS[name], PARTITIONS.get(name)
         if parts:
             # Few files a day, while a day with very many rows is still split over tasks.
             rows = rows.hint("rebalance", *parts)
-        schema = SCHEMAS[name]
-        writer = rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).write
+        writer = rows.select(*schema.fieldNames()).write.mode("append")
         if parts:
             writer = writer.partitionBy(*parts)
-        writer.mode("errorifexists").parquet(self.path(name))
+        writer.parquet(self.path(name))
+
+    def create(self, name: str) -> None:
+        """Write an empty table that does not exist yet."""
+        writer = self.spark.createDataFrame([], SCHEMAS[name]).write.mode("errorifexists")
+        writer.partitionBy(*PARTITIONS.get(name, ())).parquet(self.path(name))
 
     def register_views(self) -> list[str]:
         """Expose every table to SQL as a temporary view of the same name."""
@@ -110,21 +120,15 @@ class Warehouse:
         return names
 
 
-def open_warehouse(spark: SparkSession, root: str, seed_from: str | None = None) -> Warehouse:
-    """Create missing tables and register SQL views.
+def open_warehouse(spark: SparkSession, root: str, base: str | None = None) -> Warehouse:
+    """Open the warehouse at ``root``: create missing tables and register SQL views.
 
-    With ``seed_from`` (a folder of ``<name>.parquet`` tables), missing
-    tables are first filled from the tables found there; the list of
+    ``base`` is a folder of ``<name>.parquet`` tables on which the warehouse stands; the list of
     accredited providers comes from there too.
     """
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, base)
     for name in SCHEMAS:
-        if wh.exists(name):
-            continue
-        source = f"{seed_from.rstrip('/')}/{name}.parquet" if seed_from else None
-        if source and path_exists(spark, source):
-            wh.create(name, spark.read.parquet(source))
-        else:
+        if not wh.exists(name):
             wh.create(name)
     wh.register_views()
     return wh

@@ -4,7 +4,7 @@ Each micro-batch of the staging listing (from Spark's ``binaryFile`` source
 on a real folder, or any stream with ``path``, ``modification_time``,
 ``length`` and ``content``) goes through the same batch loader.  Files that
 cannot be loaded are written to a rejects table and the stream goes on.
-The loader is idempotent, and each micro-batch's rejects replace the folder
+The loader's ledger knows what is loaded, and each micro-batch's rejects replace the folder
 ``batch_id=<n>`` of the rejects table, so a micro-batch replayed after a
 failure adds nothing twice.
 """

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from sigaudit.functions.timecols import ntz_literal
 from sigaudit.operators import verifier
 from sigaudit.sources import staging
+from tests.test_pdf_corpus import make_blob, make_pdf
 
 NOW_MS = 1_712_000_000_000
 STAMP = dt.datetime(2024, 3, 1, 8, 0, 0)
@@ -23,6 +25,7 @@ FILES = [
     ("/staging/failed.JSON", json.dumps(FAILED).encode()),
     ("/staging/broken.json", b'{"code": 200, "data": ['),
     ("/staging/unsigned.pdf", b"%PDF-1.4\n1 0 obj << /Type /Catalog >> endobj\n%%EOF\n"),
+    ("/staging/signed.pdf", make_pdf([make_blob([("CN", "Citra")], [("CN", "A CA")], 9, "240101000000Z", "300101000000Z")])),
     ("/staging/locked.pdf", b"%PDF-1.4\n1 0 obj << /Type /Catalog >> endobj\ntrailer << /Encrypt 9 0 R >>\n%%EOF\n"),
     ("/staging/notes.txt", b"hello"),
     ("/staging/scratch.tmp", b"{}"),
@@ -36,9 +39,10 @@ def _listing(spark):
 
 
 def test_one_response_per_admitted_file(spark):
-    got = {r["path"]: r for r in verifier.verification_report(_listing(spark), NOW_MS).collect()}
+    whitelist = spark.createDataFrame([("A CA", 1)], "psre_name string, is_active int")
+    got = {r["path"]: r for r in verifier.verification_report(_listing(spark), whitelist, ntz_literal("2024-04-02 02:33:20"), NOW_MS).collect()}
     assert set(got) == {"/staging/good.json", "/staging/failed.JSON", "/staging/broken.json",
-                        "/staging/unsigned.pdf", "/staging/locked.pdf", "/staging/notes.txt"}
+                        "/staging/unsigned.pdf", "/staging/signed.pdf", "/staging/locked.pdf", "/staging/notes.txt"}
     assert all(r["timestamp"] == NOW_MS for r in got.values())
 
     good = got["/staging/good.json"]
@@ -61,6 +65,11 @@ def test_one_response_per_admitted_file(spark):
     pdf = got["/staging/unsigned.pdf"]
     assert (pdf["code"], pdf["success"], pdf["n_entries"], pdf["data"]) == (200, True, 0, "[]")
 
+    signed = got["/staging/signed.pdf"]
+    assert (signed["code"], signed["success"], signed["n_entries"]) == (200, True, 1)
+    entry = json.loads(signed["data"])[0]
+    assert (entry["signer"], entry["code"], entry["chain"], entry["hash_text"]) == ("Citra", 200, "verified", "Valid")
+
     locked = got["/staging/locked.pdf"]
     assert (locked["code"], locked["success"], locked["reason"], locked["n_entries"]) == (500, False, "encrypted PDF", 0)
 
