@@ -39,10 +39,11 @@ def dedupe_arrivals_report(spark: SparkSession, data_dir: str, root: str | None
     return arrivals.dedupe_arrivals(spark.read.schema(arrivals.OUTPUT_SCHEMA).parquet(f"{root}/events"))
 
 
-def stream_harvest_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "harvest")
-    harvest.run_harvest_trend(stream_table(spark, data_dir, "crawl_log"), f"{root}/updates", f"{root}/checkpoint")
-    return harvest.current_trend(spark, f"{root}/updates")
+def stream_harvest_trend_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Successful downloads per day and provider; a later run with the same ``root`` reads only new log files."""
+    root = root or scratch_path(spark, "harvest")
+    harvest.run_harvest_trend(stream_table(spark, data_dir, "crawl_log"), root)
+    return harvest.current_trend(spark, root)
 
 
 def stream_ingest_staging_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -7,11 +7,12 @@ import os
 
 import pandas as pd
 
-from sigaudit.operators import crawl
+from sigaudit.operators import crawl, loaders
 from sigaudit.plans import streaming_jobs
 from sigaudit.plans.streaming_jobs import run_available_now
 from sigaudit.sources.tables import read_table, stream_table
-from sigaudit.streaming import arrivals, harvest
+from sigaudit.streaming import arrivals
+from tests.test_loaders import envelope, signed_pdf, staged
 
 
 def brute_force_cooldown(frame: pd.DataFrame, seconds: int = 3) -> set[tuple]:
@@ -121,9 +122,42 @@ def test_dedupe_arrivals_stream_does_not_depend_on_the_session_zone(spark, sf001
 
 
 def test_stream_harvest_trend_equals_batch_and_survives_restart(spark, sf001, scratch):
-    updates, ckpt = os.path.join(scratch, "updates"), os.path.join(scratch, "ckpt")
     for _ in range(2):
-        harvest.run_harvest_trend(stream_table(spark, sf001, "crawl_log"), updates, ckpt)
-    streamed = {tuple(r) for r in harvest.current_trend(spark, updates).collect()}
+        streamed = {tuple(r) for r in streaming_jobs.stream_harvest_trend_report(spark, sf001, scratch).collect()}
     batch = crawl.daily_harvest_trend(crawl.read_crawl_log(read_table(spark, sf001, "crawl_log")))
     assert streamed == {tuple(r) for r in batch.collect()}
+
+
+def test_late_log_lines_change_only_their_own_days(spark, scratch):
+    table, root = os.path.join(scratch, "crawl_log.parquet"), os.path.join(scratch, "trend")
+    os.makedirs(table)
+
+    def add(name, lines):
+        """Made-up log lines: (time, provider, file)."""
+        rows = [(time, provider, file, "https://a.example/x", "SUCCESS") for time, provider, file in lines]
+        pd.DataFrame(rows, columns=["timestamp", "psre_name", "file_name", "source_url", "status"]).to_parquet(os.path.join(table, name))
+        return {(str(r["day"]), r["psre_name"], r["n"]) for r in streaming_jobs.stream_harvest_trend_report(spark, scratch, root).collect()}
+
+    first = [("2024-03-01 10:00:00", "A", "x"), ("2024-03-01 10:00:00", "A", "x"), ("2024-03-02 10:00:00", "B", "y")]
+    assert add("1.parquet", first) == {("2024-03-01", "A", 1), ("2024-03-02", "B", 1)}
+    days = {name: os.listdir(os.path.join(root, "trend", name)) for name in os.listdir(os.path.join(root, "trend")) if "=" in name}
+    late = [("2024-03-01 10:00:00", "A", "x"), ("2024-03-01 11:00:00", "A", "z"), ("2024-03-01 09:00:00", "C", "z")]
+    assert add("2.parquet", late) == {("2024-03-01", "A", 2), ("2024-03-01", "C", 1), ("2024-03-02", "B", 1)}
+    assert os.listdir(os.path.join(root, "trend", "day=2024-03-02")) == days["day=2024-03-02"]
+
+
+def test_staging_stream_loads_new_files_and_goes_on_past_bad_ones(spark, scratch):
+    root = os.path.join(scratch, "ingest")
+    spark.createDataFrame([("Arka CA", 1)], "psre_name string, is_active int").write.parquet(f"{scratch}/provider_whitelist.parquet")
+    for name in ("staged_files", "staged_pdfs"):
+        staged(spark, []).write.parquet(f"{scratch}/{name}.parquet")
+
+    def run(name, files):
+        staged(spark, files).write.mode("append").parquet(f"{scratch}/{name}.parquet")
+        return sorted(r[0] for r in streaming_jobs.stream_ingest_staging_report(spark, scratch, root).select("arrival.source_id").collect())
+
+    first = run("staged_files", [("a.json", envelope("Ani")), ("bad.json", b"{"), ("code.json", envelope("Budi").replace(b"200, \"Signer", b"\"x\", \"Signer"))])
+    assert first == ["/staging/a.json"]
+    assert run("staged_pdfs", [("c.pdf", signed_pdf())]) == ["/staging/a.json"] + ["/staging/c.pdf"] * 3
+    rejects = {(r["path"], r["reason"]) for r in spark.read.parquet(f"{root}/rejects").collect()}
+    assert rejects == {("file:/staging/bad.json", loaders.UNREADABLE), ("file:/staging/code.json", loaders.BAD_CODE)}
