@@ -1,18 +1,16 @@
 """Personal data and the terms that give it away.
 
 Four kinds of identifiers are found by their form.  A term in the same text can
-disclose an identifier as well: if "Maple Street 5" comes with one e-mail address again
-and again and hardly ever without it, it names the same person.  How much a term tells is measured
-over the corpus.  With ``p`` the share of different texts that something occurs in,
-
-    disclosure = log(p(identifier | term) / p(identifier)) / -log p(identifier)
-
-is the part of the identifier's information that the term carries: 1 when the term
-occurs with this identifier only, 0 when the two are independent.  Most identifiers
-stand in a single text, so ``p(identifier | term)`` is smoothed instead of waiting for
-more texts: it is mixed with ``PRIOR`` texts that hold the identifier as often as any.
-Terms at or over the threshold are removed from every text, also where the identifier
-is missing; a number among them is generalised.
+disclose one as well: if "Quillfeather" stands in texts with addresses at one mail domain and
+hardly anywhere else, it names the same people.  Most identifiers stand in a single text, so
+disclosure is also judged for what they have in common: the mail domain, the network, or the
+first digits.  Whatever recurs so is an entity here.
+
+What a term leaves open about an entity is ``-log2 p(entity | term)`` bits, estimated over the
+corpus: 0 when the term never occurs without the entity.  Terms that leave less than a threshold
+open are removed from every text, also where the entity is missing; a number among them is
+generalised.  Only terms that stand with the entity in several different texts are judged, so
+a rare word beside an address stays.  Neither rule depends on the size of the corpus.
 """
 
 from __future__ import annotations
@@ -26,15 +24,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sigaudit.llm.bit_filter import bit_filter, passes
 from sigaudit.llm.hashed_tokens import MARKS_APART, text_column, text_slices, token_hashes
-from sigaudit.llm.storage import stored
+from sigaudit.llm.storage import discard, stored
 
 KINDS = ("email", "ip", "card", "phone")
-#: Part of an identifier's information that a term may carry.
-THRESHOLD = 0.9
-#: Average texts mixed into a term's own.  With 0.6, a term found in one text only
-#: discloses that text's identifiers once the corpus has about 110 texts.
-PRIOR = 0.6
+#: Bits that a telling term leaves open about an entity at most: it is in 71 % of the term's documents then.
+OPEN_BITS = 0.5
+#: Different texts in which a term must stand with an entity to be judged.
+EVIDENCE = 3
+#: Leading digits that phone numbers of one place, or cards of one bank, have in common.
+SHARED_DIGITS = 6
 
 EMAIL_NAME, EMAIL_HOST = re.compile(r"[A-Za-z0-9._%+-]*\Z"), re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 # A run of digits is entered at its start only: later starts in it fail like the first.
@@ -44,8 +44,6 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_NAME = re.compile(r"[^A-Za-z0-9._%+-]")
 # Whatever stands between blanks and ASCII marks, as in hashed_tokens.MARKS_APART.
 TERM = re.compile(r"[^\x09-\x0D\x20-/:-@\[-`{-~]+")
-#: Bits of the filter that finds texts with disclosing terms: 32 for each term, within these limits.
-FILTER_BITS = 1 << 16, 1 << 28
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 REMOVED, GENERALISED = "[removed]", "[number]"
 
@@ -76,7 +74,8 @@ def find_identifiers(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end of all identifiers, by kind and then by place."""
     spans = [("email", *span) for span in find_emails(text)]
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             spans.append(("ip", *match.span()))
     for match in CARD.finditer(text):
         digits = re.sub(r"[^0-9]", "", match[0])
@@ -89,75 +88,79 @@ def find_identifiers(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every text's identifiers and, if it has any, the hashes of its terms."""
-    for batch in batches:
-        identifiers, terms = [], []
-        for text in text_column(batch).to_pylist():
-            found = sorted({f"{kind}:{text[a:b].lower()}" for kind, a, b in find_identifiers(text)})
-            identifiers.append(found)
-            terms.append(np.unique(token_hashes(pa.array([text]), MARKS_APART)[0]).view(np.int64) if found else [])
-        yield pa.RecordBatch.from_arrays([batch.column("text_key"), pa.array(identifiers, pa.list_(pa.string())),
-                                          pa.array(terms, pa.list_(pa.int64()))], ["text_key", "identifiers", "terms"])
+def entities(kind: str, identifier: str) -> tuple[str, str]:
+    """An identifier, and what it has in common with others."""
+    if kind == "email":
+        common = identifier[identifier.index("@"):].lower()
+    elif kind == "ip":
+        common = identifier[:identifier.rindex(".")]
+    else:
+        common = re.sub(r"[^0-9]", "", identifier)[:SHARED_DIGITS]
+    return f"{kind}:{identifier.lower()}", f"{kind}s:{common}"
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each batch a term occurs."""
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entities of texts that have any, and the hashes of their terms."""
     for batch in batches:
-        texts, found = text_column(batch), []
+        keys, found, terms = [], [], []
+        for key, text in zip(batch.column("text_key").to_pylist(), text_column(batch).to_pylist()):
+            named = sorted({entity for kind, a, b in find_identifiers(text) for entity in entities(kind, text[a:b])})
+            if named:
+                keys.append(key)
+                found.append(named)
+                terms.append(np.unique(token_hashes(pa.array([text]), MARKS_APART)[0]).view(np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.list_(pa.string())), pa.array(terms, pa.list_(pa.int64()))],
+                                         ["text_key", "entities", "terms"])
+
+
+def _different_terms(batches: Iterator[pa.RecordBatch], wanted: Broadcast | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The different terms of every text, or those that pass a filter, with the text's key."""
+    for batch in batches:
+        texts, keys = text_column(batch), batch.column("text_key").to_numpy()
         for start, end in text_slices(texts):
             terms, bounds = token_hashes(texts[start:end], MARKS_APART)
-            owner = np.repeat(np.arange(end - start), np.diff(bounds))
+            owner = np.repeat(np.arange(start, end), np.diff(bounds))
+            if wanted is not None:
+                likely = passes(wanted.value, terms)
+                terms, owner = terms[likely], owner[likely]
             order = np.lexsort((owner, terms))
             terms, owner = terms[order], owner[order]
             new = np.ones(len(terms), dtype=bool)
             new[1:] = (terms[1:] != terms[:-1]) | (owner[1:] != owner[:-1])
-            found.append(terms[new])
-        terms, counts = np.unique(np.concatenate(found) if found else np.zeros(0, dtype=np.uint64), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts)], ["term", "texts"])
-
-
-def _disclosing_terms(keyed: DataFrame, threshold: float, prior: float) -> DataFrame:
-    """Hashes of the terms that disclose an identifier."""
-    found = stored(keyed.select("text_key", "text").mapInArrow(_scan, "text_key long, identifiers array<string>, terms array<long>"), "personal-data")
-    holders = found.filter(F.size("identifiers") > 0).dropDuplicates(["text_key"])
-    # Identifiers that stand in the same texts are disclosed by the same terms, so they are judged as one.
-    places = holders.select("text_key", F.explode("identifiers").alias("identifier"))
-    groups = places.groupBy("identifier").agg(F.count(F.lit(1)).alias("identifier_texts"), F.bit_xor(F.xxhash64("text_key")).alias("group"))
-    members = places.join(groups, "identifier").select("text_key", "group", "identifier_texts").distinct()
-    pairs = (holders.select("text_key", "terms").join(members, "text_key").select("group", "identifier_texts", F.explode("terms").alias("term"))
-             .groupBy("group", "identifier_texts", "term").agg(F.count(F.lit(1)).alias("together"))
-             .groupBy("identifier_texts", "term").agg(F.max("together").alias("together")))
-    usage = (keyed.select("text_key", "text").dropDuplicates(["text_key"]).select("text").mapInArrow(_count_terms, "term long, texts long")
-             .groupBy("term").agg(F.sum("texts").alias("term_texts")))
-    share = F.col("identifier_texts") / F.lit(found.select("text_key").distinct().count() + 1.0)
-    tells = F.log((F.col("together") + prior * share) / (F.col("term_texts") + prior) / share) / -F.log(share)
-    return stored(pairs.join(usage, "term").filter(tells >= threshold).select("term").distinct(), "disclosing-terms")
-
-
-def _term_filter(terms: DataFrame) -> np.ndarray:
-    """A bit for the last digits of every term's hash."""
-    least, most = FILTER_BITS
-    bits = min(most, max(least, 1 << (32 * terms.count()).bit_length()))
-    place = F.col("term").bitwiseAND(F.lit(bits - 1))
-    words = (terms.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(term & 63 AS int))").alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
-    table = np.zeros(bits // 64, dtype=np.int64)
-    table[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return table.view(np.uint64)
-
-
-def _likely_terms(batches: Iterator[pa.RecordBatch], table: Broadcast) -> Iterator[pa.RecordBatch]:
-    """The terms of every text that pass the filter: all disclosing ones and a few others."""
-    bits = table.value
-    for batch in batches:
-        texts, keys = text_column(batch), batch.column("text_key").to_numpy()
-        for start, end in text_slices(texts):
-            terms, bounds = token_hashes(texts[start:end], MARKS_APART)
-            place = terms & np.uint64(64 * len(bits) - 1)
-            likely = (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-            owner = np.repeat(keys[start:end], np.diff(bounds))
-            yield pa.RecordBatch.from_arrays([pa.array(owner[likely]), pa.array(terms[likely].view(np.int64))], ["text_key", "term"])
+            yield keys[owner[new]], terms[new].view(np.int64)
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents of each stretch a term occurs."""
+    for _, terms in _different_terms(batches):
+        yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(terms, return_counts=True))], ["term", "documents"])
+
+
+def _list_terms(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.RecordBatch]:
+    for keys, terms in _different_terms(batches, wanted):
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(terms)], ["text_key", "term"])
+
+
+def _disclosing_terms(keyed: DataFrame, open_bits: float, evidence: int) -> DataFrame:
+    """Hashes of the terms that disclose an entity."""
+    found = stored(keyed.select("text_key", "text").mapInArrow(_scan, "text_key long, entities array<string>, terms array<long>"), "personal-data")
+    holders = found.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"), F.first("entities").alias("entities"), F.first("terms").alias("terms"))
+    # Entities that stand in the same texts are disclosed by the same terms, so they are judged as one.
+    places = holders.select("text_key", F.explode("entities").alias("entity"))
+    groups = (places.groupBy("entity").agg(F.count(F.lit(1)).alias("texts"), F.bit_xor(F.xxhash64("text_key")).alias("group"))
+              .filter(F.col("texts") >= evidence).select("entity", "group"))
+    members = places.join(groups, "entity").select("text_key", "group").distinct()
+    together = (holders.select("text_key", "copies", "terms").join(members, "text_key").select("group", "copies", F.explode("terms").alias("term"))
+                .groupBy("group", "term").agg(F.count(F.lit(1)).alias("texts"), F.sum("copies").alias("together"))
+                .filter(F.col("texts") >= evidence).groupBy("term").agg(F.max("together").alias("together")))
+    judged = stored(together, "judged-terms")
+    usage = (keyed.select("text_key", "text").mapInArrow(_count_terms, "term long, documents long")
+             .groupBy("term").agg(F.sum("documents").alias("documents")))
+    left_open = -F.log2(F.col("together") / F.col("documents"))
+    telling = stored(judged.join(usage, "term").filter(left_open < open_bits).select("term"), "disclosing-terms")
+    discard(found)
+    discard(judged)
+    return telling
 
 
 def term_spans(text: str, identifiers: list[tuple[str, int, int]], terms: list[int]) -> list[tuple[str, int, int]]:
@@ -184,18 +187,19 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "spans", "terms", "clean_text"])
 
 
-def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD, prior: float = PRIOR) -> DataFrame:
+def find_personal_data(docs: DataFrame, open_bits: float = OPEN_BITS, evidence: int = EVIDENCE) -> DataFrame:
     """One row per document: ``doc_id``, ``spans`` (its identifiers), ``terms`` (disclosing terms) and ``clean_text``.
 
-    Spans and terms are arrays of (kind, start, end) in characters, end exclusive; terms have the
-    kind ``term``.  ``clean_text`` is the text without both.  Null texts count as empty and stay null.
-    Copies of a text count as one text, so a copied page does not tie its words to its identifiers.
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Spans and terms are arrays of (kind, start, end) in
+    characters, end exclusive; terms have the kind ``term``.  ``clean_text`` is the text without both.  Null texts count
+    as empty and stay null; long texts are read whole; an empty table gives no rows.  Copies of a text count as one
+    piece of evidence, so a copied page does not tie its words to its identifiers.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    telling = _disclosing_terms(keyed, threshold, prior)
-    table = docs.sparkSession.sparkContext.broadcast(_term_filter(telling))
-    likely = keyed.select("text_key", "text").mapInArrow(lambda batches: _likely_terms(batches, table), "text_key long, term long").distinct()
-    disclosing = stored(likely.join(telling, "term").groupBy("text_key").agg(F.collect_list("term").alias("disclosing")), "texts-with-terms")
+    telling = _disclosing_terms(keyed, open_bits, evidence)
+    wanted = docs.sparkSession.sparkContext.broadcast(bit_filter(telling, "term"))
+    listed = keyed.select("text_key", "text").mapInArrow(lambda batches: _list_terms(batches, wanted), "text_key long, term long").distinct()
+    disclosing = stored(listed.join(telling, "term").groupBy("text_key").agg(F.collect_list("term").alias("disclosing")), "texts-with-terms")
     span = "array<struct<kind:string,start:long,end:long>>"
     return (keyed.join(disclosing, "text_key", "left").select("doc_id", "text", "disclosing")
             .mapInArrow(_clean, f"doc_id long, spans {span}, terms {span}, clean_text string"))

@@ -53,13 +53,49 @@ def test_terms_that_disclose_an_identifier(make_docs):
     assert clean.endswith("[removed] [number] [removed] the [removed] 2")
 
 
-def test_terms_that_disclose_an_identifier_of_a_single_text(make_docs):
+def test_long_runs_of_digits():
+    assert pii.find_identifiers("0" * 5_000 + ".1.1.1 and " + "9" * 5_000 + ".1.1.1") == [("ip", 0, 5_006)]
+
+
+def texts_with_addresses():
     random.seed(11)
     common = [f"w{i}" for i in range(40)]
     rows = [(i, " ".join(random.choices(common, k=30))) for i in range(300)]
-    rows += [(300, "w1 w2 Quillfeather ann@example.org w3 w4"), (301, "w1 w5 Marrowby bob@example.org w3"), (302, "w2 Marrowby w5")]
-    found = {row["doc_id"]: row["terms"] for row in pii.find_personal_data(make_docs(rows)).collect() if row["terms"]}
-    assert {i: [rows[i][1][s["start"]:s["end"]] for s in terms] for i, terms in found.items()} == {300: ["Quillfeather"]}
+    rows += [(300, "w1 w2 Rareword ann@example.org w3 w4"), (301, "w1 w5 Marrowby bob@other.example w3"), (302, "w2 Marrowby w5")]
+    return rows + [(310 + i, f"w{i} Quillfeather {name}@corp.example w7 Once{i}") for i, name in enumerate(("eve", "joe", "kim", "lee"))]
+
+
+def removed_terms(make_docs, rows, **settings):
+    texts = dict(rows)
+    found = pii.find_personal_data(make_docs(rows), **settings).collect()
+    return {(row["doc_id"], texts[row["doc_id"]][s["start"]:s["end"]]) for row in found for s in row["terms"]}
+
+
+def test_terms_that_disclose_what_different_identifiers_share(make_docs):
+    rows = texts_with_addresses()
+    expected = {(310 + i, "Quillfeather") for i in range(4)}
+    assert removed_terms(make_docs, rows) == expected
+    # More texts that have nothing to do with it change nothing, nor do copies of a text with an address.
+    more = [(1000 + i, f"x{i % 50} y{i % 7} w1") for i in range(3000)] + [(5000 + i, rows[300][1]) for i in range(20)]
+    assert removed_terms(make_docs, rows + more) == expected
+
+
+def test_judged_terms_match_brute_force(make_docs):
+    random.seed(14)
+    names = [f"n{i}" for i in range(25)]
+    # Names 0 to 5 go mostly with the first domain, and so on.
+    rows = [(i, " ".join(random.choices(names[i % 4 * 6:][:6], k=3)) + f" {random.choice(names)}" + (f" u{i}@d{i % 4}.example" if i % 5 else "")) for i in range(90)]
+    rows += [(100 + i, rows[i][1]) for i in range(0, 30, 4)]
+    words = {i: (set(re.findall(r"n\d+", text)), set(re.findall(r"@d\d", text))) for i, text in rows}
+    telling = set()
+    for name in names:
+        using = [i for i in words if name in words[i][0]]
+        for domain in ("@d0", "@d1", "@d2", "@d3"):
+            both = [i for i in using if domain in words[i][1]]
+            if len({dict(rows)[i] for i in both}) >= 2 and len(both) / len(using) > 0.5:
+                telling.add(name)
+    found = {word for _, word in removed_terms(make_docs, rows, open_bits=1.0, evidence=2)}
+    assert 3 < len(telling) < 22 and found & set(names) == telling
 
 
 def test_disclosing_terms_go_from_every_text(make_docs):
