@@ -23,11 +23,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sigaudit.llm.bit_filter import bit_filter, passes
 from sigaudit.llm.hashed_tokens import SLICE_BYTES, mixed, powers, text_bytes, text_column, text_slices
-from sigaudit.llm.storage import stored
+from sigaudit.llm.storage import discard, stored
 
 #: Length in bytes of the strings that are compared, and of the pieces that anchor them.
 LENGTH = 50
@@ -72,12 +74,15 @@ def stretches(texts: pa.StringArray, length: int) -> tuple[np.ndarray, np.ndarra
     return anchors[begins], owner[begins], begins - offsets[owner[begins]], sizes
 
 
-def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The anchors of every document, each about once."""
+def _anchors(batches: Iterator[pa.RecordBatch], length: int, likely: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
+    """The anchors of every document, each about once; only those that pass the filter, if there is one."""
     for batch in batches:
         texts = text_column(batch)
         for start, end in text_slices(texts, WORKING_BYTES):
             anchors, owner, _, _ = stretches(texts[start:end], length)
+            if likely is not None:
+                kept = passes(likely.value, anchors)
+                anchors, owner = anchors[kept], owner[kept]
             yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), batch.column("doc_id").take(pa.array(start + owner))],
                                              ["anchor", "doc_id"])
 
@@ -113,8 +118,8 @@ def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             inside = np.arange(len(hashes)) + length <= offsets[owner + 1]
             place, rows = (np.arange(len(hashes)) - offsets[owner])[inside], pa.array(start + owner[inside])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[inside].view(np.int64)), batch.column("part_key").take(rows), batch.column("first").take(rows),
-                 pa.array(place)], ["string", "part_key", "first", "offset"])
+                [batch.column("anchor").take(rows), pa.array(hashes[inside].view(np.int64)), batch.column("part_key").take(rows), batch.column("first").take(rows),
+                 pa.array(place)], ["anchor", "string", "part_key", "first", "offset"])
 
 
 def without_spans(data: bytes, places: np.ndarray, strings: np.ndarray, length: int) -> tuple[bytes, int]:
@@ -151,8 +156,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     """
     # Null texts have the hash seed as their key, so they join like any other.
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    spans = stored(repeated_spans(texts, length).groupBy("doc_id", "text_key")
-                   .agg(F.collect_set(F.struct("place", "strings")).alias("spans")), "repeated-spans")
+    spans = repeated_spans(texts, length)
     return (texts.join(spans.hint("merge"), ["doc_id", "text_key"], "left")
             .select("doc_id", "text", F.col("spans.place").alias("places"), F.col("spans.strings").alias("strings"))
             .mapInArrow(lambda batches: _remove(batches, length),
@@ -160,30 +164,48 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """Neighbouring strings that an earlier document has: their text, first ``place`` and number (``strings``)."""
-    anchors = texts.select("doc_id", "text").mapInArrow(lambda batches: _anchors(batches, length), "anchor long, doc_id long")
-    shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .filter("first < last").select("anchor"))
+    """For each text the neighbouring ``spans`` of strings that an earlier document has: their first ``place`` and number (``strings``)."""
+    columns = "anchor long, doc_id long"
+    anchors = texts.select("doc_id", "text").mapInArrow(lambda batches: _anchors(batches, length), columns)
+    shared = stored(anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                    .filter("first < last").select("anchor"), "anchors-of-several")
+    likely = texts.sparkSession.sparkContext.broadcast(bit_filter(shared, "anchor", 16))
+    anchors = texts.select("doc_id", "text").mapInArrow(lambda batches: _anchors(batches, length, likely), columns)
     wanted = stored(anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "shared-anchors")
     found = stored(texts.join(wanted, "doc_id").mapInArrow(
         lambda batches: _shared_stretches(batches, length),
         "anchor long, part binary, doc_id long, text_key long, place long, strings long")
         .withColumn("part_key", F.xxhash64("part")), "shared-stretches")
+    discard(wanted)
+    discard(shared)
+    likely.destroy()
 
+    # Bytes are kept no longer than they are compared; places refer to them by anchor and key.
     parts = stored(found.groupBy("anchor", "part_key", "part").agg(F.min("doc_id").alias("first")), "different-stretches")
+    places = stored(found.drop("part"), "stretch-places")
+    discard(found)
     rivals = (parts.groupBy("anchor").agg(F.min("first").alias("anchor_first"), F.min("part_key").alias("a"), F.max("part_key").alias("b"))
               .filter("a < b").select("anchor", "anchor_first"))
     compared = stored(parts.join(rivals, "anchor"), "rival-stretches")
-    kinds = "string long, part_key long, first long, offset long"
+    firsts = stored(parts.drop("part"), "first-places")
+    discard(parts)
+
+    # Equal strings have equal anchors, so both hashes together name a string.
+    kinds = "anchor long, string long, part_key long, first long, offset long"
     earliest = (compared.mapInArrow(lambda batches: _strings(batches, length), kinds)
-                .groupBy("string").agg(F.min("first").alias("string_first"), F.max("first").alias("last")).filter("string_first < last"))
+                .groupBy("anchor", "string").agg(F.min("first").alias("string_first"), F.max("first").alias("last")).filter("string_first < last"))
     # Nothing is earlier than the first document with an anchor.
     later = compared.filter("first > anchor_first").mapInArrow(lambda batches: _strings(batches, length), kinds)
-    offsets = stored(later.join(earliest, "string").filter("first > string_first")
-                     .groupBy("part_key").agg(F.collect_set("offset").alias("offsets")), "repeated-offsets")
-    known = parts.select("part_key", "first").join(offsets, "part_key", "left")
+    offsets = stored(later.join(earliest, ["anchor", "string"]).filter("first > string_first")
+                     .groupBy("anchor", "part_key").agg(F.collect_set("offset").alias("offsets")), "repeated-offsets")
+    discard(compared)
+    known = firsts.join(offsets, ["anchor", "part_key"], "left")
 
-    placed = found.drop("part", "anchor").join(known, "part_key").filter("doc_id > first OR offsets IS NOT NULL")
+    placed = places.join(known, ["anchor", "part_key"]).filter("doc_id > first OR offsets IS NOT NULL")
     whole = F.array(F.struct("place", "strings"))
     single = F.transform("offsets", lambda offset: F.struct((F.col("place") + offset).alias("place"), F.lit(1).cast("long").alias("strings")))
-    return placed.select("doc_id", "text_key", F.inline(F.when(F.col("doc_id") > F.col("first"), whole).otherwise(single)))
+    spans = stored(placed.select("doc_id", "text_key", F.inline(F.when(F.col("doc_id") > F.col("first"), whole).otherwise(single)))
+                   .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("place", "strings")).alias("spans")), "repeated-spans")
+    for table in (places, firsts, offsets):
+        discard(table)
+    return spans
