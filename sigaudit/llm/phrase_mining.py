@@ -12,22 +12,23 @@ are, and dynamic itemset counting uses that without a separate pass for each len
 
 Texts are turned into word hashes once, so that later scans only read numbers.  A scan
 knows the phrases that reached the threshold by a bit filter of bounded size.  It lets a few
-others pass; they are counted in vain, and never wrongly, as the count of a phrase in a
-shard is the same whenever it is taken.
+others pass, which are counted in vain.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigaudit.llm.bit_filter import bit_filter, passes
-from sigaudit.llm.hashed_tokens import BYTE_VALUES, SLICE_BYTES, mixed, powers, text_bytes, text_column, text_slices
+from sigaudit.llm.hashed_tokens import BYTE_VALUES, mixed, powers, text_bytes, text_column, text_slices
 from sigaudit.llm.storage import discard, stored
 
 #: Occurrences that make a phrase a candidate, its most words, and the phrases reported for a language.
@@ -37,7 +38,13 @@ TOP = 2000
 #: Parts of the corpus that are scanned in turn.
 SHARDS = 3
 UNKNOWN_LANGUAGE = "und"
+#: Bits in a scan's filter for each phrase that reached the threshold.
+FILTER_BITS = 64
+#: So many phrases, of at most 40 bytes and a language, are sent to every task; more are joined by a shuffle.
+BROADCAST_PHRASES = 500_000
 
+#: Text bytes that are hashed at once, and that share a stored row.
+WORKING_BYTES, ROW_BYTES = 1 << 19, 1 << 20
 WORD_BYTES = 8
 ODD = np.uint64(0x9E3779B97F4A7C15)
 BLANK, WORD, MARK = 0, 1, 2
@@ -60,7 +67,7 @@ def words_of(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     edges = np.flatnonzero(edge)
     is_word = kind[edges[:-1]] == WORD
     starts, ends = edges[:-1][is_word], edges[1:][is_word]
-    up, down = powers(max(SLICE_BYTES, 1 << (len(data) - 1).bit_length()))
+    up, down = powers(max(WORKING_BYTES, 1 << (len(data) - 1).bit_length()))
     terms = BYTE_VALUES[data]
     terms *= up[:len(data)]
     hashes = mixed(np.add.reduceat(terms, edges[:-1])[is_word] * down[starts])
@@ -73,16 +80,16 @@ def words_of(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of each language in a stretch of documents, as hashes with a 0 wherever a phrase ends."""
     for batch in batches:
-        order = np.argsort(np.array(batch.column("lang").to_pylist(), dtype=object), kind="stable")
-        batch = batch.take(pa.array(order))
-        langs, texts = batch.column("lang").to_pylist(), text_column(batch)
-        for start, end in text_slices(texts):
-            cuts = [start, *(i for i in range(start + 1, end) if langs[i] != langs[i - 1]), end]
-            for first, last in zip(cuts, cuts[1:]):
-                hashes, _, _, apart = words_of(texts[first:last])
-                row = np.zeros(len(hashes) + int(apart.sum()), dtype=np.uint64)
-                row[np.arange(len(hashes)) + np.cumsum(apart)] = hashes
-                yield pa.RecordBatch.from_arrays([pa.array([langs[first]]), pa.array([row.tobytes()]), pa.array([len(hashes)])], ["lang", "words", "n"])
+        for lang in pc.unique(batch.column("lang")):
+            texts = text_column(batch.filter(pc.equal(batch.column("lang"), lang)))
+            for first, last in text_slices(texts, ROW_BYTES):
+                rows, count = [], 0
+                for start, end in text_slices(texts[first:last], WORKING_BYTES):
+                    hashes, _, _, apart = words_of(texts[first + start:first + end])
+                    rows.append(np.zeros(len(hashes) + int(apart.sum()), dtype=np.uint64))
+                    rows[-1][np.arange(len(hashes)) + np.cumsum(apart)] = hashes
+                    count += len(hashes)
+                yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()]), pa.array([np.concatenate(rows).tobytes()]), pa.array([count])], ["lang", "words", "n"])
 
 
 def different_phrases(words: np.ndarray, names: np.ndarray, at: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -136,7 +143,7 @@ def _spell(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.
     """The letters of words that pass a filter."""
     for batch in batches:
         texts = text_column(batch)
-        for start, end in text_slices(texts):
+        for start, end in text_slices(texts, WORKING_BYTES):
             hashes, starts, ends, _ = words_of(texts[start:end])
             data = text_bytes(texts[start:end])[0]
             hashes, first = np.unique(hashes, return_index=True)
@@ -148,36 +155,46 @@ def _spell(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.
 def frequent_phrases(shards: DataFrame, least: int, longest: int, n_shards: int) -> DataFrame:
     """``lang``, ``phrase`` (its words' hashes) and count ``f`` of all phrases with ``least`` occurrences.
 
-    ``shards`` has ``shard``, ``lang`` and ``words``.  The running counts hold one column for each shard.
+    ``shards`` has ``shard``, ``lang`` and ``words``.  The counts of the last cycle are kept shard by
+    shard.  Their sum never exceeds a phrase's count, and equals it when its cycle ends.
     """
     spark = shards.sparkSession
-    counts = [F.max(f"c{i}").alias(f"c{i}") for i in range(n_shards)]
-    total = sum((F.coalesce(f"c{i}", F.lit(0)) for i in range(n_shards)), F.lit(0))
-    state, filters, step = None, None, 0
+    cycle, frequent, filters, step = [], None, None, 0
     while True:
         step += 1
-        shard, first_cycle = (step - 1) % n_shards, step <= n_shards
-        scanned = (shards.filter(F.col("shard") == shard).select("lang", "words")
-                   .mapInArrow(lambda batches, f=filters, c=first_cycle: _count(batches, f, c, longest), "lang string, phrase binary, name long, n long")
-                   .groupBy("lang", "phrase", "name").agg(F.sum("n").alias(f"c{shard}")))
-        before = state
-        if before is not None:
-            scanned = before.unionByName(scanned, allowMissingColumns=True)
-        missing = [F.lit(None).cast("long").alias(name) for name in ("reached", *(f"c{i}" for i in range(n_shards))) if name not in scanned.columns]
-        merged = scanned.select("*", *missing).groupBy("lang", "phrase", "name").agg(*counts, F.min("reached").alias("reached"))
-        merged = merged.withColumn("reached", F.coalesce("reached", F.when(total >= least, F.lit(step).cast("long"))))
-        if step >= n_shards:  # all words are counted
-            merged = merged.filter(F.col("reached").isNotNull() | (F.octet_length("phrase") > WORD_BYTES))
-        state = stored(merged, "phrase-counts")
+        scanned = (shards.filter(F.col("shard") == (step - 1) % n_shards).select("lang", "words")
+                   .mapInArrow(lambda batches, f=filters, c=step <= n_shards: _count(batches, f, c, longest), "lang string, phrase binary, name long, n long"))
+        cycle.append(stored(scanned.groupBy("lang", "phrase", "name").agg(F.sum("n").alias("n")), "phrase-counts"))
+        if len(cycle) > n_shards:
+            discard(cycle.pop(0))
+        sums = _sums_from(cycle, least, n_shards).withColumn("reached", F.lit(step))
+        before = frequent
+        frequent = stored((sums if before is None else before.unionByName(sums)).groupBy("lang", "phrase", "name")
+                          .agg(F.max("f").alias("f"), F.min("reached").alias("reached")), "frequent-phrases")
         if before is not None:
             discard(before)
-        frequent = state.filter("reached IS NOT NULL").select("name", "reached")
         recent = frequent.filter(F.col("reached") > step - n_shards)
         if step >= n_shards and recent.isEmpty():
-            found = stored(state.filter("reached IS NOT NULL").select("lang", "phrase", total.alias("f")), "frequent-phrases")
-            discard(state)
-            return found
-        filters = spark.sparkContext.broadcast((bit_filter(frequent, "name"), bit_filter(recent, "name")))
+            for counts in cycle:
+                discard(counts)
+            return frequent
+        if filters is not None:
+            filters.destroy()
+        filters = spark.sparkContext.broadcast((bit_filter(frequent, "name", FILTER_BITS), bit_filter(recent, "name", FILTER_BITS)))
+
+
+def _sums_from(tables: list[DataFrame], least: int, n_shards: int) -> DataFrame:
+    """Phrases with ``least`` occurrences over all tables.
+
+    Such a phrase has its part of them in one table at least, which few phrases have.  Only
+    these are summed up.
+    """
+    counts = reduce(DataFrame.unionByName, tables)
+    common = counts.filter(F.col("n") >= -(-least // n_shards)).select("lang", "phrase").distinct()
+    if common.count() <= BROADCAST_PHRASES:
+        common = F.broadcast(common)
+    return (counts.join(common, ["lang", "phrase"], "left_semi").groupBy("lang", "phrase", "name")
+            .agg(F.sum("n").alias("f")).filter(F.col("f") >= least))
 
 
 def _part(first: Column | int, count: Column | int) -> Column:
