@@ -57,6 +57,6 @@ def test_lines_appended_late_count_in_the_trend(spark, tmp_path):
     for day in ("2024-05-02", "2024-05-01"):
         line = (f"{day} 08:00:00", "P", "a.crl", "http://x", "SUCCESS")
         spark.createDataFrame([line, line], schema).write.mode("append").parquet(folder)
-        harvest.run_harvest_trend(spark.readStream.schema(schema).parquet(folder), str(tmp_path / "updates"), str(tmp_path / "checkpoint"))
-    trend = harvest.current_trend(spark, str(tmp_path / "updates")).collect()
+        harvest.run_harvest_trend(spark.readStream.schema(schema).parquet(folder), str(tmp_path / "trend"))
+    trend = harvest.current_trend(spark, str(tmp_path / "trend")).collect()
     assert sorted((str(row["day"]), row["n"]) for row in trend) == [("2024-05-01", 1), ("2024-05-02", 1)]
