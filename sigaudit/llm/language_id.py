@@ -231,8 +231,12 @@ def identify_languages(docs: DataFrame, model: SegmentationModel) -> DataFrame:
 def in_known_languages(docs: DataFrame, model: SegmentationModel) -> DataFrame:
     """``docs`` without the documents whose language is undetermined.
 
-    The decision is taken where the text is read, so the texts are never shuffled.
+    A model that knows no language, as one fitted to unlabelled documents, tells nothing about
+    them; then every text with a letter stays.  The decision is taken where the text is read,
+    so the texts are never shuffled.
     """
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     columns = docs.columns
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -87,3 +87,9 @@ def test_no_labels_and_no_rows(make_docs):
     model = language_id.fit_languages(make_docs([(1, "text")]), PIECES)
     assert [row["lang_pred"] for row in language_id.identify_languages(make_docs([(1, "text")]), model).collect()] == ["und"]
     assert language_id.identify_languages(make_docs([]), model).collect() == []
+
+
+def test_unlabelled_documents_stay(make_docs):
+    docs = make_docs([(1, "some words"), (2, "12 34"), (3, None), (4, ""), (5, "слова")])
+    model = language_id.fit_languages(docs, ["some", "words"])
+    assert sorted(row["doc_id"] for row in language_id.in_known_languages(docs, model).collect()) == [1, 5]
