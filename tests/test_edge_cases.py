@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sigaudit.functions.timecols import ntz_literal, wall_clock_digits, wall_clock_text
-from sigaudit.functions.validity import validity_columns
+from sigaudit.functions.validity import validity_columns, validity_end
 from sigaudit.operators import crawl
 from sigaudit.sources import crawl_log, staging
 from sigaudit.streaming import harvest
@@ -60,3 +60,11 @@ def test_lines_appended_late_count_in_the_trend(spark, tmp_path):
         harvest.run_harvest_trend(spark.readStream.schema(schema).parquet(folder), str(tmp_path / "trend"))
     trend = harvest.current_trend(spark, str(tmp_path / "trend")).collect()
     assert sorted((str(row["day"]), row["n"]) for row in trend) == [("2024-05-01", 1), ("2024-05-02", 1)]
+
+
+def test_numeric_offsets_of_any_length_end_a_validity_text(spark):
+    texts = [f"Aug 10 10:00:00 2027{offset}" for offset in ("", " +07", " +7", " +0700", " +07:00", " -05")]
+    texts += ["2027-08-10T10:00:00+07", "2027-08-10 10:00:00 +07:00"]
+    rows = spark.createDataFrame([(text,) for text in texts], "validity string")
+    ends = [str(row[0]) for row in rows.select(validity_end(F.col("validity"))).collect()]
+    assert ends == ["2027-08-10 10:00:00"] * len(texts)
