@@ -11,14 +11,13 @@ Each event gets three criteria:
 The criteria are then scored by simple additive weighting (SAW) and by the
 weighted product (WP) method.
 
-Hot users.  One user may own a large share of all events, so the trailing
-window is not computed over one partition per user.  Events are cut into
-30-day buckets; a bucket's window needs only its own events and those of the
-bucket before, so each event is sent to its own bucket (as a target) and to
-the next one (as context).  Every window partition then holds at most 60 days
-of one user.  The previous event for the location change is found the same
-way: the last event of every (user, bucket) is a small table, and the first
-event of a bucket takes its predecessor from the latest earlier bucket.
+Hot users.  One user may own a large share of all events, so nothing runs over
+all of a user's events.  A window partition holds one day of a user and, as
+context, the day that leaves the trailing span while it passes; the whole days
+between come from a small table of daily counts.  The previous event for the
+location change is found the same way: the last event of every user and day is
+in that table too, and the first event of a day takes its predecessor from the
+latest earlier day.
 """
 
 from __future__ import annotations
@@ -53,39 +52,44 @@ def behaviour_risk(activity: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> D
     """Criteria per event: ``frequency``, ``time``, ``location_change``."""
     span = lookback_days * DAY_MICROS
     micros = ntz_epoch_micros("ts")
-    base = activity.withColumn("_t", micros).withColumn("_bucket", F.floor(F.col("_t") / F.lit(span)))
-
-    targets = base.withColumn("_target", F.lit(True))
-    context = (base.filter(F.col("_bucket").isNotNull())
-               .withColumn("_bucket", F.col("_bucket") + 1).withColumn("_target", F.lit(False)))
-    both = targets.unionByName(context)
-    trailing = (Window.partitionBy("user_id", "_bucket").orderBy("_t")
-                .rangeBetween(-span, Window.currentRow))
-    counted = both.withColumn("_count", F.count(F.lit(1)).over(trailing)).filter(F.col("_target"))
-
-    # Previous event's location: within the bucket by lag, across buckets by
-    # the last event of the latest earlier bucket of the same user.
+    base = activity.withColumn("_t", micros).withColumn("_day", F.floor(F.col("_t") / F.lit(DAY_MICROS)))
+
+    # An event counts until the span has passed since it, so it joins that later day at the moment it leaves.
+    leaving = (base.filter(F.col("_day").isNotNull()).withColumn("_t", F.col("_t") + span)
+               .withColumn("_day", F.col("_day") + lookback_days).withColumn("_target", F.lit(False)))
+    both = base.withColumn("_target", F.lit(True)).unionByName(leaving)
+    day = Window.partitionBy("user_id", "_day")
+    so_far = day.orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = day.orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    gone = F.when(~F.col("_target"), 1)
+    counted = both.withColumn(
+        "_edges", F.count(F.when(F.col("_target"), 1)).over(so_far) + F.count(gone).over(day) - F.count(gone).over(before)
+    ).filter("_target")
+
+    # Previous event's location: within the day by lag, across days by the
+    # last event of the latest earlier day of the same user.
     # Events without a time sort after all timed events of their user.
     order = [F.col("_t").asc_nulls_last(), F.col("event_id").asc_nulls_last()]
-    last_per_bucket = base.groupBy("user_id", "_bucket").agg(
-        F.max_by("location", F.struct("_t", "event_id")).alias("_last_loc"))
-    by_bucket = Window.partitionBy("user_id").orderBy(F.col("_bucket").asc_nulls_last())
-    carry = last_per_bucket.select(
-        "user_id", "_bucket",
-        F.lag("_last_loc").over(by_bucket).alias("_carry_loc"),
-        (F.row_number().over(by_bucket) > 1).alias("_has_carry"))
-    in_bucket = Window.partitionBy("user_id", "_bucket").orderBy(*order)
-    carry = carry.withColumnRenamed("user_id", "_c_user").withColumnRenamed("_bucket", "_c_bucket")
+    daily = base.groupBy("user_id", "_day").agg(
+        F.count(F.lit(1)).alias("_n"), F.max_by("location", F.struct("_t", "event_id")).alias("_last_loc"))
+    by_day = Window.partitionBy("user_id").orderBy(F.col("_day").asc_nulls_last())
+    carry = daily.select(
+        F.col("user_id").alias("_c_user"), F.col("_day").alias("_c_day"),
+        F.when(F.col("_day").isNotNull(), F.sum("_n").over(by_day.rangeBetween(1 - lookback_days, 0)) - F.col("_n")).alias("_between"),
+        F.lag("_last_loc").over(by_day).alias("_carry_loc"),
+        (F.row_number().over(by_day) > 1).alias("_has_carry"))
+    in_day = day.orderBy(*order)
     # Null-safe keys: events without a user or a time still find their carry row.
     same_group = (F.col("user_id").eqNullSafe(F.col("_c_user"))
-                  & F.col("_bucket").eqNullSafe(F.col("_c_bucket")))
+                  & F.col("_day").eqNullSafe(F.col("_c_day")))
     with_prev = counted.join(carry, same_group, "left") \
-        .withColumn("_first", F.row_number().over(in_bucket) == 1) \
+        .withColumn("_first", F.row_number().over(in_day) == 1) \
         .withColumn("_prev_loc", F.when(F.col("_first"), F.col("_carry_loc"))
-                    .otherwise(F.lag("location").over(in_bucket))) \
+                    .otherwise(F.lag("location").over(in_day))) \
         .withColumn("_has_prev", ~F.col("_first") | F.coalesce(F.col("_has_carry"), F.lit(False)))
 
-    frequency = (F.when(F.col("_count") > 50, F.lit(1.0)).when(F.col("_count") > 20, F.lit(0.6))
+    count = F.col("_edges") + F.coalesce("_between", F.lit(0))
+    frequency = (F.when(count > 50, F.lit(1.0)).when(count > 20, F.lit(0.6))
                  .otherwise(F.lit(0.2)))
     time = F.when(F.hour("wib").isin(*NIGHT_HOURS), F.lit(1.0)).otherwise(F.lit(0.1))
     changed = F.when(F.col("_has_prev") & ~F.col("location").eqNullSafe(F.col("_prev_loc")), F.lit(1.0)) \

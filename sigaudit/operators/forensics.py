@@ -11,7 +11,8 @@ Steps, in the order the dashboard applies them:
 4. :func:`expiring_soon` and :func:`drill_down` narrow the scored rows;
    filters never change scores.
 5. :func:`forensic_log` ranks the rows newest load first, and
-   :func:`paginate` cuts one page.
+   :func:`paginate` cuts one page of it; :func:`forensic_page` finds one page
+   without ranking the others.
 
 Join plan: the issuer dimension is fixed-size and the company dimension is a
 few rows per tenant, so Spark's size estimate (or adaptive execution at run
@@ -24,10 +25,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigaudit.functions.ranking import with_global_rank
+from sigaudit.session import checkpoint_root
 
 RISKY_WORDS = ("Untrusted", "Self-Signed")  # reason words that mean danger
 TECHNICAL_WORD = "Technical"  # reason word for technical LTV problems
@@ -212,14 +214,18 @@ def forensic_log(detail: DataFrame, issuer: str | None = None, expiring: bool =
 PAGE_SIZES = (10, 25, 50, 100)
 
 
+def _check_page_size(size: int) -> None:
+    if size not in PAGE_SIZES:
+        raise ValueError(f"page size must be one of {PAGE_SIZES}")
+
+
 def paginate(ranked: DataFrame, page: int, size: int = 10, rank_col: str = "rank") -> DataFrame:
     """One page of a ranked result, clamped to the last page.
 
     The row count is a scalar subquery; the page bounds are column
     arithmetic on it, so the driver never sees the data.
     """
-    if size not in PAGE_SIZES:
-        raise ValueError(f"page size must be one of {PAGE_SIZES}")
+    _check_page_size(size)
     n = ranked.select(F.count(F.lit(1))).scalar()
     pages = F.greatest(F.ceil(n / F.lit(size)), F.lit(1))
     p = F.least(F.greatest(F.lit(page), F.lit(1)), pages)
@@ -229,3 +235,30 @@ def paginate(ranked: DataFrame, page: int, size: int = 10, rank_col: str = "rank
     return (ranked.filter((rank > lo) & (rank <= hi))
             .withColumn("page_number", p.cast("int"))
             .withColumn("page_count", pages.cast("int")))
+
+
+def forensic_page(detail: DataFrame, page: int, size: int = 10) -> DataFrame:
+    """One page of the unfiltered log, clamped to the last page, sorting only the loads around it.
+
+    Rows are counted by the hour of their load.  The running count, newest hour
+    first, tells which hours hold the page; only their rows are sorted.  The
+    joined detail is stored first, so that counting and fetching join it once.
+    """
+    _check_page_size(size)
+    checkpoint_root(detail.sparkSession)
+    rows = detail.withColumn("_hour", F.date_trunc("hour", "arrival.source_time")).checkpoint(eager=True)
+    total = rows.count()
+    pages = max(-(-total // size), 1)
+    page = min(max(page, 1), pages)
+    first, last = (page - 1) * size, page * size
+    # One row per hour of the loading history: a window over it is cheap.
+    earlier = Window.orderBy(F.col("_hour").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy("_hour").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    held = hours.filter((F.col("_before") < last) & (F.col("_before") + F.col("_n") > first)).select(
+        F.col("_hour").alias("_held"), F.min("_before").over(Window.partitionBy()).alias("_skipped"))
+    near = score_detail(rows).join(F.broadcast(held), F.col("_hour").eqNullSafe(F.col("_held")))
+    ranked = with_global_rank(near.select(*FORENSIC_COLUMNS, "arrival", "_skipped"), newest_load_first())
+    return (ranked.withColumn("rank", F.col("rank") + F.col("_skipped"))
+            .filter((F.col("rank") > first) & (F.col("rank") <= last))
+            .select(*FORENSIC_COLUMNS, "rank", F.lit(page).alias("page_number"), F.lit(pages).alias("page_count")))

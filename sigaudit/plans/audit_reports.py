@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sigaudit.operators import forensics, reports
 from sigaudit.plans import defaults as D
+from sigaudit.session import checkpoint_root
 from sigaudit.sources.tables import read_table
 
 
@@ -20,6 +21,12 @@ def _detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return forensics.verification_detail(fact, integrity, issuer, corporate, D.REPORT_START, D.REPORT_END)
 
 
+def _stored_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detail rows, joined once and stored: the weighted product reads them for its maximum before any row is scored."""
+    checkpoint_root(spark)
+    return _detail(spark, data_dir).checkpoint(eager=True)
+
+
 # ---- the scored audit log and its parts -------------------------------------------------------
 
 def slice_by_date_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +45,11 @@ def document_risk_saw_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_risk_wp_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forensics.document_risk_wp(_detail(spark, data_dir)).select("verification_id", "raw_wp", "risk_wp")
+    return forensics.document_risk_wp(_stored_detail(spark, data_dir)).select("verification_id", "raw_wp", "risk_wp")
 
 
 def document_risk_hybrid_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = forensics.score_detail(_detail(spark, data_dir))
+    scored = forensics.score_detail(_stored_detail(spark, data_dir))
     return scored.select("verification_id", "final_risk", "urgency")
 
 
@@ -57,29 +64,28 @@ def forensic_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drill_down_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Untrusted rows whose document ID or issuer mentions a CA, ignoring case."""
-    scored = forensics.score_detail(_detail(spark, data_dir))
+    scored = forensics.score_detail(_stored_detail(spark, data_dir))
     rows = forensics.drill_down(scored, issuer=None, status="untrusted", search="ca")
     return rows.select("verification_id", "final_risk", "status", "issuer")
 
 
 def expiring_soon_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with few validity days left (all rows when none has)."""
-    scored = forensics.score_detail(_detail(spark, data_dir))
+    scored = forensics.score_detail(_stored_detail(spark, data_dir))
     return forensics.expiring_soon(scored, D.EXPIRING_DAYS).select("verification_id", "validity_days", "final_risk")
 
 
 def paginate_forensic_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    ranked = forensic_log_report(spark, data_dir)
-    page = forensics.paginate(ranked, D.PAGE, D.PAGE_SIZE)
+    page = forensics.forensic_page(_detail(spark, data_dir), D.PAGE, D.PAGE_SIZE)
     return page.select("verification_id", "rank", "page_number", "page_count")
 
 
 def issuer_risk_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.issuer_risk_summary(forensics.score_detail(_detail(spark, data_dir)))
+    return reports.issuer_risk_summary(forensics.score_detail(_stored_detail(spark, data_dir)))
 
 
 def organization_risk_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.organization_risk_summary(forensics.score_detail(_detail(spark, data_dir)))
+    return reports.organization_risk_summary(forensics.score_detail(_stored_detail(spark, data_dir)))
 
 
 # ---- KPI and dimension reports -----------------------------------------------------------------

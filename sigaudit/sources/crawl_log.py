@@ -1,13 +1,16 @@
 """Reading and writing the crawl log and the cleaned crawl table.
 
-The crawler's log is append-only CSV text with a header.  Spark appends by
-adding part files to the log folder; each part file carries the header line,
-and readers use ``header=true``, so earlier rows are never rewritten.  The
-cleaned table is Parquet partitioned by ``fetch_date``.
+The crawl log is append-only CSV text: a folder with one header file and the
+part files of every append, so earlier rows are never rewritten.  The cleaned
+table is Parquet partitioned by ``fetch_date``.  Each refresh writes a new
+version beside the earlier ones, and readers take the newest complete one.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,22 +20,36 @@ from sigaudit.operators.crawl import CLEAN_LOG_SCHEMA, LOG_COLUMNS
 TEXT_LOG_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LOG_COLUMNS])
 
 
+#: The file that holds the header line; it sorts before the part files.
+HEADER_FILE = "header.csv"
+#: How values are quoted, so that line breaks, quotes and outer spaces survive.
+QUOTING = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system of ``path`` and the path in its terms."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    files, place = _locate(spark, path)
+    return files.exists(place)
 
 
 def read_crawl_log_text(spark: SparkSession, path: str) -> DataFrame:
-    """The raw log as text columns, header checked by name.
+    """The raw log as text columns.
 
-    A missing log reads as an empty table; a log whose header lacks one of
-    the five columns keeps its own columns, which the report reader turns
-    into an empty result.
+    A missing log reads as an empty table.  A file or folder that
+    :func:`append_crawl_log` did not begin has its header checked by name: when
+    it lacks one of the five columns, it keeps its own columns, which the report
+    reader turns into an empty result.
     """
     if not _exists(spark, path):
         return spark.createDataFrame([], TEXT_LOG_SCHEMA)
+    if _exists(spark, f"{path}/{HEADER_FILE}"):
+        return (spark.read.schema(TEXT_LOG_SCHEMA).options(**QUOTING).option("multiLine", True)
+                .option("pathGlobFilter", "part-*").csv(path))
     return (spark.read.option("header", True).option("escape", '"')
             .option("inferSchema", False).csv(path))
 
@@ -40,31 +57,49 @@ def read_crawl_log_text(spark: SparkSession, path: str) -> DataFrame:
 def append_crawl_log(lines: DataFrame, path: str) -> None:
     """Append log lines (five text columns) to the CSV log at ``path``.
 
-    The log is a folder of CSV part files.  Each append adds new files, each
-    with its header line once, and never touches the files already there;
-    the reader skips the header of every file, so the log grows by exactly
-    the appended rows.
+    The first append writes the header line, in a file of its own; every append
+    adds part files without one.  The files joined in order of their names are
+    one CSV file, and the log grows by exactly the appended rows.
     """
+    files, header = _locate(lines.sparkSession, f"{path}/{HEADER_FILE}")
+    if not files.exists(header):
+        out = files.create(header, False)
+        out.write(bytearray(",".join(LOG_COLUMNS) + "\n", "utf-8"))
+        out.close()
     (lines.select(*[F.col(c).cast("string") for c in LOG_COLUMNS])
-     .write.mode("append").option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+     .write.mode("append").options(**QUOTING).csv(path))
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the table's complete versions, oldest first."""
+    files, place = _locate(spark, path)
+    if not files.exists(place):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(place)]
+    return sorted(name for name in names if name.startswith("version-") and _exists(spark, f"{path}/{name}/_SUCCESS"))
 
 
 def read_crawl_table(spark: SparkSession, path: str) -> DataFrame:
-    """The cleaned crawl table, or an empty one when it was never written."""
-    if not _exists(spark, path):
+    """The newest complete version of the cleaned crawl table, or an empty table when there is none."""
+    versions = _versions(spark, path)
+    if not versions:
         return spark.createDataFrame([], CLEAN_LOG_SCHEMA)
-    table = spark.read.schema(CLEAN_LOG_SCHEMA).parquet(path)
+    table = spark.read.schema(CLEAN_LOG_SCHEMA).parquet(f"{path}/{versions[-1]}")
     return table.select(*CLEAN_LOG_SCHEMA.fieldNames())
 
 
 def refresh_crawl_table(clean: DataFrame, path: str) -> DataFrame:
     """Replace the cleaned table with ``clean``; leave it alone when empty.
 
+    The rows go into a version of their own, which counts once Spark has marked
+    it complete: a refresh that fails leaves the table as it was, and so does one
+    that is still running.  Earlier versions stay for readers that began with them.
     Returns the table as stored afterwards.
     """
     spark = clean.sparkSession
     if not clean.isEmpty():
-        (clean.select(*CLEAN_LOG_SCHEMA.fieldNames())
-         .write.mode("overwrite").partitionBy("fetch_date").parquet(path))
+        versions = _versions(spark, path)
+        number = int(versions[-1].split("-")[1]) + 1 if versions else 1
+        (clean.select(*CLEAN_LOG_SCHEMA.fieldNames()).hint("rebalance", "fetch_date")
+         .write.partitionBy("fetch_date").parquet(f"{path}/version-{number:010d}-{uuid.uuid4().hex[:8]}"))
     return read_crawl_table(spark, path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +54,32 @@ def test_log_values_keep_their_outer_spaces(spark, tmp_path):
     assert [tuple(row) for row in crawl_log.read_crawl_log_text(spark, str(tmp_path / "log")).collect()] == [line]
 
 
+def test_appended_lines_keep_their_breaks_below_one_header(spark, tmp_path):
+    folder, schema = tmp_path / "log", ", ".join(f"{name} string" for name in crawl.LOG_COLUMNS)
+    lines = [("2024-01-01 00:00:00", "P\nQ", 'a "b".crl', "http://x", "SUCCESS"), ("t", "c\rd", "e\r\nf", None, "g,h"),
+             tuple(crawl.LOG_COLUMNS)]
+    for line in lines:
+        crawl_log.append_crawl_log(spark.createDataFrame([line], schema), str(folder))
+    found = [tuple(row) for row in crawl_log.read_crawl_log_text(spark, str(folder)).collect()]
+    assert sorted(found) == sorted(lines)
+    texts = [file.read_text() for file in sorted(folder.glob("*.csv"))]
+    assert texts[0] == ",".join(crawl.LOG_COLUMNS) + "\n"
+    assert [text.startswith("timestamp,") for text in texts[1:]].count(True) == 1  # the line that looks like a header
+
+
+def test_a_failed_refresh_leaves_the_old_table(spark, tmp_path):
+    folder = str(tmp_path / "clean")
+    rows = spark.createDataFrame([(None, "P", "a.crl", "http://x", "SUCCESS", dt.date(2024, 1, 1), "crl")], crawl.CLEAN_LOG_SCHEMA)
+    for psre in ("P", "Q"):
+        rows = rows.withColumn("psre_name", F.lit(psre))
+        assert [row["psre_name"] for row in crawl_log.refresh_crawl_table(rows, folder).collect()] == [psre]
+    broken = rows.union(rows).withColumn("status", F.when(F.rand() >= 0, F.raise_error(F.lit("lost"))).cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        crawl_log.refresh_crawl_table(broken, folder)
+    assert [row["psre_name"] for row in crawl_log.read_crawl_table(spark, folder).collect()] == ["Q"]
+    assert crawl_log.refresh_crawl_table(rows.limit(0), folder).count() == 1
+
+
 def test_lines_appended_late_count_in_the_trend(spark, tmp_path):
     folder, schema = str(tmp_path / "log"), ", ".join(f"{name} string" for name in crawl.LOG_COLUMNS)
     for day in ("2024-05-02", "2024-05-01"):

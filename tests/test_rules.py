@@ -14,6 +14,7 @@ from sigaudit.functions.timecols import epoch_ms_to_wib, instant_literal, ntz_li
 from sigaudit.functions.validity import validity_columns
 from sigaudit.operators import behaviour, crawl, enrich, forensics, reports
 from sigaudit.sources import gateway, staging
+from sigaudit.sources.tables import read_table
 
 
 def test_validity_days_table(spark):
@@ -326,3 +327,28 @@ def test_paginate_clamps(spark):
 def test_epoch_to_wib(spark):
     got = spark.range(1).select(epoch_ms_to_wib(F.lit(1772080637768)).alias("t")).collect()[0].t
     assert got == dt.datetime(2026, 2, 26, 11, 37, 17)
+
+
+def test_a_page_is_that_of_the_whole_ranked_log(spark, sf0001):
+    fact, *dimensions = (read_table(spark, sf0001, name) for name in (
+        "fact_verifications", "dim_integrity", "dim_issuer", "dim_corporate"))
+    detail = forensics.verification_detail(fact, *dimensions, "2024-01-01", "2024-03-31")
+    ranked = forensics.forensic_log(detail)
+    for page in (1, 4, 10_000):
+        wanted = forensics.paginate(ranked, page, 10).collect()
+        assert wanted and sorted(forensics.forensic_page(detail, page, 10).collect()) == sorted(wanted)
+    none = forensics.forensic_page(detail.limit(0), 3, 10)
+    assert none.collect() == []
+
+
+def test_trailing_counts_of_one_busy_user(spark):
+    # Made-up events of one user around the edges of the 30 days, and some without a time.
+    start = dt.datetime(2024, 1, 1, 12)
+    minutes = [0, 0, 1, 30 * 1440, 30 * 1440 + 1, 30 * 1440 + 2, 60 * 1440, 61 * 1440] + [i * 600 for i in range(150)]
+    rows = [(i, 1, start + dt.timedelta(minutes=m), "a") for i, m in enumerate(minutes)] + [(900, 1, None, "a")]
+    activity = spark.createDataFrame(rows, "event_id long, user_id long, ts timestamp_ntz, location string").withColumn("wib", F.col("ts"))
+    got = {row["event_id"]: row["frequency"] for row in behaviour.behaviour_risk(activity).collect()}
+    for i, _, ts, _ in rows[:-1]:
+        count = sum(1 for row in rows[:-1] if ts - dt.timedelta(days=30) <= row[2] <= ts)
+        assert got[i] == (1.0 if count > 50 else 0.6 if count > 20 else 0.2), (i, count)
+    assert got[900] == 0.2
