@@ -9,6 +9,10 @@ and stored provider pages into log lines and asset links.
 
 from __future__ import annotations
 
+import html
+import re
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -269,6 +273,22 @@ def resolve_url(base: Column, href: Column) -> Column:
             .otherwise(F.concat(origin, clean_path, rest)))
 
 
+def _anchor_hrefs(page: Column) -> Column:
+    """The ``href`` of every anchor of a page, as written; NULL for a failed page."""
+    anchors = F.regexp_extract_all(_strip_inert_html(page), F.lit(_ANCHOR_HREF), 0)
+    return F.transform(anchors, lambda a: F.coalesce(
+        F.nullif(F.regexp_extract(a, _ANCHOR_HREF, 1), F.lit("")),
+        F.nullif(F.regexp_extract(a, _ANCHOR_HREF, 2), F.lit("")),
+        F.regexp_extract(a, _ANCHOR_HREF, 3)))
+
+
+def _asset_urls(hrefs: Column) -> Column:
+    """Distinct absolute URLs of the links that name an asset."""
+    wanted = F.filter(hrefs, lambda h: h.contains(ASSET_MARKERS[0]) | h.contains(ASSET_MARKERS[1])
+                      | h.contains(ASSET_MARKERS[2]) | h.contains(ASSET_MARKERS[3]))
+    return F.array_distinct(F.transform(wanted, lambda h: resolve_url(F.col("base_url"), F.trim(h))))
+
+
 def harvest_asset_links(pages: DataFrame) -> DataFrame:
     """Distinct asset links per stored page, or a marker row.
 
@@ -277,17 +297,8 @@ def harvest_asset_links(pages: DataFrame) -> DataFrame:
     resolved against the page's base URL.  A page with no such link gives
     one ``NO_FILES`` row; a failed page (NULL html) gives ``CONNECTION_ERROR``.
     """
-    body = _strip_inert_html(F.col("html"))
-    anchors = F.regexp_extract_all(body, F.lit(_ANCHOR_HREF), 0)
-    hrefs = F.transform(anchors, lambda a: F.regexp_replace(
-        F.coalesce(F.nullif(F.regexp_extract(a, _ANCHOR_HREF, 1), F.lit("")),
-                   F.nullif(F.regexp_extract(a, _ANCHOR_HREF, 2), F.lit("")),
-                   F.regexp_extract(a, _ANCHOR_HREF, 3)), "&amp;", "&"))
-    wanted = F.filter(hrefs, lambda h: h.contains(ASSET_MARKERS[0]) | h.contains(ASSET_MARKERS[1])
-                      | h.contains(ASSET_MARKERS[2]) | h.contains(ASSET_MARKERS[3]))
-    links = pages.select("page_id", "psre_name", "base_url", "html",
-                         F.array_distinct(F.transform(F.transform(wanted, F.trim),
-                                                      lambda h: resolve_url(F.col("base_url"), h))).alias("_links"))
+    hrefs = F.transform(_anchor_hrefs(F.col("html")), lambda h: F.regexp_replace(h, "&amp;", "&"))
+    links = pages.select("page_id", "psre_name", "base_url", "html", _asset_urls(hrefs).alias("_links"))
     found = (links.filter(F.col("html").isNotNull() & (F.size("_links") > 0))
              .select("page_id", "psre_name", F.explode("_links").alias("url"), F.lit("FOUND").alias("status")))
     markers = links.filter(F.col("html").isNull() | (F.size("_links") == 0)).select(
@@ -301,6 +312,80 @@ def provider_asset_links(harvested: DataFrame) -> DataFrame:
     return harvested.filter(F.col("status") == "FOUND").select("psre_name", "url").distinct()
 
 
+_ENTITY = re.compile(r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);")
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _decode_entities(hrefs: pd.Series) -> pd.Series:
+    """Links with every HTML entity (named or numeric, closed by ``;``) replaced by its character."""
+    return hrefs.map(lambda links: None if links is None else [_ENTITY.sub(lambda m: html.unescape(m[0]), h) for h in links])
+
+
+def _with_asset_links(pages: DataFrame, *columns: str) -> DataFrame:
+    """One row per stored page row and distinct asset link (``url``) on it."""
+    decoded = pages.select("base_url", *columns, _decode_entities(_anchor_hrefs(F.col("html"))).alias("_hrefs"))
+    return decoded.select("base_url", *columns, F.explode(_asset_urls(F.col("_hrefs"))).alias("url"))
+
+
+def provider_asset_gaps(pages: DataFrame, manifest: DataFrame, as_of_epoch_seconds: int) -> DataFrame:
+    """Every asset that providers link to, and whether a copy is held.
+
+    One row per provider and distinct link, with the local file name that a download gets, ``held``
+    when the file listing has that name in any case, and the number of stored page rows that carry
+    the link.  Failed pages and pages without asset links give no row.
+    """
+    links = _with_asset_links(pages, "psre_name").groupBy("psre_name", "url").agg(F.count(F.lit(1)).alias("pages"))
+    named = links.withColumn("file_name", asset_name(F.col("psre_name"), F.col("url"), as_of_epoch_seconds))
+    held = manifest.filter(~F.col("is_dir")).select(F.lower("file_name").alias("_held")).distinct()
+    return named.join(held, F.lower("file_name") == F.col("_held"), "left").select(
+        "psre_name", "url", "file_name", F.col("_held").isNotNull().alias("held"), "pages")
+
+
+def published_periods(pages: DataFrame) -> DataFrame:
+    """When each asset link stood on a provider's page: one row per unbroken run of captures.
+
+    A page is a provider and base URL.  Its captures are the readable stored pages in order of
+    ``captured_at``; those of one time count as one capture with the links of all.  ``published`` is
+    the run's first capture and ``withdrawn`` the page's first capture without the link, NULL while
+    the link still stands.  Failed pages count neither way, and neither do rows without a time.
+
+    Each link opens at its capture and closes at the next one.  Where a run goes on, both fall on
+    the same time and cancel out in a grouped sum, so that only the ends of runs are sorted by link.
+    """
+    page = ["psre_name", "base_url"]
+    readable = pages.filter(F.col("html").isNotNull() & F.col("captured_at").isNotNull())
+    captures = readable.select(*page, "captured_at").distinct().withColumn(
+        "_next", F.lead("captured_at").over(Window.partitionBy(*page).orderBy("captured_at")))
+    captures = captures.select(*[F.col(c).alias(f"_{c}") for c in (*page, "captured_at")], "_next")
+    links = _with_asset_links(readable, "psre_name", "captured_at").distinct()
+    same_capture = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*page, "captured_at")]
+    ends = links.join(captures, same_capture).select(*page, "url", F.explode(F.array(
+        F.struct(F.col("captured_at").alias("at"), F.lit(1).alias("step")),
+        F.struct(F.col("_next").alias("at"), F.lit(-1).alias("step")))).alias("_end"))
+    ends = (ends.filter(F.col("_end.at").isNotNull()).groupBy(*page, "url", F.col("_end.at").alias("published"))
+            .agg(F.sum("_end.step").alias("_step")).filter(F.col("_step") != 0))
+    following = Window.partitionBy(*page, "url").orderBy("published")
+    return (ends.withColumn("withdrawn", F.lead("published").over(following)).filter(F.col("_step") > 0)
+            .select(*page, "url", "published", "withdrawn"))
+
+
+def provider_days(log: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Attempts, downloads and held files per cleaned provider name and fetch date.
+
+    ``log`` is :func:`read_crawl_log` output.  Downloads are counted by file name before the file
+    listing is joined, so a name or provider with very many lines is one row there.
+    """
+    name = F.when(F.col("status") == SUCCESS, regex_trim(F.col("file_name")))
+    counted = log.groupBy(F.upper(regex_trim(F.col("psre_name"))).alias("psre_name"),
+                          F.to_date("timestamp").alias("fetch_date"), name.alias("_name")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("status") == SUCCESS).alias("harvested"),
+        F.count_if(F.col("status") == "SUCCESS_CACHED").alias("cached"))
+    joined = counted.join(_held_names(manifest), F.col("_name") == F.col("_held"), "left")
+    held = F.sum(F.when(F.col("_held").isNotNull(), F.col("harvested")).otherwise(0))
+    return joined.groupBy("psre_name", "fetch_date").agg(
+        *[F.sum(c).alias(c) for c in ("attempts", "harvested", "cached")], held.alias("held"))
+
+
 def log_line_numbers(raw: DataFrame) -> DataFrame:
     """Add ``line`` (position from 1) to a log read from Parquet files.
 

@@ -405,3 +405,11 @@ def audit_warehouse(spark, tables: dict[str, DataFrame | None]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def check_audit(audit: DataFrame) -> None:
+    """Raise an error unless an audit found every table, no orphan and no duplicate."""
+    faults = audit.filter(F.col("n").isNull() | (F.col("n") > 0)).collect()  # a row per table and key at most
+    if faults:
+        raise ValueError("the warehouse has faults: " + "; ".join(
+            f"{f['check']} {f['table_name']}.{f['column_name']}: {f['n']}" for f in faults))

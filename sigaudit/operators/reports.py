@@ -184,3 +184,16 @@ def issuer_risk_summary(scored: DataFrame) -> DataFrame:
 def organization_risk_summary(scored: DataFrame) -> DataFrame:
     """Per organization: rows, mean final risk, critical count, last signing."""
     return _risk_summary(scored, "organization", F.max("signing_time").alias("last_signing"))
+
+
+def daily_trust(fact: DataFrame) -> DataFrame:
+    """Facts, trusted and expired ones, and the files or requests behind them, per source and day.
+
+    The source is ``gateway`` for requests, else ``json`` or ``pdf`` by the file's extension.
+    """
+    origin = F.col("arrival.source_id")
+    source = (F.when(F.col("grain") == "document", F.lit("gateway"))
+              .when(F.lower(origin).endswith(".pdf"), F.lit("pdf")).otherwise(F.lit("json")))
+    return fact.groupBy(source.alias("source"), "signing_date").agg(
+        F.count(F.lit(1)).alias("facts"), F.count_if(F.col("is_trusted") == 1).alias("trusted"),
+        F.count_if(F.col("is_expired") == 1).alias("expired"), F.count_distinct(origin).alias("documents"))

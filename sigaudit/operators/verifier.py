@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from sigaudit.functions.timecols import epoch_ms_to_wib
+from sigaudit.functions.validity import clean_validity_text, validity_end
 from sigaudit.operators import loaders, pdf_corpus
 from sigaudit.sources import staging
 
@@ -48,3 +50,20 @@ def verification_report(files: DataFrame, whitelist: DataFrame, as_of_wib: Colum
         F.size(data).cast("int").alias("n_entries"),
         F.to_json(data).alias("data"),
     )
+
+
+def validity_at_signing(files: DataFrame, whitelist: DataFrame, as_of_wib: Column) -> DataFrame:
+    """Whether each signature's certificate had run out when the document was signed, or only since.
+
+    One row per signature of every readable staged file.  The signing time is the envelope's
+    timestamp, or the modification time of a PDF, in WIB and whole seconds.  Where that or the end
+    of validity is missing or unreadable, the verdict is ``UNKNOWN``.
+    """
+    signatures = loaders.file_entries(files, whitelist, as_of_wib).filter(~F.col("failed"))
+    timed = signatures.select("path", "pos", epoch_ms_to_wib("event_ms").alias("signing_time"),
+                              clean_validity_text(F.col("validity")).alias("_end_text"))
+    timed = timed.select("path", "pos", "signing_time", validity_end(F.col("_end_text"), cleaned=True).alias("valid_until"))
+    signed, until = F.col("signing_time"), F.col("valid_until")
+    return timed.withColumn("verdict", F.when(signed.isNull() | until.isNull(), F.lit("UNKNOWN"))
+                            .when(until < signed, F.lit("EXPIRED_AT_SIGNING"))
+                            .when(until < as_of_wib, F.lit("EXPIRED_SINCE")).otherwise(F.lit("VALID")))

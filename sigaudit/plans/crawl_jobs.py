@@ -106,3 +106,30 @@ def refresh_crawl_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_plan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = read_table(spark, data_dir, "staging_manifest")
     return crawl.retention_plan(manifest, instant_literal(D.AS_OF_UTC), D.RETENTION_SECONDS)
+
+
+def provider_asset_gaps_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every asset that providers publish on their pages, and whether a copy is held."""
+    return crawl.provider_asset_gaps(read_table(spark, data_dir, "stored_pages"),
+                                     read_table(spark, data_dir, "staging_manifest"), _as_of_epoch_seconds())
+
+
+def published_periods_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each asset appeared on a provider's page and when it was withdrawn."""
+    return crawl.published_periods(read_table(spark, data_dir, "stored_pages"))
+
+
+def crawl_cycle_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One crawl cycle: log the new fetches, refresh the cleaned table, report each provider's days.
+
+    The stored log is read in place; new lines are appended to the log under ``root``, where the
+    cleaned table stands too.  A cycle that runs again over the same fetches logs them again, as exact
+    duplicates, which the report counts once.
+    """
+    root = root or scratch_path(spark, "crawl-cycle")
+    log_io.append_crawl_log(crawl.outcomes_as_log_lines(_outcomes(spark, data_dir)), f"{root}/log")
+    whole = _raw_log(spark, data_dir).select(*crawl.LOG_COLUMNS).unionByName(
+        log_io.read_crawl_log_text(spark, f"{root}/log"))
+    every_line = crawl.read_crawl_log(whole, distinct=False)
+    log_io.refresh_crawl_table(crawl.clean_crawl_log(every_line, ntz_literal(D.AS_OF_WIB)), f"{root}/clean")
+    return crawl.provider_days(crawl.read_crawl_log(whole), read_table(spark, data_dir, "staging_manifest"))

@@ -112,6 +112,12 @@ def verification_report_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                         ntz_literal(D.AS_OF_WIB), as_of_epoch_ms())
 
 
+def validity_at_signing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged signature with the end of its certificate, seen from the time of signing."""
+    return verifier.validity_at_signing(staged_listing(spark, data_dir), read_table(spark, data_dir, "provider_whitelist"),
+                                        ntz_literal(D.AS_OF_WIB))
+
+
 def staged_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole staging folder, which two tables list."""
     files, pdfs = read_tables(spark, data_dir, "staged_files", "staged_pdfs")

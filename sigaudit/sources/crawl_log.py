@@ -8,14 +8,12 @@ version beside the earlier ones, and readers take the newest complete one.
 
 from __future__ import annotations
 
-import uuid
-
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sigaudit.operators.crawl import CLEAN_LOG_SCHEMA, LOG_COLUMNS
+from sigaudit.sources.versions import exists, locate, newest_version, next_version
 
 TEXT_LOG_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LOG_COLUMNS])
 
@@ -26,17 +24,6 @@ HEADER_FILE = "header.csv"
 QUOTING = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The file system of ``path`` and the path in its terms."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    files, place = _locate(spark, path)
-    return files.exists(place)
-
-
 def read_crawl_log_text(spark: SparkSession, path: str) -> DataFrame:
     """The raw log as text columns.
 
@@ -45,9 +32,9 @@ def read_crawl_log_text(spark: SparkSession, path: str) -> DataFrame:
     it lacks one of the five columns, it keeps its own columns, which the report
     reader turns into an empty result.
     """
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], TEXT_LOG_SCHEMA)
-    if _exists(spark, f"{path}/{HEADER_FILE}"):
+    if exists(spark, f"{path}/{HEADER_FILE}"):
         return (spark.read.schema(TEXT_LOG_SCHEMA).options(**QUOTING).option("multiLine", True)
                 .option("pathGlobFilter", "part-*").csv(path))
     return (spark.read.option("header", True).option("escape", '"')
@@ -61,7 +48,7 @@ def append_crawl_log(lines: DataFrame, path: str) -> None:
     adds part files without one.  The files joined in order of their names are
     one CSV file, and the log grows by exactly the appended rows.
     """
-    files, header = _locate(lines.sparkSession, f"{path}/{HEADER_FILE}")
+    files, header = locate(lines.sparkSession, f"{path}/{HEADER_FILE}")
     if not files.exists(header):
         out = files.create(header, False)
         out.write(bytearray(",".join(LOG_COLUMNS) + "\n", "utf-8"))
@@ -70,21 +57,12 @@ def append_crawl_log(lines: DataFrame, path: str) -> None:
      .write.mode("append").options(**QUOTING).csv(path))
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    """Names of the table's complete versions, oldest first."""
-    files, place = _locate(spark, path)
-    if not files.exists(place):
-        return []
-    names = [status.getPath().getName() for status in files.listStatus(place)]
-    return sorted(name for name in names if name.startswith("version-") and _exists(spark, f"{path}/{name}/_SUCCESS"))
-
-
 def read_crawl_table(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete version of the cleaned crawl table, or an empty table when there is none."""
-    versions = _versions(spark, path)
-    if not versions:
+    version = newest_version(spark, path)
+    if version is None:
         return spark.createDataFrame([], CLEAN_LOG_SCHEMA)
-    table = spark.read.schema(CLEAN_LOG_SCHEMA).parquet(f"{path}/{versions[-1]}")
+    table = spark.read.schema(CLEAN_LOG_SCHEMA).parquet(version)
     return table.select(*CLEAN_LOG_SCHEMA.fieldNames())
 
 
@@ -98,8 +76,6 @@ def refresh_crawl_table(clean: DataFrame, path: str) -> DataFrame:
     """
     spark = clean.sparkSession
     if not clean.isEmpty():
-        versions = _versions(spark, path)
-        number = int(versions[-1].split("-")[1]) + 1 if versions else 1
         (clean.select(*CLEAN_LOG_SCHEMA.fieldNames()).hint("rebalance", "fetch_date")
-         .write.partitionBy("fetch_date").parquet(f"{path}/version-{number:010d}-{uuid.uuid4().hex[:8]}"))
+         .write.partitionBy("fetch_date").parquet(next_version(spark, path)))
     return read_crawl_table(spark, path)

@@ -17,6 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sigaudit.sources.tables import table_path
@@ -105,10 +106,15 @@ class Warehouse:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(name))
 
-    def create(self, name: str) -> None:
-        """Write an empty table that does not exist yet."""
-        writer = self.spark.createDataFrame([], SCHEMAS[name]).write.mode("errorifexists")
-        writer.partitionBy(*PARTITIONS.get(name, ())).parquet(self.path(name))
+    def create(self, name: str, rows: DataFrame | None = None) -> None:
+        """Write a table that does not exist yet: ``rows``, or none."""
+        schema, parts = SCHEMAS[name], PARTITIONS.get(name, ())
+        if rows is None:
+            rows = self.spark.createDataFrame([], schema)
+        elif parts:
+            rows = rows.hint("rebalance", *parts)
+        typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        typed.write.mode("errorifexists").partitionBy(*parts).parquet(self.path(name))
 
     def register_views(self) -> list[str]:
         """Expose every table to SQL as a temporary view of the same name."""

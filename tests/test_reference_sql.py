@@ -53,6 +53,7 @@ JOBS = {
     "name_assets": C.name_assets_report,
     "classify_fetches": C.classify_fetches_report,
     "append_crawl_log": C.append_crawl_log_report,
+    "run_crawl_cycle": C.crawl_cycle_report,
     "read_crawl_targets": C.read_crawl_targets_report,
     "retention_plan": C.retention_plan_report,
     "scan_staging": I.scan_staging_report,
@@ -62,6 +63,7 @@ JOBS = {
     "localize_event_time": I.localize_event_time_report,
     "document_ltv_rollup": I.document_ltv_rollup_report,
     "load_dim_date": W.load_dim_date_report,
+    "remove_reloaded_facts": W.remove_reloaded_facts_report,
 }
 
 
