@@ -4,13 +4,17 @@ A byte goes when it lies in a string of 50 bytes that also starts in a document
 smaller id.  Comparing all such strings would shuffle many times the corpus, so they
 are narrowed down first:
 
-1. Every string is named by its anchor, the smallest hash of the 24-byte pieces inside
+1. Every string is named by its anchor, the smallest hash of the 32-byte pieces inside
    it.  Equal strings have equal anchors, and neighbouring strings mostly share theirs:
    a document falls into stretches of strings with one anchor.
 2. Only stretches whose anchor two documents share are looked at again.  Of equal
    stretches, all but the first document's go whole.
-3. Where the stretches of one anchor differ, as they do at the ends of a passage, one
-   copy of each is compared string by string.
+3. Where the stretches of one anchor differ, as they do at the ends of a passage, the
+   first copy of each is compared string by string.
+
+Each step reads the texts again and picks what it needs by a bit filter over the step
+before, so only hashes and places are shuffled and stored, never the texts.  What a filter
+lets pass in vain is told apart by the comparison that follows.
 
 All groupings are merged inside each task first, so a passage that many documents share
 is spread like any other.
@@ -33,9 +37,11 @@ from sigaudit.llm.storage import discard, stored
 
 #: Length in bytes of the strings that are compared, and of the pieces that anchor them.
 LENGTH = 50
-PIECE = 24
+PIECE = 32
 #: Text bytes that are worked on at once, which bounds the arrays of a task.
 WORKING_BYTES = 1 << 20
+#: Bits in a filter for each of its members.
+FILTER_BITS = 16
 
 
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -57,69 +63,76 @@ def smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - span)], values[width - span:]) if width > span else values
 
 
-def stretches(texts: pa.StringArray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Neighbouring strings of a text with one anchor: the anchor, the text's number, their first place and their number."""
-    data, offsets = text_bytes(texts)
+def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring strings of a text with one anchor: the anchor, the text's number, where they begin in ``data`` and their number."""
     count = len(data) - length + 1
     if count <= 0:
         return np.zeros(0, dtype=np.uint64), *(np.zeros(0, dtype=np.int64),) * 3
     anchors = smallest_in_window(string_hashes(data, PIECE), length - PIECE + 1)
-    owner = np.repeat(np.arange(len(texts)), np.diff(offsets))[:count]
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:count]
     inside = np.arange(count) + length <= offsets[owner + 1]
     new = np.ones(count, dtype=bool)
     new[1:] = (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1]) | (inside[1:] != inside[:-1])
     begins = np.flatnonzero(new)
     sizes = np.diff(begins, append=count)[inside[begins]]
     begins = begins[inside[begins]]
-    return anchors[begins], owner[begins], begins - offsets[owner[begins]], sizes
+    return anchors[begins], owner[begins], begins, sizes
+
 
+def stretch_keys(strings: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each stretch, made from the hashes of its ``strings`` in their order."""
+    up, down = powers(max(SLICE_BYTES, 1 << len(strings).bit_length()))
+    sums = np.zeros(len(strings) + 1, dtype=np.uint64)
+    np.cumsum(strings * up[:len(strings)], out=sums[1:])
+    return mixed((sums[begins + sizes] - sums[begins]) * down[begins])
 
-def _anchors(batches: Iterator[pa.RecordBatch], length: int, likely: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
-    """The anchors of every document, each about once; only those that pass the filter, if there is one."""
+
+def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The anchors of every document, each about once."""
     for batch in batches:
         texts = text_column(batch)
         for start, end in text_slices(texts, WORKING_BYTES):
-            anchors, owner, _, _ = stretches(texts[start:end], length)
-            if likely is not None:
-                kept = passes(likely.value, anchors)
-                anchors, owner = anchors[kept], owner[kept]
+            anchors, owner, _, _ = stretches(*text_bytes(texts[start:end]), length)
             yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), batch.column("doc_id").take(pa.array(start + owner))],
                                              ["anchor", "doc_id"])
 
 
-def _shared_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The stretches of every document whose anchor is among its ``anchors``, with their bytes."""
+def _shared_stretches(batches: Iterator[pa.RecordBatch], length: int, shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The stretches of every document whose anchor passes the filter."""
     for batch in batches:
-        texts, shared = text_column(batch), batch.column("anchors")
+        texts = text_column(batch)
         for start, end in text_slices(texts, WORKING_BYTES):
-            anchors, owner, place, sizes = stretches(texts[start:end], length)
-            # An anchor that another document of the slice shares adds a few stretches too many, never one too few.
-            wanted = np.isin(anchors, np.unique(shared[start:end].flatten().to_numpy(zero_copy_only=False).view(np.uint64)))
-            anchors, owner, place, sizes = anchors[wanted], owner[wanted], place[wanted], sizes[wanted]
             data, offsets = text_bytes(texts[start:end])
-            begins = (offsets[owner] + place).tolist()
-            whole = data.tobytes()
-            parts = [whole[begin:begin + size] for begin, size in zip(begins, (sizes + length - 1).tolist())]
-            rows = pa.array(start + owner)
+            found = stretches(data, offsets, length)
+            likely = passes(shared.value, found[0])
+            anchors, owner, begins, sizes = (column[likely] for column in found)
+            keys, rows = stretch_keys(string_hashes(data, length), begins, sizes), pa.array(start + owner)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchors.view(np.int64)), pa.array(parts, pa.binary()), batch.column("doc_id").take(rows),
-                 batch.column("text_key").take(rows), pa.array(place), pa.array(sizes)],
-                ["anchor", "part", "doc_id", "text_key", "place", "strings"])
+                [pa.array(anchors.view(np.int64)), pa.array(keys.view(np.int64)), batch.column("doc_id").take(rows),
+                 batch.column("text_key").take(rows), pa.array(begins - offsets[owner]), pa.array(sizes)],
+                ["anchor", "part_key", "doc_id", "text_key", "place", "strings"])
 
 
-def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The hash of every string of every ``part``, and its place there."""
+def _strings(batches: Iterator[pa.RecordBatch], length: int, rivals: Broadcast, repeated: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
+    """The strings of stretches that pass the filter ``rivals``; only those that pass ``repeated`` too, if it is given."""
     for batch in batches:
-        parts = batch.column("part").cast(pa.binary())
-        for start, end in text_slices(parts, WORKING_BYTES):
-            data, offsets = text_bytes(parts[start:end])
+        texts, doc_ids = text_column(batch), batch.column("doc_id").to_numpy().view(np.uint64)
+        for start, end in text_slices(texts, WORKING_BYTES):
+            data, offsets = text_bytes(texts[start:end])
+            anchors, owner, begins, sizes = stretches(data, offsets, length)
             hashes = string_hashes(data, length)
-            owner = np.repeat(np.arange(end - start), np.diff(offsets))[:len(hashes)]
-            inside = np.arange(len(hashes)) + length <= offsets[owner + 1]
-            place, rows = (np.arange(len(hashes)) - offsets[owner])[inside], pa.array(start + owner[inside])
+            likely = passes(rivals.value, stretch_keys(hashes, begins, sizes) ^ doc_ids[start + owner])
+            anchors, owner, begins, sizes = anchors[likely], owner[likely], begins[likely], sizes[likely]
+            stretch = np.repeat(np.arange(len(sizes)), sizes)
+            at = np.arange(len(stretch)) + (begins - np.cumsum(sizes) + sizes)[stretch]
+            if repeated is not None:
+                wanted = passes(repeated.value, hashes[at])
+                stretch, at = stretch[wanted], at[wanted]
+            rows = pa.array(start + owner[stretch])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("anchor").take(rows), pa.array(hashes[inside].view(np.int64)), batch.column("part_key").take(rows), batch.column("first").take(rows),
-                 pa.array(place)], ["anchor", "string", "part_key", "first", "offset"])
+                [pa.array(anchors[stretch].view(np.int64)), pa.array(hashes[at].view(np.int64)), batch.column("doc_id").take(rows),
+                 batch.column("text_key").take(rows), pa.array(at - offsets[owner[stretch]])],
+                ["anchor", "string", "doc_id", "text_key", "place"])
 
 
 def without_spans(data: bytes, places: np.ndarray, strings: np.ndarray, length: int) -> tuple[bytes, int]:
@@ -165,47 +178,40 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """For each text the neighbouring ``spans`` of strings that an earlier document has: their first ``place`` and number (``strings``)."""
-    columns = "anchor long, doc_id long"
-    anchors = texts.select("doc_id", "text").mapInArrow(lambda batches: _anchors(batches, length), columns)
-    shared = stored(anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                    .filter("first < last").select("anchor"), "anchors-of-several")
-    likely = texts.sparkSession.sparkContext.broadcast(bit_filter(shared, "anchor", 16))
-    anchors = texts.select("doc_id", "text").mapInArrow(lambda batches: _anchors(batches, length, likely), columns)
-    wanted = stored(anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "shared-anchors")
-    found = stored(texts.join(wanted, "doc_id").mapInArrow(
-        lambda batches: _shared_stretches(batches, length),
-        "anchor long, part binary, doc_id long, text_key long, place long, strings long")
-        .withColumn("part_key", F.xxhash64("part")), "shared-stretches")
-    discard(wanted)
-    discard(shared)
-    likely.destroy()
-
-    # Bytes are kept no longer than they are compared; places refer to them by anchor and key.
-    parts = stored(found.groupBy("anchor", "part_key", "part").agg(F.min("doc_id").alias("first")), "different-stretches")
-    places = stored(found.drop("part"), "stretch-places")
+    spark = texts.sparkSession
+    texts = texts.filter("doc_id IS NOT NULL")  # neither earlier nor later than any other
+    several = stored(texts.select("doc_id", "text").mapInArrow(lambda batches: _anchors(batches, length), "anchor long, doc_id long")
+                     .groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                     .filter("first < last").select("anchor"), "anchors-of-several")
+    shared = spark.sparkContext.broadcast(bit_filter(several, "anchor", FILTER_BITS))
+    discard(several)
+    found = stored(texts.mapInArrow(lambda batches: _shared_stretches(batches, length, shared),
+                                    "anchor long, part_key long, doc_id long, text_key long, place long, strings long"), "shared-stretches")
+    shared.destroy()
+
+    # The anchor and the key together name a stretch, as the anchor and the hash of a string name that.
+    parts = stored(found.groupBy("anchor", "part_key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "different-stretches")
+    whole = stored(found.join(parts.filter("first < last").drop("last"), ["anchor", "part_key"]).filter("doc_id > first")
+                   .select("doc_id", "text_key", "place", "strings"), "repeated-stretches")
     discard(found)
-    rivals = (parts.groupBy("anchor").agg(F.min("first").alias("anchor_first"), F.min("part_key").alias("a"), F.max("part_key").alias("b"))
-              .filter("a < b").select("anchor", "anchor_first"))
-    compared = stored(parts.join(rivals, "anchor"), "rival-stretches")
-    firsts = stored(parts.drop("part"), "first-places")
-    discard(parts)
 
-    # Equal strings have equal anchors, so both hashes together name a string.
-    kinds = "anchor long, string long, part_key long, first long, offset long"
-    earliest = (compared.mapInArrow(lambda batches: _strings(batches, length), kinds)
-                .groupBy("anchor", "string").agg(F.min("first").alias("string_first"), F.max("first").alias("last")).filter("string_first < last"))
-    # Nothing is earlier than the first document with an anchor.
-    later = compared.filter("first > anchor_first").mapInArrow(lambda batches: _strings(batches, length), kinds)
-    offsets = stored(later.join(earliest, ["anchor", "string"]).filter("first > string_first")
-                     .groupBy("anchor", "part_key").agg(F.collect_set("offset").alias("offsets")), "repeated-offsets")
-    discard(compared)
-    known = firsts.join(offsets, ["anchor", "part_key"], "left")
-
-    placed = places.join(known, ["anchor", "part_key"]).filter("doc_id > first OR offsets IS NOT NULL")
-    whole = F.array(F.struct("place", "strings"))
-    single = F.transform("offsets", lambda offset: F.struct((F.col("place") + offset).alias("place"), F.lit(1).cast("long").alias("strings")))
-    spans = stored(placed.select("doc_id", "text_key", F.inline(F.when(F.col("doc_id") > F.col("first"), whole).otherwise(single)))
-                   .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("place", "strings")).alias("spans")), "repeated-spans")
-    for table in (places, firsts, offsets):
+    differing = parts.groupBy("anchor").agg(F.min("part_key").alias("a"), F.max("part_key").alias("b")).filter("a < b").select("anchor")
+    copies = stored(parts.join(differing, "anchor").select(F.col("part_key").bitwiseXOR(F.col("first")).alias("copy")), "rival-stretches")
+    discard(parts)
+    rivals = spark.sparkContext.broadcast(bit_filter(copies, "copy", FILTER_BITS))
+    discard(copies)
+    kinds = "anchor long, string long, doc_id long, text_key long, place long"
+    earliest = stored(texts.mapInArrow(lambda batches: _strings(batches, length, rivals), kinds)
+                      .groupBy("anchor", "string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                      .filter("first < last").drop("last"), "repeated-strings")
+    repeated = spark.sparkContext.broadcast(bit_filter(earliest, "string", FILTER_BITS))
+    single = (texts.mapInArrow(lambda batches: _strings(batches, length, rivals, repeated), kinds)
+              .join(earliest, ["anchor", "string"]).filter("doc_id > first")
+              .select("doc_id", "text_key", "place", F.lit(1).cast("long").alias("strings")))
+    spans = stored(whole.unionByName(single).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("place", "strings")).alias("spans")),
+                   "repeated-spans")
+    for table in (whole, earliest):
         discard(table)
+    for sent in (rivals, repeated):
+        sent.destroy()
     return spans

@@ -40,6 +40,14 @@ def test_matches_brute_force(make_docs):
     assert len(found) == len(rows) and {tuple(row) for row in found} == brute_force(rows, 50)
 
 
+def test_no_text_is_stored_between_the_steps(make_docs, monkeypatch):
+    kinds, stored = {}, repeated_passages.stored
+    monkeypatch.setattr(repeated_passages, "stored", lambda df, purpose: kinds.update(df.dtypes) or stored(df, purpose))
+    text = "a passage that is repeated in another document, word for word"
+    repeated_passages.remove_repeated_passages(make_docs([(1, text), (2, f"before {text}"), (3, f"{text} after")])).collect()
+    assert kinds and not {"string", "binary"} & set(kinds.values())
+
+
 def test_window_minimum():
     values = np.random.default_rng(1).integers(100, size=60).astype(np.uint64)
     for width in (1, 2, 5, 35):
