@@ -14,8 +14,7 @@ accredited provider.
   annotations.  Encrypted files are rejects, and files with compressed object
   streams are marked because annotations there cannot be seen.
 * :func:`certificate_inventory` decodes the first certificate of each CMS
-  blob with a small DER reader running on executors (Arrow-batched pandas
-  UDF), then derives the signer, expiry and fingerprint with native columns.
+  blob with a small DER reader running on executors (a Python UDF), then derives the signer, expiry and fingerprint with native columns.
 * :func:`classify_signature_trust` and :func:`flag_annotated_documents` are
   column rules over those tables.
 """
@@ -25,7 +24,6 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -281,11 +279,8 @@ def read_first_certificate(blob: bytes | None) -> dict:
         return empty
 
 
-def _decode_certificates(blobs: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([read_first_certificate(b) for b in blobs], columns=CERT_SCHEMA.fieldNames())
-
-
-decode_certificate = F.pandas_udf(_decode_certificates, CERT_SCHEMA)
+# Row by row: a worker holds a few blobs at a time, however many signatures its partition has.
+decode_certificate = F.udf(read_first_certificate, CERT_SCHEMA, useArrow=False)
 
 
 def certificate_inventory(signatures: DataFrame, as_of_wib: Column) -> DataFrame:

@@ -124,3 +124,9 @@ def test_jobs_read_the_signed_pdfs_of_the_staging_folder(spark, sf0001):
     assert ingest_jobs.classify_signature_trust_report(spark, sf0001).count() == signatures
     flags = ingest_jobs.flag_annotated_documents_report(spark, sf0001)
     assert {row.hash_status for row in flags.collect()} == {"Valid", "Invalid"}
+
+
+def test_certificates_are_not_gathered_into_large_batches(spark):
+    blobs = spark.createDataFrame([(b"no certificate",)], "blob binary").select(pdf_corpus.decode_certificate("blob").alias("cert"))
+    assert "ArrowEvalPython" not in blobs._jdf.queryExecution().executedPlan().toString()
+    assert not blobs.first()["cert"]["decoded"]
