@@ -12,6 +12,7 @@ failure adds nothing twice.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sigaudit.operators import loaders
 from sigaudit.sources.warehouse import Warehouse
@@ -21,8 +22,11 @@ def run_staging_ingest(listing_stream: DataFrame, wh: Warehouse, checkpoint: str
                        as_of_wib: Column, as_of_ms: int, tenant_name: str) -> None:
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint(eager=True)
-        loaders.file_rejects(batch).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
-        loaders.load_signature_facts(batch, wh, as_of_wib, as_of_ms, tenant_name)
+        facts = loaders.load_signature_facts(batch, wh, as_of_wib, as_of_ms, tenant_name)
+        # Only what gave no fact can have been rejected, so nothing else is parsed again.
+        loaded = facts.select(F.col("arrival.source_id").alias("source_id"))
+        rest = batch.withColumn("source_id", loaders.file_source_id()).join(loaded, "source_id", "left_anti").drop("source_id")
+        loaders.file_rejects(rest).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
 
     query = (listing_stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

@@ -161,3 +161,14 @@ def test_staging_stream_loads_new_files_and_goes_on_past_bad_ones(spark, scratch
     assert run("staged_pdfs", [("c.pdf", signed_pdf())]) == ["/staging/a.json"] + ["/staging/c.pdf"] * 3
     rejects = {(r["path"], r["reason"]) for r in spark.read.parquet(f"{root}/rejects").collect()}
     assert rejects == {("file:/staging/bad.json", loaders.UNREADABLE), ("file:/staging/code.json", loaders.BAD_CODE)}
+
+
+def test_staging_stream_parses_loaded_files_once(spark, scratch, monkeypatch):
+    spark.createDataFrame([("Arka CA", 1)], "psre_name string, is_active int").write.parquet(f"{scratch}/provider_whitelist.parquet")
+    # Made-up files, one of them unreadable.
+    staged(spark, [("a.json", envelope("Ani")), ("bad.json", b"{")]).write.parquet(f"{scratch}/staged_files.parquet")
+    staged(spark, [("c.pdf", signed_pdf())]).write.parquet(f"{scratch}/staged_pdfs.parquet")
+    again, file_rejects = [], loaders.file_rejects
+    monkeypatch.setattr(loaders, "file_rejects", lambda files: again.extend(r["path"] for r in files.select("path").collect()) or file_rejects(files))
+    streaming_jobs.stream_ingest_staging_report(spark, scratch, os.path.join(scratch, "ingest"))
+    assert again == ["file:/staging/bad.json"]
