@@ -15,9 +15,9 @@ BITS_EACH = 1024
 LEAST_BITS, MOST_BITS = 1 << 16, 1 << 28
 
 
-def bit_filter(members: DataFrame, column: str, bits_each: int = BITS_EACH) -> np.ndarray:
-    """The filter over a column of hashes, built by Spark and collected as at most MOST_BITS bits."""
-    bits = min(MOST_BITS, max(LEAST_BITS, 1 << (bits_each * members.count()).bit_length()))
+def bit_filter(members: DataFrame, column: str, bits_each: int = BITS_EACH, most_bits: int = MOST_BITS) -> np.ndarray:
+    """The filter over a column of hashes, built by Spark and collected as at most ``most_bits`` bits (a power of two)."""
+    bits = min(most_bits, max(LEAST_BITS, 1 << (bits_each * members.count()).bit_length()))
     place = F.col(column).bitwiseAND(F.lit(bits - 1))
     words = (members.select(F.shiftright(place, 6).alias("word"), F.expr(f"shiftleft(1L, cast(`{column}` & 63 AS int))").alias("bit"))
              .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())

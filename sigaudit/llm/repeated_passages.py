@@ -40,8 +40,8 @@ LENGTH = 50
 PIECE = 32
 #: Text bytes that are worked on at once, which bounds the arrays of a task.
 WORKING_BYTES = 1 << 20
-#: Bits in a filter for each of its members.
-FILTER_BITS = 16
+#: Bits in a filter for each of its members, and the most bits of a filter.
+FILTER_BITS, MOST_BITS = 16, 1 << 29
 
 
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -113,15 +113,15 @@ def _shared_stretches(batches: Iterator[pa.RecordBatch], length: int, shared: Br
                 ["anchor", "part_key", "doc_id", "text_key", "place", "strings"])
 
 
-def _strings(batches: Iterator[pa.RecordBatch], length: int, rivals: Broadcast, repeated: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
-    """The strings of stretches that pass the filter ``rivals``; only those that pass ``repeated`` too, if it is given."""
+def _strings(batches: Iterator[pa.RecordBatch], length: int, shared: Broadcast, rivals: Broadcast, repeated: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
+    """The strings of stretches that pass the filters ``shared`` and ``rivals``; only those that pass ``repeated`` too, if it is given."""
     for batch in batches:
         texts, doc_ids = text_column(batch), batch.column("doc_id").to_numpy().view(np.uint64)
         for start, end in text_slices(texts, WORKING_BYTES):
             data, offsets = text_bytes(texts[start:end])
             anchors, owner, begins, sizes = stretches(data, offsets, length)
             hashes = string_hashes(data, length)
-            likely = passes(rivals.value, stretch_keys(hashes, begins, sizes) ^ doc_ids[start + owner])
+            likely = passes(shared.value, anchors) & passes(rivals.value, stretch_keys(hashes, begins, sizes) ^ doc_ids[start + owner])
             anchors, owner, begins, sizes = anchors[likely], owner[likely], begins[likely], sizes[likely]
             stretch = np.repeat(np.arange(len(sizes)), sizes)
             at = np.arange(len(stretch)) + (begins - np.cumsum(sizes) + sizes)[stretch]
@@ -183,11 +183,10 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     several = stored(texts.select("doc_id", "text").mapInArrow(lambda batches: _anchors(batches, length), "anchor long, doc_id long")
                      .groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                      .filter("first < last").select("anchor"), "anchors-of-several")
-    shared = spark.sparkContext.broadcast(bit_filter(several, "anchor", FILTER_BITS))
+    shared = spark.sparkContext.broadcast(bit_filter(several, "anchor", FILTER_BITS, MOST_BITS))
     discard(several)
     found = stored(texts.mapInArrow(lambda batches: _shared_stretches(batches, length, shared),
                                     "anchor long, part_key long, doc_id long, text_key long, place long, strings long"), "shared-stretches")
-    shared.destroy()
 
     # The anchor and the key together name a stretch, as the anchor and the hash of a string name that.
     parts = stored(found.groupBy("anchor", "part_key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "different-stretches")
@@ -198,20 +197,20 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     differing = parts.groupBy("anchor").agg(F.min("part_key").alias("a"), F.max("part_key").alias("b")).filter("a < b").select("anchor")
     copies = stored(parts.join(differing, "anchor").select(F.col("part_key").bitwiseXOR(F.col("first")).alias("copy")), "rival-stretches")
     discard(parts)
-    rivals = spark.sparkContext.broadcast(bit_filter(copies, "copy", FILTER_BITS))
+    rivals = spark.sparkContext.broadcast(bit_filter(copies, "copy", FILTER_BITS, MOST_BITS))
     discard(copies)
     kinds = "anchor long, string long, doc_id long, text_key long, place long"
-    earliest = stored(texts.mapInArrow(lambda batches: _strings(batches, length, rivals), kinds)
+    earliest = stored(texts.mapInArrow(lambda batches: _strings(batches, length, shared, rivals), kinds)
                       .groupBy("anchor", "string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                       .filter("first < last").drop("last"), "repeated-strings")
-    repeated = spark.sparkContext.broadcast(bit_filter(earliest, "string", FILTER_BITS))
-    single = (texts.mapInArrow(lambda batches: _strings(batches, length, rivals, repeated), kinds)
+    repeated = spark.sparkContext.broadcast(bit_filter(earliest, "string", FILTER_BITS, MOST_BITS))
+    single = (texts.mapInArrow(lambda batches: _strings(batches, length, shared, rivals, repeated), kinds)
               .join(earliest, ["anchor", "string"]).filter("doc_id > first")
               .select("doc_id", "text_key", "place", F.lit(1).cast("long").alias("strings")))
     spans = stored(whole.unionByName(single).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("place", "strings")).alias("spans")),
                    "repeated-spans")
     for table in (whole, earliest):
         discard(table)
-    for sent in (rivals, repeated):
+    for sent in (shared, rivals, repeated):
         sent.destroy()
     return spans
