@@ -13,6 +13,7 @@ short, which is the price for not packing the corpus in one place.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,7 +22,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from sigaudit.llm.hashed_tokens import text_column, text_slices
+from sigaudit.llm.hashed_tokens import text_bytes, text_column, text_slices
+from sigaudit.llm.piece_transducer import stretches
 
 CAPACITY = 4096
 END_TOKEN = 1
@@ -31,10 +33,20 @@ GROUP_ROWS = 2000
 #: Words whose tokens a Python worker remembers, and the longest such word in bytes.
 REMEMBERED_WORDS = 1 << 20
 LONGEST_REMEMBERED = 64
+#: Text bytes that are tokenised at once; longer documents are tokenised alone.
+WORKING_BYTES = 1 << 23
 #: Stands between new words while they are tokenised together.
 SEPARATOR = "\0"
 #: First byte of combining marks.  A capital before one is left to the tokenizer to lower.
-COMBINING = b"\xcc"
+COMBINING = 0xCC
+#: Marks that most tokenizers part from the letters next to them.
+MARKS = ".,;:!?"
+OTHER, BLANK, LETTER, MARK = 0, 1, 2, 3
+KINDS = np.full(256, OTHER, dtype=np.uint8)
+KINDS[[0x20, *range(0x09, 0x0E)]] = BLANK
+KINDS[[*string.ascii_letters.encode()]] = LETTER
+KINDS[[*MARKS.encode()]] = MARK
+LOWER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
 #: Sequence numbers of a task begin at its number times this.
 SEQUENCES_PER_TASK = 1 << 32
 
@@ -45,7 +57,8 @@ class WordTokens:
     """Token ids of texts, for tokenizers that never join what white space parts.
 
     Such a tokenizer gives a word the same ids wherever it stands, so each word is
-    tokenised once and its ids, as little-endian 32-bit numbers, are remembered.
+    tokenised once and its ids, as little-endian 32-bit numbers, are remembered.  Where the
+    tokenizer parts marks from letters, a mark is a word of its own.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -55,12 +68,33 @@ class WordTokens:
         self.tokenizer.encode_special_tokens = True  # a text that spells a control token holds ordinary text
         self.known: dict[bytes, bytes] = {}
         self.separator = self._ids(SEPARATOR)
+        self.model = self.tokenizer.model
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Small letters that reach the model as they are need no other step of the tokenizer.
+        self.letters_stay = self._parts(string.ascii_lowercase) == [string.ascii_lowercase] and not any(map(str.isalpha, added))
+        # One entry for each pair of neighbouring kinds: whether a word begins between them.
+        self.begins = np.zeros(16, dtype=bool)
+        self.begins[[4 * kind + BLANK for kind in (OTHER, LETTER, MARK)]] = True
+        self.begins[[4 * LETTER + MARK, 4 * MARK + LETTER]] = all(self._parts(f"a{mark}a") == ["a", mark, "a"] for mark in MARKS)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
+    def _parts(self, text: str) -> list[str]:
+        """What the tokenizer's model gets of a text."""
+        normalizer, pre_tokenizer = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [part for part, _ in pre_tokenizer.pre_tokenize_str(text)] if pre_tokenizer else [text]
+
     def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of words that are not known yet, tokenised in one go."""
+        """Ids of words that are not known yet."""
+        plain = [word for word in words if word.isalpha() and word.islower()] if self.letters_stay else []
+        found = {word: np.array([token.id for token in self.model.tokenize(word.decode())], dtype="<u4").tobytes() for word in plain}
+        rest = [word for word in words if word not in found]
+        return found | self._learn_together(rest) if rest else found
+
+    def _learn_together(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of words that are tokenised in one go."""
         texts = [word.decode() for word in words]
         ids = self._ids(f" {SEPARATOR} ".join(texts))
         cuts = np.flatnonzero(ids == self.separator[0]) if len(self.separator) == 1 else ()
@@ -69,20 +103,34 @@ class WordTokens:
         data = ids.tobytes()
         return {word: data[4 * start:4 * end] for word, start, end in zip(words, [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)])}
 
+    def _words(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """All words in a row, each with the blanks before it, and the number of each text's first, ending with their number."""
+        data, offsets = text_bytes(pa.array(texts, pa.string()))
+        lower = LOWER[data]
+        for row in np.unique(np.searchsorted(offsets, np.flatnonzero(data == COMBINING), "right") - 1):
+            lower[offsets[row]:offsets[row + 1]] = data[offsets[row]:offsets[row + 1]]
+        kind = KINDS[data]
+        begins = np.ones(len(data), dtype=bool)
+        begins[1:] = self.begins[4 * kind[:-1] + kind[1:]]
+        begins[offsets[:-1][offsets[:-1] < len(data)]] = True
+        starts = np.flatnonzero(begins)
+        words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(lower)])
+        return words.dictionary_encode(), np.searchsorted(starts, offsets)
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        data = [text.encode() for text in texts]
-        words = [(text if COMBINING in text else text.lower()).split() for text in data]
-        new = set().union(*words) - self.known.keys()
-        fresh = self._learn(list(new)) if new else {}
+        places, bounds = self._words(texts)
+        words = [word.strip() for word in places.dictionary.to_numpy(zero_copy_only=False)]
+        found = list(map(self.known.get, words))
+        fresh = self._learn(list({word for word, ids in zip(words, found) if ids is None}))
+        found = [fresh[word] if ids is None else ids for word, ids in zip(words, found)]
         if len(self.known) + len(fresh) > REMEMBERED_WORDS:
-            fresh |= {word: self.known[word] for word in set().union(*words) - new}
             self.known = {}
-        self.known.update(fresh)
-        found = [b"".join(map(self.known.__getitem__, row)) for row in words]
-        for word in fresh:
-            if len(word) > LONGEST_REMEMBERED:
-                del self.known[word]
-        return found
+        self.known.update((word, ids) for word, ids in fresh.items() if len(word) <= LONGEST_REMEMBERED)
+        lengths, used = np.array([len(ids) // 4 for ids in found], dtype=np.int64), places.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(lengths[used])])
+        data = np.frombuffer(b"".join(found), dtype="<u4")[stretches(np.cumsum(lengths)[used] - lengths[used], lengths[used])].tobytes()
+        cuts = (4 * ends[bounds]).tolist()
+        return [data[start:end] for start, end in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -141,7 +189,7 @@ def _pack(batches: Iterator[pa.RecordBatch], tokenizer_json: str, capacity: int,
         texts = text_column(batch)
         for first in range(0, len(texts), GROUP_ROWS):
             group = texts[first:first + GROUP_ROWS]
-            ids = [row + end for a, b in text_slices(group) for row in tokens.encode(group[a:b].to_pylist())]
+            ids = [row + end for a, b in text_slices(group, WORKING_BYTES) for row in tokens.encode(group[a:b].to_pylist())]
             # Longest first: what comes last is short and fills the gaps.
             pieces = sorted(((length, row, start) for row, data in enumerate(ids) for start, length in pieces_of(len(data) // 4, capacity)),
                             key=lambda piece: -piece[0])

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from sigaudit.llm import sequence_packing as packing
 
@@ -92,5 +92,20 @@ def test_words_are_forgotten_but_never_wrong(tokenizer_file, monkeypatch):
         assert np.frombuffer(tokens.encode([text])[0], dtype="<u4").tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_a_word_is_learned_once_whatever_mark_follows(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        tokens = packing.WordTokens(file.read())
+    text = "The end, the end. An end;the (end), l'été, fin.'s"
+    assert np.frombuffer(tokens.encode([text])[0], dtype="<u4").tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids
+    assert {b"end", b",", b".", b";"} <= tokens.known.keys() and not {b"end,", b"end.", b"end;the"} & tokens.known.keys()
+
+
+def test_marks_stay_with_their_word_if_the_tokenizer_joins_them():
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "end": 1, "end,": 2, ",": 3}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    found = packing.WordTokens(tokenizer.to_str()).encode(["end, end", "", "end end,"])
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in found] == [[2, 1], [], [1, 2]]
+
+
 def test_empty_table(make_docs, tokenizer_file):
     assert packing.pack_documents(make_docs([]), tokenizer_file).collect() == []
