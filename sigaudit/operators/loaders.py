@@ -13,7 +13,7 @@ lists is not even parsed again, so loading the same input twice adds nothing and
 reads the stored facts.  Only a load that broke off, which the ledger shows as begun but not
 finished, is compared with the facts that it left.  Keys are SHA-1 of natural keys and
 verification IDs hash the source, its content and the entry position.  The batch is
-checkpointed before writing so that all tables are written from the same rows.
+written once before loading: all tables are made from the same rows, and each reads only its columns.
 
 Hot keys (one company or issuer holding a large share of rows) only ever
 appear on the probe side of joins against small dimension tables or inside
@@ -33,6 +33,7 @@ from sigaudit.functions.identity import file_document_id, file_fingerprint, sha1
 from sigaudit.functions.timecols import epoch_ms_to_wib, instant_epoch_micros, wall_clock_digits, wall_clock_text
 from sigaudit.functions.validity import clean_validity_text, validity_columns
 from sigaudit.operators import enrich, pdf_corpus
+from sigaudit.session import written_once
 from sigaudit.sources import gateway as gateway_src
 from sigaudit.sources import staging
 from sigaudit.sources.warehouse import SCHEMAS, Warehouse
@@ -65,9 +66,9 @@ def date_columns(wib: Column) -> dict[str, Column]:
     }
 
 
-def with_accreditation(batch: DataFrame, whitelist: DataFrame, dn_col: str = "issuer_dn_key") -> DataFrame:
-    matches = enrich.accredited_matches(batch.select(F.col(dn_col).alias("dn")), whitelist)
-    return batch.join(matches, batch[dn_col] == matches["dn"], "left").withColumn(
+def with_accreditation(issuers: DataFrame, whitelist: DataFrame, dn_col: str = "issuer_dn_key") -> DataFrame:
+    matches = enrich.accredited_matches(issuers.select(F.col(dn_col).alias("dn")), whitelist)
+    return issuers.join(matches, issuers[dn_col] == matches["dn"], "left").withColumn(
         "is_accredited", F.coalesce((F.size("matched") > 0).cast("int"), F.lit(0))).drop("dn", "matched")
 
 
@@ -112,7 +113,7 @@ def signature_batch(files: DataFrame, whitelist: DataFrame, as_of_wib: Column, a
     issuer_dn = F.coalesce(F.col("issuer_dn"), F.lit("None"))
     subject = F.col("subject_or_default")
     verification_id = stable_key(source_id, F.col("content_hash"), F.col("pos"))
-    batch = e.select(
+    return e.select(
         verification_id.alias("verification_id"),
         file_document_id(F.col("path"), ms).alias("doc_id"),
         # signer
@@ -147,7 +148,6 @@ def signature_batch(files: DataFrame, whitelist: DataFrame, as_of_wib: Column, a
         F.struct(_utc_wall(F.col("modification_time")).alias("source_time"), source_id.alias("source_id"),
                  F.col("pos").alias("pos")).alias("arrival"),
     )
-    return with_accreditation(batch, whitelist)
 
 
 # ---- gateway path ----------------------------------------------------------------------------------
@@ -164,7 +164,7 @@ def request_source_id() -> Column:
     return F.concat(F.lit("request:"), F.col("request_id").cast("string"))
 
 
-def document_batch(requests: DataFrame, whitelist: DataFrame) -> DataFrame:
+def document_batch(requests: DataFrame) -> DataFrame:
     """One row per accepted gateway request (a per-document fact)."""
     accepted = gateway_src.parse_gateway_requests(requests).filter(F.col("status").isNotNull())
     sig = F.col("first_sig")
@@ -178,7 +178,7 @@ def document_batch(requests: DataFrame, whitelist: DataFrame) -> DataFrame:
     self_signed = F.coalesce(V.field(sig, "Certificate") == enrich.SELF_SIGNED_MARK, F.lit(False))
     organization = dn.gateway_rule(subject, "O", "Personal")
     source_id = request_source_id()
-    batch = accepted.select(
+    return accepted.select(
         stable_key(source_id, F.col("body_hash"), F.lit(0)).alias("verification_id"),
         status["doc_id"].alias("doc_id"),
         fingerprint.alias("fingerprint"),
@@ -205,7 +205,6 @@ def document_batch(requests: DataFrame, whitelist: DataFrame) -> DataFrame:
         F.struct(_utc_wall(F.col("received_at")).alias("source_time"), source_id.alias("source_id"),
                  F.lit(0).alias("pos")).alias("arrival"),
     )
-    return with_accreditation(batch, whitelist)
 
 
 # ---- dimension rows from a batch ---------------------------------------------------------------
@@ -230,9 +229,9 @@ def new_signers(batch: DataFrame, stored: DataFrame) -> DataFrame:
         *SCHEMAS["dim_signer"].fieldNames())
 
 
-def new_issuers(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    first = _first_arrival(batch, "issuer_dn_key", ["issuer_cn", "issuer_o", "issuer_c", "issuer_algo",
-                                                    "is_accredited"])
+def new_issuers(batch: DataFrame, stored: DataFrame, whitelist: DataFrame) -> DataFrame:
+    first = _first_arrival(batch, "issuer_dn_key", ["issuer_cn", "issuer_o", "issuer_c", "issuer_algo"])
+    first = with_accreditation(first, whitelist)
     rows = first.select(
         sha1_upper(F.col("issuer_dn_key")).alias("issuer_key"), F.col("issuer_dn_key").alias("full_distinguished_name"),
         F.col("issuer_cn").alias("common_name"), F.col("issuer_o").alias("organization"),
@@ -298,13 +297,12 @@ def load_batch(wh: Warehouse, batch: DataFrame, resumed: DataFrame | None = None
         left = wh.added("fact_verifications").join(resumed, F.col("arrival.source_id") == F.col("source_id"), "left_semi")
         fresh = fresh.join(left.select("verification_id"), "verification_id", "left_anti")
         evidence = wh.added("dim_integrity").select("integrity_key")
-    fresh = fresh.checkpoint(eager=True)
+    fresh = written_once(fresh, "load-batch")
     wh.append("dim_signer", new_signers(fresh, wh.read("dim_signer")))
-    wh.append("dim_issuer", new_issuers(fresh, wh.read("dim_issuer")))
+    wh.append("dim_issuer", new_issuers(fresh, wh.read("dim_issuer"), wh.read("provider_whitelist")))
     wh.append("dim_corporate", new_companies(fresh, wh.read("dim_corporate")))
     wh.append("dim_date", new_dates(fresh, wh.read("dim_date")))
     facts = fact_rows(fresh, wh.read("dim_signer"), wh.read("dim_issuer"), wh.read("dim_corporate"))
-    facts = facts.checkpoint(eager=True)
     integrity = integrity_rows(fresh)
     wh.append("dim_integrity", integrity if evidence is None else integrity.join(evidence, "integrity_key", "left_anti"))
     wh.append("fact_verifications", facts)
@@ -320,7 +318,8 @@ def load_new_sources(wh: Warehouse, sources: DataFrame, to_batch: Callable[[Data
     keys = ["source_id", "content_hash"]
     ledger = wh.read("loaded_sources").groupBy(*keys).agg(F.max("finished").alias("finished"))
     new = sources.join(ledger.filter("finished"), keys, "left_anti")
-    listed = new.select(*keys).distinct().join(ledger, keys, "left").checkpoint(eager=True)
+    listed = new.select(*keys).distinct().join(ledger, keys, "left")
+    listed = written_once(listed, "new-sources")
     resumed = listed.filter(F.col("finished").isNotNull()).select("source_id")
     begun = listed.select(*keys, F.lit(False).alias("finished"))
     wh.append("loaded_sources", begun)
@@ -340,7 +339,7 @@ def load_signature_facts(files: DataFrame, wh: Warehouse, as_of_wib: Column, as_
 def load_document_facts(requests: DataFrame, wh: Warehouse) -> DataFrame:
     """Load every new gateway request: one fact per document."""
     sources = requests.select("*", request_source_id().alias("source_id"), F.sha2(F.col("body").cast("binary"), 256).alias("content_hash"))
-    return load_new_sources(wh, sources, lambda new: document_batch(new, wh.read("provider_whitelist")))
+    return load_new_sources(wh, sources, document_batch)
 
 
 # ---- dimension previews used by the reports ------------------------------------------------------

@@ -43,8 +43,7 @@ def _signature_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _document_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loaders.document_batch(read_table(spark, data_dir, "gateway_requests"),
-                                  read_table(spark, data_dir, "provider_whitelist"))
+    return loaders.document_batch(read_table(spark, data_dir, "gateway_requests"))
 
 
 def load_signature_facts_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -137,3 +137,10 @@ def test_audit_reports_missing_tables(spark, sf001):
     assert rows[("missing_table", "dim_signer", None)] is None
     assert ("orphan", "fact_verifications", "signer_key") not in rows
     assert rows[("orphan", "fact_verifications", "integrity_key")] > 0
+
+
+def test_requests_are_parsed_once_for_a_batch(spark):
+    made_up = [(1, '{"data": [{"Issuer": "CN=Arka CA"}]}', dt.datetime(2024, 3, 1))]
+    requests = spark.createDataFrame(made_up, "request_id long, body string, received_at timestamp")
+    plan = loaders.document_batch(requests)._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().size() == 1
