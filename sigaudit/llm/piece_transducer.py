@@ -7,17 +7,19 @@ the encoding is the path of least total cost (the tropical semiring).
 
 The vocabulary is one of byte-pair merges, and there a piece may only follow another
 if merging the text of both would give just these two; all other arcs cost infinity.
-That leaves one path of finite cost to every place in the text, so the search for the
-cheapest way there ends at the first arc that may be taken.
+That leaves one path of finite cost to every place in the text, so the search ends at the
+first path that reaches the end.
 
 No piece spans certain pairs of neighbouring characters, such as a letter and the
 next word's start.  Texts are cut at those pairs, and each distinct cutting is
-composed once.
+composed once; what a task remembers of earlier ones is bounded, however large the vocabulary
+of its texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +34,8 @@ SPACE = "▁"
 SLICE_BYTES = 1 << 19
 #: Pieces that are decoded at once; longer documents are decoded alone.
 SLICE_PIECES = 1 << 19
-#: Beginnings of cuttings that a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Cuttings, and pairs of pieces, whose outcome a task remembers: those met last.
+REMEMBERED = 1 << 16
 
 
 class PieceTransducer:
@@ -58,13 +60,13 @@ class PieceTransducer:
         # The two parts that each piece is merged from last; a piece that merging never forms has none.
         self.parts = {piece: parts for piece in self.rank if len(parts := self.last_parts(piece)) <= 2}
         self.pieces = {piece: scores[piece][1] for piece in self.parts}
-        self.endings = {piece[i:] for piece in self.pieces for i in range(len(piece))}
+        self.longest = max(map(len, self.pieces))
         self.spelling = np.frombuffer(b"".join(spelled), dtype=np.uint8)
         self.spelled_bytes = np.array([len(s) for s in spelled])
         self.spelled_from = np.cumsum(self.spelled_bytes) - self.spelled_bytes
         self._compile_joints()
-        #: The last piece on the way to each place reached so far; cuttings that begin alike share it.
-        self.reached: dict[str, str] = {}
+        self.may_follow = lru_cache(REMEMBERED)(self.may_follow)
+        self.shortest_path = lru_cache(REMEMBERED)(self.shortest_path)
 
     def __reduce__(self):
         return PieceTransducer, (self.model,)
@@ -109,36 +111,36 @@ class PieceTransducer:
             else:
                 return True
 
-    def last_piece(self, text: str, end: int) -> str:
-        """The last piece on the one path of finite cost through ``text[:end]``."""
-        for start in range(end - 1, -1, -1):
-            piece = text[start:end]
-            if piece not in self.endings:
-                break
-            if piece in self.pieces and (not start or self.may_follow(self.reached[text[:start]], piece)):
-                return piece
-        raise ValueError(f"no piece of the vocabulary ends {text[:end]!r}")
-
     def shortest_path(self, text: str) -> list[int]:
-        """The pieces on the cheapest path through one cutting."""
-        if len(text) == 1 and text not in self.pieces:
+        """The pieces on the one path of finite cost through a cutting.
+
+        The longest piece that may come next is tried first.  Only one path leads to each place,
+        so a place from which none goes on is never tried again.
+        """
+        pieces = self.pieces
+        if text in pieces:
+            return [pieces[text]]
+        if len(text) == 1:
             return [self.byte_pieces[value] for value in text.encode()]
-        reached, known = self.reached, len(text)
-        while known and text[:known] not in reached:
-            known -= 1
-        for end in range(known + 1, len(text) + 1):
-            reached[text[:end]] = self.last_piece(text, end)
-        path, end = [], len(text)
-        while end:
-            piece = reached[text[:end]]
-            path.append(self.pieces[piece])
-            end -= len(piece)
-        return path[::-1]
+        path, start, end, closed = [], 0, min(len(text), self.longest), set()
+        while start < len(text):
+            while end > start:
+                piece = text[start:end]
+                if piece in pieces and end not in closed and (not start or self.may_follow(path[-1], piece)):
+                    break
+                end -= 1
+            if end > start:
+                path.append(piece)
+                start, end = end, min(len(text), end + self.longest)
+            elif path:
+                closed.add(start)
+                start, end = start - len(path.pop()), start - 1
+            else:
+                raise ValueError(f"no pieces of the vocabulary spell {text!r}")
+        return [pieces[piece] for piece in path]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece numbers of all texts in a row, and where each text's begin, ending with their number."""
-        if len(self.reached) > REMEMBERED:
-            self.reached = {}
         normal = [self.processor.normalize(text) for text in texts]
         whole = "".join(normal)
         bounds = np.concatenate([[0], np.cumsum([len(text) for text in normal])]).astype(np.int64)

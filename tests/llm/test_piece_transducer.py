@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import pytest
 
@@ -28,6 +29,17 @@ def test_paths_equal_merging(model_file):
     assert [pieces[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == transducer.processor.encode(texts)
 
 
+def test_what_is_remembered_does_not_grow_with_the_vocabulary(model_file):
+    transducer = piece_transducer.compile_transducer(model_file)
+    random.seed(7)
+    tracemalloc.start()
+    for _ in range(30):
+        transducer.encode([" ".join("".join(random.choices("etaoinshrdlu", k=12)) for _ in range(5_000))])
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 50_000_000
+
+
 def test_documents_come_back(make_docs, model_file):
     docs = make_docs([*enumerate(TEXTS), (3, TEXTS[3])])
     encoded = piece_transducer.encode_documents(docs, model_file)
