@@ -32,14 +32,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigaudit.llm.bit_filter import bit_filter, passes
-from sigaudit.llm.hashed_tokens import SLICE_BYTES, mixed, powers, text_bytes, text_column, text_slices
+from sigaudit.llm.hashed_tokens import mixed, powers, text_bytes, text_column, text_slices
 from sigaudit.llm.storage import discard, stored
 
 #: Length in bytes of the strings that are compared, and of the pieces that anchor them.
 LENGTH = 50
 PIECE = 32
 #: Text bytes that are worked on at once, which bounds the arrays of a task.
-WORKING_BYTES = 1 << 20
+WORKING_BYTES = 1 << 18
+#: Places in a text that share a row: one for each bit of a long number.
+BLOCK = 64
 #: Bits in a filter for each of its members, and the most bits of a filter.
 FILTER_BITS, MOST_BITS = 16, 1 << 29
 
@@ -49,7 +51,7 @@ def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     count = len(data) - length + 1
     if count <= 0:
         return np.zeros(0, dtype=np.uint64)
-    up, down = powers(max(SLICE_BYTES, 1 << (len(data) - 1).bit_length()))
+    up, down = powers(max(WORKING_BYTES, 1 << (len(data) - 1).bit_length()))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
     return mixed((sums[length:] - sums[:-length]) * down[:count])
@@ -81,7 +83,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
 
 def stretch_keys(strings: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A hash of each stretch, made from the hashes of its ``strings`` in their order."""
-    up, down = powers(max(SLICE_BYTES, 1 << len(strings).bit_length()))
+    up, down = powers(max(WORKING_BYTES, 1 << len(strings).bit_length()))
     sums = np.zeros(len(strings) + 1, dtype=np.uint64)
     np.cumsum(strings * up[:len(strings)], out=sums[1:])
     return mixed((sums[begins + sizes] - sums[begins]) * down[begins])
@@ -135,28 +137,30 @@ def _strings(batches: Iterator[pa.RecordBatch], length: int, shared: Broadcast,
                 ["anchor", "string", "doc_id", "text_key", "place"])
 
 
-def without_spans(data: bytes, places: np.ndarray, strings: np.ndarray, length: int) -> tuple[bytes, int]:
-    """``data`` without the neighbouring ``strings`` from each of ``places``, and the number of runs taken out."""
-    if not len(places):
+def without_strings(data: bytes, blocks: np.ndarray, begins: np.ndarray, length: int) -> tuple[bytes, int]:
+    """``data`` without the strings that :func:`places_by_block` lists, and the number of runs taken out."""
+    if not len(blocks):
         return data, 0
-    edges = np.zeros(len(data) + 1, dtype=np.int32)
-    np.add.at(edges, places, 1)
-    np.add.at(edges, places + strings + length - 1, -1)
-    gone = np.cumsum(edges[:-1]) > 0
+    begun = np.zeros((len(data) // BLOCK + 1, BLOCK), dtype=np.uint8)
+    begun[blocks] = np.unpackbits(begins.astype("<i8").view(np.uint8), bitorder="little").reshape(-1, BLOCK)
+    begun = np.cumsum(begun.ravel()[:len(data)], dtype=np.int64)
+    gone = begun > 0
+    gone[length:] = begun[length:] > begun[:-length]
     return np.frombuffer(data, dtype=np.uint8)[~gone].tobytes(), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
 
 
 def _remove(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for text, places, strings in zip(text_column(batch), batch.column("places"), batch.column("strings")):
-            data = text.as_buffer().to_pybytes()
-            kept, runs = without_spans(data, *(np.array(column.values or [], dtype=np.int64) for column in (places, strings)), length)
-            rows.append((len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
-        columns = list(zip(*rows)) or [[]] * 5
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns, kinds)],
-                                         ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+        texts = text_column(batch)
+        for start, end in text_slices(texts, WORKING_BYTES):
+            part, rows = batch.slice(start, end - start), []
+            for text, *found in zip(texts[start:end], part.column("blocks"), part.column("begins")):
+                data = text.as_buffer().to_pybytes()
+                kept, runs = without_strings(data, *(np.array(column.values or [], dtype=np.int64) for column in found), length)
+                rows.append((len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, zip(*rows), kinds)],
+                                             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -169,15 +173,31 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     """
     # Null texts have the hash seed as their key, so they join like any other.
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    spans = repeated_spans(texts, length)
-    return (texts.join(spans.hint("merge"), ["doc_id", "text_key"], "left")
-            .select("doc_id", "text", F.col("spans.place").alias("places"), F.col("spans.strings").alias("strings"))
+    repeated = repeated_strings(texts, length)
+    return (texts.join(repeated.hint("merge"), ["doc_id", "text_key"], "left")
+            .select("doc_id", "text", F.col("found.block").alias("blocks"), F.col("found.begins").alias("begins"))
             .mapInArrow(lambda batches: _remove(batches, length),
                         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"))
 
 
-def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """For each text the neighbouring ``spans`` of strings that an earlier document has: their first ``place`` and number (``strings``)."""
+def places_by_block(spans: DataFrame) -> DataFrame:
+    """For each text where strings begin: ``found`` has a bit for every place, in blocks of 64 places.
+
+    ``spans`` has the first ``place`` of neighbouring strings and their number.  However many and however often
+    listed, they take no more room than an eighth of the text and a number for each block.
+    """
+    first = F.greatest(F.col("place") - F.col("block") * BLOCK, F.lit(0))
+    after = F.least(F.col("place") + F.col("strings") - F.col("block") * BLOCK, F.lit(BLOCK))
+    blocks = F.sequence(F.shiftright("place", 6), F.shiftright(F.col("place") + F.col("strings") - 1, 6))
+    spans = spans.select("*", F.explode(blocks).alias("block")).select("*", first.cast("int").alias("first"), after.cast("int").alias("after"))
+    bits = F.expr(f"shiftleft(shiftrightunsigned(-1L, {BLOCK} - (after - first)), first)")
+    return (spans.select("doc_id", "text_key", "block", bits.alias("bits")).repartition("doc_id", "text_key")
+            .groupBy("doc_id", "text_key", "block").agg(F.bit_or("bits").alias("begins"))
+            .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("block", "begins")).alias("found")))
+
+
+def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
+    """For each text the places of all strings that an earlier document has, as :func:`places_by_block` gives them."""
     spark = texts.sparkSession
     texts = texts.filter("doc_id IS NOT NULL")  # neither earlier nor later than any other
     several = stored(texts.select("doc_id", "text").mapInArrow(lambda batches: _anchors(batches, length), "anchor long, doc_id long")
@@ -207,10 +227,9 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     single = (texts.mapInArrow(lambda batches: _strings(batches, length, shared, rivals, repeated), kinds)
               .join(earliest, ["anchor", "string"]).filter("doc_id > first")
               .select("doc_id", "text_key", "place", F.lit(1).cast("long").alias("strings")))
-    spans = stored(whole.unionByName(single).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("place", "strings")).alias("spans")),
-                   "repeated-spans")
+    found = stored(places_by_block(whole.unionByName(single)), "repeated-places")
     for table in (whole, earliest):
         discard(table)
     for sent in (shared, rivals, repeated):
         sent.destroy()
-    return spans
+    return found

@@ -48,6 +48,16 @@ def test_no_text_is_stored_between_the_steps(make_docs, monkeypatch):
     assert kinds and not {"string", "binary"} & set(kinds.values())
 
 
+def test_places_are_kept_in_blocks(spark):
+    spans = [(1, 0, 0, 1), (1, 0, 0, 1), (1, 0, 60, 10), (1, 0, 63, 130), (1, 0, 300, 1), (2, 0, 64, 64)]
+    table = spark.createDataFrame(spans, "doc_id long, text_key long, place long, strings long")
+    found = {row["doc_id"]: row["found"] for row in repeated_passages.places_by_block(table).collect()}
+    places = {doc_id: sorted(64 * block + bit for block, begins in blocks for bit in range(64) if begins >> bit & 1)
+              for doc_id, blocks in found.items()}
+    assert places == {1: [0, *range(60, 193), 300], 2: [*range(64, 128)]}
+    assert {doc_id: len(blocks) for doc_id, blocks in found.items()} == {1: 5, 2: 1}
+
+
 def test_window_minimum():
     values = np.random.default_rng(1).integers(100, size=60).astype(np.uint64)
     for width in (1, 2, 5, 35):
