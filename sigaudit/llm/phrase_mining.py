@@ -44,7 +44,7 @@ FILTER_BITS = 64
 BROADCAST_PHRASES = 500_000
 
 #: Text bytes that are hashed at once, and that share a stored row.
-WORKING_BYTES, ROW_BYTES = 1 << 19, 1 << 20
+WORKING_BYTES, ROW_BYTES = 1 << 18, 1 << 20
 WORD_BYTES = 8
 ODD = np.uint64(0x9E3779B97F4A7C15)
 BLANK, WORD, MARK = 0, 1, 2
@@ -250,8 +250,9 @@ def mine_collocations(docs: DataFrame, least: int = LEAST_COUNT, longest: int =
     words = (best.select("lang", "phrase", F.posexplode(numbers).alias("place", "bytes"))
              .withColumn("hash", F.conv(F.hex("bytes"), 16, -10).cast("long")))
     wanted = spark.sparkContext.broadcast(bit_filter(words.select("hash").distinct(), "hash"))
-    letters = (texts.select("text").mapInArrow(lambda batches: _spell(batches, wanted), "hash long, word string")
-               .groupBy("hash").agg(F.min("word").alias("word")))
+    letters = stored(texts.select("text").mapInArrow(lambda batches: _spell(batches, wanted), "hash long, word string")
+                     .groupBy("hash").agg(F.min("word").alias("word")), "phrase-words")
+    wanted.destroy()
     spelled = words.join(letters, "hash").groupBy("lang", "phrase").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "word"))), lambda w: w["word"]), " ").alias("letters"))
     ranked = best.join(spelled, ["lang", "phrase"]).drop("phrase").withColumnRenamed("letters", "phrase")
