@@ -36,6 +36,8 @@ SLICE_BYTES = 1 << 19
 SLICE_PIECES = 1 << 19
 #: Cuttings, and pairs of pieces, whose outcome a task remembers: those met last.
 REMEMBERED = 1 << 16
+#: Letters of a usual piece: the search for the longest one begins there.
+USUAL_LETTERS = 4
 
 
 class PieceTransducer:
@@ -60,7 +62,10 @@ class PieceTransducer:
         # The two parts that each piece is merged from last; a piece that merging never forms has none.
         self.parts = {piece: parts for piece in self.rank if len(parts := self.last_parts(piece)) <= 2}
         self.pieces = {piece: scores[piece][1] for piece in self.parts}
-        self.longest = max(map(len, self.pieces))
+        # For every beginning of a piece, the longest piece that it begins with.
+        self.longest_in = {"": ""}
+        for beginning in sorted({piece[:end] for piece in self.pieces for end in range(1, len(piece) + 1)}, key=len):
+            self.longest_in[beginning] = beginning if beginning in self.pieces else self.longest_in[beginning[:-1]]
         self.spelling = np.frombuffer(b"".join(spelled), dtype=np.uint8)
         self.spelled_bytes = np.array([len(s) for s in spelled])
         self.spelled_from = np.cumsum(self.spelled_bytes) - self.spelled_bytes
@@ -117,26 +122,37 @@ class PieceTransducer:
         The longest piece that may come next is tried first.  Only one path leads to each place,
         so a place from which none goes on is never tried again.
         """
-        pieces = self.pieces
+        pieces, longest_in, may_follow = self.pieces, self.longest_in, self.may_follow
         if text in pieces:
             return [pieces[text]]
         if len(text) == 1:
             return [self.byte_pieces[value] for value in text.encode()]
-        path, start, end, closed = [], 0, min(len(text), self.longest), set()
-        while start < len(text):
-            while end > start:
-                piece = text[start:end]
-                if piece in pieces and end not in closed and (not start or self.may_follow(path[-1], piece)):
-                    break
-                end -= 1
-            if end > start:
-                path.append(piece)
-                start, end = end, min(len(text), end + self.longest)
-            elif path:
-                closed.add(start)
-                start, end = start - len(path.pop()), start - 1
+        path, start, closed, size, last = [], 0, set(), len(text), ""
+        while start < size:
+            end = start + USUAL_LETTERS
+            piece = text[start:end]
+            if piece in longest_in:
+                while end < size and (longer := text[start:end + 1]) in longest_in:
+                    piece = longer
+                    end += 1
             else:
-                raise ValueError(f"no pieces of the vocabulary spell {text!r}")
+                while piece not in longest_in:
+                    piece = piece[:-1]
+            piece = longest_in[piece]
+            while not piece or last and not may_follow(last, piece) or closed and start + len(piece) in closed:
+                if piece:
+                    piece = longest_in[piece[:-1]]
+                elif path:
+                    closed.add(start)
+                    piece = path.pop()
+                    start -= len(piece)
+                    last = path[-1] if path else ""
+                    piece = longest_in[piece[:-1]]
+                else:
+                    raise ValueError(f"no pieces of the vocabulary spell {text!r}")
+            path.append(piece)
+            start += len(piece)
+            last = piece
         return [pieces[piece] for piece in path]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -40,6 +40,28 @@ def test_what_is_remembered_does_not_grow_with_the_vocabulary(model_file):
     assert held < 50_000_000
 
 
+def test_few_stretches_are_looked_up_for_a_piece(model_file):
+    class Counted(dict):
+        looked_up = 0
+
+        def __contains__(self, key):
+            Counted.looked_up += 1
+            return super().__contains__(key)
+
+        def __getitem__(self, key):
+            Counted.looked_up += 1
+            return super().__getitem__(key)
+
+    transducer = piece_transducer.compile_transducer(model_file)
+    for name, table in list(vars(transducer).items()):
+        if isinstance(table, dict) and name not in ("rank", "parts"):
+            setattr(transducer, name, Counted(table))
+    random.seed(8)
+    syllables = ["the", "ing", "on", "er", "tion", "en", "sh", "th", "at", "ou"]
+    pieces, _ = transducer.encode([" ".join("".join(random.choices(syllables, k=5)) for _ in range(2_000))])
+    assert Counted.looked_up < 8 * len(pieces)
+
+
 def test_documents_come_back(make_docs, model_file):
     docs = make_docs([*enumerate(TEXTS), (3, TEXTS[3])])
     encoded = piece_transducer.encode_documents(docs, model_file)
