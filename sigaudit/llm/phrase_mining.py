@@ -13,12 +13,15 @@ are, and dynamic itemset counting uses that without a separate pass for each len
 Texts are turned into word hashes once, so that later scans only read numbers.  A scan
 knows the phrases that reached the threshold by a bit filter of bounded size.  It lets a few
 others pass, which are counted in vain.
+
+Most phrases that are counted turn out to be rare, so these scans count short hashes instead of
+phrases, which takes a fraction of the space.  Phrases that share one seem more frequent than they are.
+One last scan therefore counts exactly the phrases whose hash reached the threshold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +43,9 @@ SHARDS = 3
 UNKNOWN_LANGUAGE = "und"
 #: Bits in a scan's filter for each phrase that reached the threshold.
 FILTER_BITS = 64
-#: So many phrases, of at most 40 bytes and a language, are sent to every task; more are joined by a shuffle.
-BROADCAST_PHRASES = 500_000
+#: Words of the corpus for each part of the hashes, whose counts are added up together.
+PART_WORDS = 1 << 21
+COUNTS = "part int, slot int, names binary, counts binary"
 
 #: Text bytes that are hashed at once, and that share a stored row.
 WORKING_BYTES, ROW_BYTES = 1 << 18, 1 << 20
@@ -106,37 +110,92 @@ def different_phrases(words: np.ndarray, names: np.ndarray, at: np.ndarray, leng
         at, names = at[~same], names[~same]  # different phrases with one hash
 
 
-def _count(batches: Iterator[pa.RecordBatch], filters: Broadcast | None, count_words: bool, longest: int) -> Iterator[pa.RecordBatch]:
-    """Phrases that are being counted, and their occurrences in each row."""
+def _next_phrases(words: np.ndarray, at: np.ndarray, names: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Phrases one word longer than those of ``length`` words ``at`` some places, where another begins at the next word.
+
+    Gives the index of the first of both, and the places and hashes of the longer phrases.
+    """
+    both = np.flatnonzero(at[1:] == at[:-1] + 1)
+    return both, at[both], mixed(names[both] * ODD + words[at[both] + length])
+
+
+def _counted_names(words: np.ndarray, filters: Broadcast | None, count_words: bool, longest: int) -> Iterator[np.ndarray]:
+    """The hash of every phrase that is being counted, once for each occurrence."""
+    at = np.flatnonzero(words)
+    names = words[at]
+    if count_words:
+        yield names
+    if filters is None:
+        return
+    frequent, recent = filters.value
+    for length in range(1, longest):
+        reached = passes(frequent, names)
+        at, names = at[reached], names[reached]
+        fresh = passes(recent, names)
+        both, at, names = _next_phrases(words, at, names, length)
+        yield names[fresh[both] | fresh[both + 1]]
+
+
+def _count_names(batches: Iterator[pa.RecordBatch], filters: Broadcast | None, count_words: bool, longest: int, parts: int, slot: int) -> Iterator[pa.RecordBatch]:
+    """Occurrences of the phrases that are being counted, by 32 bits of their hash; further bits choose the part."""
+    for batch in batches:
+        names = [found for row in batch.column("words")
+                 for found in _counted_names(np.frombuffer(row.as_buffer(), dtype=np.uint64), filters, count_words, longest)]
+        names, counts = np.unique(np.concatenate([*names, np.zeros(0, dtype=np.uint64)]) & np.uint64((parts << 32) - 1), return_counts=True)
+        part = (names >> np.uint64(32)).astype(np.int32)
+        first = np.flatnonzero(np.diff(part, prepend=-1))
+        offsets = pa.py_buffer((np.append(first, len(names)) * 4).astype(np.int32))
+        columns = [pa.Array.from_buffers(pa.binary(), len(first), [None, offsets, pa.py_buffer(values.astype(np.uint32))]) for values in (names, counts)]
+        yield pa.RecordBatch.from_arrays([pa.array(part[first]), pa.array(np.full(len(first), slot, dtype=np.int32)), *columns], ["part", "slot", "names", "counts"])
+
+
+def _add_counts(group: pa.Table, step: int, least: int, n_shards: int) -> pa.Table:
+    """One part's counts for each of the last shards, and in slot ``n_shards`` the step at which a phrase reached ``least``.
+
+    Counts above ``least`` are kept as ``least``.
+    """
+    slots = []
+    for slot in range(n_shards + 1):
+        rows = group.filter(pc.equal(group.column("slot"), slot))
+        names, counts = (np.frombuffer(b"".join(rows.column(name).to_pylist()), dtype=np.uint32) for name in ("names", "counts"))
+        slots.append(_summed(names, counts, least) if slot < n_shards else (names, counts))
+    names, sums = _summed(*map(np.concatenate, zip(*slots[:-1])), least)
+    reached, steps = slots[-1]
+    new = np.setdiff1d(names[sums >= least], reached)
+    slots[-1] = np.concatenate([reached, new]), np.concatenate([steps, np.full(len(new), step, dtype=np.uint32)])
+    return pa.table([pa.array([group.column("part")[0].as_py()] * len(slots), pa.int32()), pa.array(range(len(slots)), pa.int32()),
+                     *(pa.array([values.tobytes() for values in column], pa.binary()) for column in zip(*slots))], ["part", "slot", "names", "counts"])
+
+
+def _summed(names: np.ndarray, counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each different name with the sum of its counts, or ``most`` if that is less."""
+    names, inverse = np.unique(names, return_inverse=True)
+    return names, np.minimum(np.bincount(inverse, counts, len(names)), most).astype(np.uint32)
+
+
+def _reached_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each phrase that reached the threshold: the bits of its hash that are known, and the step."""
+    for batch in batches:
+        for part, names, steps in zip(*(batch.column(name).to_pylist() for name in ("part", "names", "counts"))):
+            names = np.frombuffer(names, dtype=np.uint32).astype(np.int64) | part << 32
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(np.frombuffer(steps, dtype=np.uint32).astype(np.int32))], ["name", "reached"])
+
+
+def _count_phrases(batches: Iterator[pa.RecordBatch], frequent: Broadcast, longest: int) -> Iterator[pa.RecordBatch]:
+    """Phrases that pass a filter, as the hashes of their words, and their occurrences in each row."""
     for batch in batches:
         for lang, row in zip(batch.column("lang"), batch.column("words")):
             words = np.frombuffer(row.as_buffer(), dtype=np.uint64)
             at = np.flatnonzero(words)
-            names, wanted = words[at], np.full(len(at), count_words)
+            names = words[at]
             for length in range(1, longest + 1):
-                for places, counts in different_phrases(words, names[wanted], at[wanted], length):
+                reached = passes(frequent.value, names)
+                at, names = at[reached], names[reached]
+                for places, counts in different_phrases(words, names, at, length):
                     parts = np.stack([words[places + i] for i in range(length)], axis=1)
                     phrases = pa.FixedSizeBinaryArray.from_buffers(pa.binary(WORD_BYTES * length), len(places), [None, pa.py_buffer(parts.byteswap().tobytes())])
-                    found = mixed_names(parts)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang.as_py()] * len(places), pa.string()), phrases.cast(pa.binary()), pa.array(found.view(np.int64)), pa.array(counts)],
-                        ["lang", "phrase", "name", "n"])
-                if filters is None:
-                    break
-                frequent, recent = filters.value
-                reached = passes(frequent, names)
-                at, names = at[reached], names[reached]
-                fresh = passes(recent, names)
-                both = np.flatnonzero(at[1:] == at[:-1] + 1)
-                at, names, wanted = at[both], mixed(names[both] * ODD + words[at[both] + length]), fresh[both] | fresh[both + 1]
-
-
-def mixed_names(parts: np.ndarray) -> np.ndarray:
-    """The hash of each row's words, built up word by word as a scan does."""
-    names = parts[:, 0]
-    for i in range(1, parts.shape[1]):
-        names = mixed(names * ODD + parts[:, i])
-    return names
+                    yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(places), pa.string()), phrases.cast(pa.binary()), pa.array(counts)], ["lang", "phrase", "n"])
+                _, at, names = _next_phrases(words, at, names, length)
 
 
 def _spell(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -155,46 +214,35 @@ def _spell(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.
 def frequent_phrases(shards: DataFrame, least: int, longest: int, n_shards: int) -> DataFrame:
     """``lang``, ``phrase`` (its words' hashes) and count ``f`` of all phrases with ``least`` occurrences.
 
-    ``shards`` has ``shard``, ``lang`` and ``words``.  The counts of the last cycle are kept shard by
-    shard.  Their sum never exceeds a phrase's count, and equals it when its cycle ends.
+    ``shards`` has ``shard``, ``lang``, ``words`` and their number ``n``.  The counts of the last cycle are kept shard by
+    shard.  Their sum equals a phrase's count when its cycle ends, or exceeds it where phrases share a hash.
     """
     spark = shards.sparkSession
-    cycle, frequent, filters, step = [], None, None, 0
+    parts = 1 << ((shards.agg(F.sum("n")).first()[0] or 0) // PART_WORDS).bit_length()
+    counts, filters, step = None, None, 0
     while True:
         step += 1
-        scanned = (shards.filter(F.col("shard") == (step - 1) % n_shards).select("lang", "words")
-                   .mapInArrow(lambda batches, f=filters, c=step <= n_shards: _count(batches, f, c, longest), "lang string, phrase binary, name long, n long"))
-        cycle.append(stored(scanned.groupBy("lang", "phrase", "name").agg(F.sum("n").alias("n")), "phrase-counts"))
-        if len(cycle) > n_shards:
-            discard(cycle.pop(0))
-        sums = _sums_from(cycle, least, n_shards).withColumn("reached", F.lit(step))
-        before = frequent
-        frequent = stored((sums if before is None else before.unionByName(sums)).groupBy("lang", "phrase", "name")
-                          .agg(F.max("f").alias("f"), F.min("reached").alias("reached")), "frequent-phrases")
+        slot = (step - 1) % n_shards
+        scanned = (shards.filter(F.col("shard") == slot).select("words")
+                   .mapInArrow(lambda batches, f=filters, c=step <= n_shards, s=slot: _count_names(batches, f, c, longest, parts, s), COUNTS))
+        before = counts
+        counts = stored((scanned if before is None else scanned.unionByName(before.filter(F.col("slot") != slot))).groupBy("part")
+                        .applyInArrow(lambda group: _add_counts(group, step, least, n_shards), COUNTS), "phrase-counts")
         if before is not None:
             discard(before)
-        recent = frequent.filter(F.col("reached") > step - n_shards)
-        if step >= n_shards and recent.isEmpty():
-            for counts in cycle:
-                discard(counts)
-            return frequent
         if filters is not None:
             filters.destroy()
+        frequent = counts.filter(F.col("slot") == n_shards).mapInArrow(_reached_names, "name long, reached int")
+        recent = frequent.filter(F.col("reached") > step - n_shards)
+        if step >= n_shards and not recent.count():
+            break
         filters = spark.sparkContext.broadcast((bit_filter(frequent, "name", FILTER_BITS), bit_filter(recent, "name", FILTER_BITS)))
-
-
-def _sums_from(tables: list[DataFrame], least: int, n_shards: int) -> DataFrame:
-    """Phrases with ``least`` occurrences over all tables.
-
-    Such a phrase has its part of them in one table at least, which few phrases have.  Only
-    these are summed up.
-    """
-    counts = reduce(DataFrame.unionByName, tables)
-    common = counts.filter(F.col("n") >= -(-least // n_shards)).select("lang", "phrase").distinct()
-    if common.count() <= BROADCAST_PHRASES:
-        common = F.broadcast(common)
-    return (counts.join(common, ["lang", "phrase"], "left_semi").groupBy("lang", "phrase", "name")
-            .agg(F.sum("n").alias("f")).filter(F.col("f") >= least))
+    likely = spark.sparkContext.broadcast(bit_filter(frequent, "name", FILTER_BITS))
+    discard(counts)
+    exact = stored(shards.select("lang", "words").mapInArrow(lambda batches: _count_phrases(batches, likely, longest), "lang string, phrase binary, n long")
+                   .groupBy("lang", "phrase").agg(F.sum("n").alias("f")).filter(F.col("f") >= least), "frequent-phrases")
+    likely.destroy()
+    return exact
 
 
 def _part(first: Column | int, count: Column | int) -> Column:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sigaudit.llm import phrase_mining
@@ -68,6 +70,24 @@ def test_phrases_with_one_hash_are_told_apart():
     assert found == [(0, 2), (3, 1)]
 
 
+def test_a_counted_phrase_takes_few_bytes():
+    words = np.random.default_rng(6).integers(1, 1 << 63, 50_000, dtype=np.uint64)
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([words.tobytes()])], ["lang", "words"])
+    every = np.full(1 << 10, (1 << 64) - 1, dtype=np.uint64)
+    found = list(phrase_mining._count_names([batch], SimpleNamespace(value=(every, every)), False, 5, 4, 0))
+    counts = np.frombuffer(b"".join(value for part in found for value in part.column("counts").to_pylist()), dtype=np.uint32)
+    assert counts.sum() == 4 * len(words) - 10
+    assert sum(part.nbytes for part in found) < 9 * len(counts)
+
+
+def test_phrases_that_share_a_short_hash_are_added_up():
+    rows = lambda slot, names, counts: {"part": 1, "slot": slot, "names": np.array(names, np.uint32).tobytes(), "counts": np.array(counts, np.uint32).tobytes()}
+    schema = pa.schema([("part", pa.int32()), ("slot", pa.int32()), ("names", pa.binary()), ("counts", pa.binary())])
+    group = pa.Table.from_pylist([rows(0, [5, 7], [2, 1]), rows(0, [5], [1]), rows(1, [7, 9], [1, 9]), rows(2, [3], [1])], schema)
+    summed = phrase_mining._add_counts(group, 4, 3, 2).to_pylist()
+    assert summed == [rows(0, [5, 7], [3, 1]), rows(1, [7, 9], [1, 3]), rows(2, [3, 5, 9], [1, 4, 4])]
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, n = 10**13 + 7, 10**15 + 3
     word = lambda i: i.to_bytes(8, "big")
